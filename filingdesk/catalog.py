@@ -275,3 +275,246 @@ def smoke_report(spark: SparkSession, folder: str) -> DataFrame:
     from filingdesk.sources.tables import read_table
 
     return run(spark, read_table(spark, folder, "filing_raw"))
+
+
+# --- Landed lines: the parser step by step ----------------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import LINES_SCHEMA
+    from filingdesk.sources.tables import read_table
+
+    return read_table(spark, folder, "index_lines", LINES_SCHEMA)
+
+
+def record_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines with at least five pipe-separated fields."""
+    from filingdesk.operators import parse
+
+    return parse.record_filter(_lines(spark, folder))
+
+
+def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five fields of each record line, untrimmed."""
+    from filingdesk.operators import parse
+
+    return parse.split_fields(_lines(spark, folder))
+
+
+def drop_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Record lines without the header lines."""
+    from filingdesk.operators import parse
+
+    return parse.drop_header(_lines(spark, folder))
+
+
+def trim_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The five fields of each record line, trimmed of Unicode white space."""
+    from filingdesk.operators import parse
+
+    return parse.trim_fields(_lines(spark, folder))
+
+
+def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed landed records with load time ``LOAD_TIME`` and their file's day."""
+    from filingdesk.operators import parse
+
+    return parse.parse_lines(_lines(spark, folder), LOAD_TIME)
+
+
+def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines the parser drops, with the reason, written to a quarantine table and read back."""
+    from filingdesk.operators import parse
+    from filingdesk.session import fresh_location
+
+    location = fresh_location(spark, "parse_rejects")
+    parse.parse_rejects(_lines(spark, folder)).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+# --- Archive and manifest -------------------------------------------------------------------
+
+
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import ARCHIVE_SCHEMA
+    from filingdesk.sources.tables import read_table
+
+    return read_table(spark, folder, "index_archive", ARCHIVE_SCHEMA)
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import REQUESTS_SCHEMA
+    from filingdesk.sources.tables import read_table
+
+    return read_table(spark, folder, "run_requests", REQUESTS_SCHEMA)
+
+
+def index_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of every archived object."""
+    from filingdesk.sources import archive
+
+    return archive.index_scan(_archive(spark, folder))
+
+
+def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, encoding, lines, records, headers and rejects of every archived object."""
+    from filingdesk.sources import archive
+
+    return archive.archive_inventory(_archive(spark, folder))
+
+
+def archive_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived objects written to a fresh archive and read back."""
+    from filingdesk.sources import archive
+    from filingdesk.session import fresh_location
+
+    location = fresh_location(spark, "archive")
+    archive.archive_write(spark, _archive(spark, folder), location)
+    return archive.read_archive(spark, location).select("archive_key", "index_file_date", "content")
+
+
+def index_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Download URLs and archive keys of the requested days."""
+    from filingdesk.sources import manifest
+
+    return manifest.index_manifest(_requests(spark, folder))
+
+
+def archive_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each valid requested day is archived."""
+    from filingdesk.sources import archive, manifest
+
+    return archive.archive_presence(manifest.valid_requested_days(_requests(spark, folder)), _archive(spark, folder))
+
+
+# --- Roster payloads --------------------------------------------------------------------------
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import PAYLOADS_SCHEMA
+    from filingdesk.sources.tables import read_table
+
+    return read_table(spark, folder, "roster_payloads", PAYLOADS_SCHEMA)
+
+
+def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per payload and listed person, with the default roster for unusable payloads."""
+    from filingdesk.operators import roster
+
+    return roster.json_flatten(_payloads(spark, folder))
+
+
+def roster_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One greeting sentence per listed person."""
+    from filingdesk.operators import roster
+
+    return roster.roster_messages(_payloads(spark, folder))
+
+
+# --- Raw table, loads and backfills ---------------------------------------------------------
+
+
+def _seeded_raw_table(spark: SparkSession, folder: str, label: str) -> str:
+    """A new raw table at a fresh location holding the folder's raw rows; returns its name."""
+    from filingdesk.session import fresh_location, fresh_name
+    from filingdesk.sources.tables import append_raw, create_raw_table
+
+    name = fresh_name(label)
+    create_raw_table(spark, name, fresh_location(spark, label))
+    append_raw(read_raw(spark, folder), name)
+    return name
+
+
+def raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table created (twice, which changes nothing), loaded and scanned by name."""
+    from filingdesk.session import fresh_location, fresh_name
+    from filingdesk.sources.tables import append_raw, create_raw_table, scan_raw
+
+    name = fresh_name("filing_raw")
+    location = fresh_location(spark, "filing_raw")
+    create_raw_table(spark, name, location)
+    create_raw_table(spark, name, location)
+    append_raw(read_raw(spark, folder), name)
+    return scan_raw(spark, name)
+
+
+def load_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived day loaded into a copy of the raw table at ``LOAD_TIME``; the table read back."""
+    from filingdesk.plans import load
+    from filingdesk.sources.tables import scan_raw
+
+    name = _seeded_raw_table(spark, folder, "load_index")
+    load.load_index(spark, name, _archive(spark, folder), LOAD_TIME)
+    return scan_raw(spark, name)
+
+
+def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines loaded into a copy of the raw table, replacing their days; the table read back."""
+    from filingdesk.plans import load
+    from filingdesk.sources.tables import scan_raw
+
+    name = _seeded_raw_table(spark, folder, "replace_partition")
+    load.load_lines(spark, name, _lines(spark, folder), LOAD_TIME)
+    return scan_raw(spark, name)
+
+
+# Range loaded by ``backfill_load_range``.
+BACKFILL_FIRST = "20240311"
+BACKFILL_LAST = "20240331"
+
+
+def backfill_load_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day of the backfill range: loaded, emptied or missing, with rows written."""
+    from filingdesk.plans import load
+
+    name = _seeded_raw_table(spark, folder, "backfill")
+    return load.backfill_load_range(spark, name, _archive(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, LOAD_TIME)
+
+
+def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What reloading the archived days would add, remove or change in the raw table."""
+    from filingdesk.plans import load
+
+    return load.reload_diff(read_raw(spark, folder), _archive(spark, folder))
+
+
+def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Next step (fetch, load or done) of every valid requested day."""
+    from filingdesk.plans import load
+
+    return load.resume_backfill(_requests(spark, folder), _archive(spark, folder), read_raw(spark, folder))
+
+
+# --- Gates, views and quarantine ------------------------------------------------------------
+
+# Run days checked by ``verify_post_load``: one loaded day and one holiday without an index.
+VERIFY_DAYS = ("20240214", "20240115")
+
+
+def verify_post_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The post-load report (the gate that raises is ``plans.gates.verify_post_load``)."""
+    from filingdesk.plans import gates
+
+    return gates.verify_report(read_raw(spark, folder), VERIFY_DAYS)
+
+
+def staging_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging published as a named view over a raw table, read through the view."""
+    from filingdesk.plans import staging
+    from filingdesk.session import fresh_name
+
+    raw_view = fresh_name("filing_raw")
+    read_raw(spark, folder).createOrReplaceTempView(raw_view)
+    view = fresh_name("stg_filings")
+    staging.publish_staging_view(spark, raw_view, view)
+    return spark.table(view)
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows that break a rule, with every broken rule; clean rows go to a clean table."""
+    from filingdesk.plans import staging
+    from filingdesk.session import fresh_location
+
+    location = fresh_location(spark, "quarantine")
+    staging.split_quarantine(_staging(spark, folder), NOW, location)
+    return staging.read_quarantine(spark, location)

@@ -22,7 +22,8 @@ from filingdesk.session import fresh_name
 TABLE_ORDER = [c for c in RAW_COLUMNS if c != "index_file_date"] + ["index_file_date"]
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\Z")
-_DAY = re.compile(r"\A[0-9]{8}\Z")
+# Partition values are written into SQL text, so they may not hold quotes or backslashes.
+_DAY = re.compile(r"\A[^'\\\x00-\x1f]{1,64}\Z")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def _check_name(name: str) -> str:
 
 def _check_day(day: str) -> str:
     if not isinstance(day, str) or not _DAY.match(day):
-        raise ValueError(f"index day must be 8 digits (yyyyMMdd): {day!r}")
+        raise ValueError(f"not a usable index day: {day!r}")
     return day
 
 
