@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filingdesk.operators import aggregates as A
 from filingdesk.operators import checks as C
 from filingdesk.operators import dedup as D
+from filingdesk.operators import parse as P
+from filingdesk.sources import manifest as M
 from filingdesk.sources.tables import read_raw
 
 # Clock used by the checks that compare load times with "now".
@@ -240,34 +242,6 @@ def check_report_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return C.check_report_by_date(_staging(spark, folder), NOW)
 
 
-# --- DuckDB statements stating the same results over the same tables (used by the tests) -----
-
-_STAGING = D.STAGING_SQL
-
-REFERENCE_SQL: dict[str, str] = {
-    "row_count": A.ROW_COUNT_SQL,
-    "partition_count": A.PARTITION_COUNT_SQL,
-    "duplicate_count": A.DUPLICATE_COUNT_SQL,
-    "form_type_counts": A.FORM_TYPE_COUNTS_SQL,
-    "top_form_types": A.TOP_FORM_TYPES_SQL,
-    "top_form_types_per_date": A.TOP_FORM_TYPES_PER_DATE_SQL,
-    "relisted_filings": A.RELISTED_FILINGS_SQL,
-    "missing_index_dates": A.MISSING_INDEX_DATES_SQL,
-    "low_volume_dates": A.LOW_VOLUME_DATES_SQL,
-    "staging_projection": D.STAGING_PROJECTION_SQL,
-    "latest_per_key": D.LATEST_PER_KEY_SQL,
-    "build_staging": D.STAGING_SQL,
-    "staging_as_of": D.staging_as_of_sql(AS_OF),
-    "filing_versions": D.FILING_VERSIONS_SQL,
-    "daily_form_activity": A.daily_form_activity_sql(_STAGING),
-    "form_activity_rollup": A.form_activity_rollup_sql(_STAGING),
-    "filer_activity": A.filer_activity_sql(_STAGING),
-    "top_filers": A.top_filers_sql(_STAGING),
-    "late_listings": A.late_listings_sql(_STAGING, LATE_DAYS),
-    "filer_name_variants": A.filer_name_variants_sql(_STAGING),
-}
-
-
 def smoke_report(spark: SparkSession, folder: str) -> DataFrame:
     """Schema and readability gates on the raw table, then its ten most frequent form types."""
     from filingdesk.plans.gates import smoke_report as run
@@ -518,3 +492,62 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     location = fresh_location(spark, "quarantine")
     staging.split_quarantine(_staging(spark, folder), NOW, location)
     return staging.read_quarantine(spark, location)
+
+
+# --- DuckDB statements stating the same results over the same tables (used by the tests) -----
+
+_STAGING = D.STAGING_SQL
+
+REFERENCE_SQL: dict[str, str] = {
+    "row_count": A.ROW_COUNT_SQL,
+    "partition_count": A.PARTITION_COUNT_SQL,
+    "duplicate_count": A.DUPLICATE_COUNT_SQL,
+    "form_type_counts": A.FORM_TYPE_COUNTS_SQL,
+    "top_form_types": A.TOP_FORM_TYPES_SQL,
+    "top_form_types_per_date": A.TOP_FORM_TYPES_PER_DATE_SQL,
+    "relisted_filings": A.RELISTED_FILINGS_SQL,
+    "missing_index_dates": A.MISSING_INDEX_DATES_SQL,
+    "low_volume_dates": A.LOW_VOLUME_DATES_SQL,
+    "staging_projection": D.STAGING_PROJECTION_SQL,
+    "latest_per_key": D.LATEST_PER_KEY_SQL,
+    "build_staging": D.STAGING_SQL,
+    "staging_as_of": D.staging_as_of_sql(AS_OF),
+    "filing_versions": D.FILING_VERSIONS_SQL,
+    "daily_form_activity": A.daily_form_activity_sql(_STAGING),
+    "form_activity_rollup": A.form_activity_rollup_sql(_STAGING),
+    "filer_activity": A.filer_activity_sql(_STAGING),
+    "top_filers": A.top_filers_sql(_STAGING),
+    "late_listings": A.late_listings_sql(_STAGING, LATE_DAYS),
+    "filer_name_variants": A.filer_name_variants_sql(_STAGING),
+    "check_schema": C.CHECK_SCHEMA_SQL,
+    "check_not_empty": C.CHECK_NOT_EMPTY_SQL,
+    "check_min_rows": C.CHECK_MIN_ROWS_SQL,
+    "check_partition_present": C.CHECK_PARTITION_PRESENT_SQL,
+    "check_not_null": C.check_not_null_sql(_STAGING),
+    "check_unique": C.check_unique_sql(_STAGING),
+    "check_not_blank": C.check_not_blank_sql(_STAGING),
+    "check_expression": C.check_expression_sql(_STAGING, EXPRESSION_RULES),
+    "check_cik_digits": C.check_format_sql(_STAGING, "cik_digits"),
+    "check_date_filed_format": C.check_format_sql(_STAGING, "date_filed_format"),
+    "check_filename_prefix": C.check_format_sql(_STAGING, "filename_prefix"),
+    "check_index_date_format": C.check_format_sql(_STAGING, "index_date_format"),
+    "check_not_future": C.check_not_future_sql(_STAGING, NOW),
+    "check_fewer_rows": C.check_fewer_rows_sql(_STAGING),
+    "check_freshness": C.check_freshness_sql(NOW),
+    "run_checks": C.run_checks_sql(_STAGING, NOW),
+    "check_report_by_date": C.check_report_by_date_sql(_STAGING, NOW),
+    "quarantine_bad_rows": C.quarantine_sql(_STAGING, NOW),
+    "verify_post_load": C.verify_report_sql(VERIFY_DAYS),
+    "staging_view": D.STAGING_SQL,
+    "record_filter": P.RECORD_FILTER_SQL,
+    "split_fields": P.SPLIT_FIELDS_SQL,
+    "drop_header": P.DROP_HEADER_SQL,
+    "trim_fields": P.TRIM_FIELDS_SQL,
+    "stamp_lineage": P.records_sql(LOAD_TIME),
+    "parse_rejects": P.PARSE_REJECTS_SQL,
+    "replace_partition": P.replace_partition_sql(LOAD_TIME),
+    "raw_table": "SELECT * FROM filing_raw",
+    "index_manifest": M.index_manifest_sql(),
+    "archive_presence": M.ARCHIVE_PRESENCE_SQL,
+    "resume_backfill": M.RESUME_BACKFILL_SQL,
+}

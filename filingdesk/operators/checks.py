@@ -256,3 +256,186 @@ def failing_gates(report: DataFrame) -> list[str]:
 
 class GateFailed(AssertionError):
     """A gate found a failing error-severity check; the run stops here."""
+
+
+# --- DuckDB statements stating the same reports, used by the tests ---------------------------
+
+_STATUS = "CASE WHEN {f} = 0 THEN 'pass' ELSE 'fail' END"
+_DIGITS_SQL = "({c} IS NOT NULL AND NOT regexp_full_match({c}, '[0-9]+'))"
+_EIGHT_SQL = "({c} IS NOT NULL AND NOT regexp_full_match({c}, '[0-9]{{8}}'))"
+_PREFIX_SQL = "({c} IS NOT NULL AND NOT starts_with({c}, 'edgar/data/'))"
+_BLANK_SQL = "(trim({c}, ' ') = '')"
+
+
+def _rule_sql(check: str, column: str, now: str) -> str:
+    c = column
+    return {
+        "not_null": f"({c} IS NULL)",
+        "not_blank": _BLANK_SQL.format(c=c),
+        "cik_digits": _DIGITS_SQL.format(c=c),
+        "date_filed_format": _EIGHT_SQL.format(c=c),
+        "filename_prefix": _PREFIX_SQL.format(c=c),
+        "index_date_format": _EIGHT_SQL.format(c=c),
+        "not_future": f"({c} > TIMESTAMP '{now}')",
+    }[check]
+
+
+def rules_report_sql(source: str, table: str, rules: list[RowRule], now: str = "1970-01-01 00:00:00") -> str:
+    parts = [
+        f"SELECT '{r.check}' AS \"check\", '{table}' AS \"table\", '{r.column}' AS \"column\", 'error' AS severity, "
+        f"CAST(count(*) FILTER (WHERE {_rule_sql(r.check, r.column, now)}) AS BIGINT) AS failures FROM {source}"
+        for r in rules
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, {_STATUS.format(f='failures')} AS status FROM ({body})"
+
+
+def check_format_sql(staging_sql: str, name: str) -> str:
+    rule = next(r for r in R.FORMAT_RULES if r.check == name)
+    return f"WITH staging AS ({staging_sql})\n" + rules_report_sql("staging", "staging", [rule])
+
+
+def check_not_null_sql(staging_sql: str) -> str:
+    return (
+        f"WITH staging AS ({staging_sql})\n"
+        + rules_report_sql("filing_raw", "raw", R.NOT_NULL_RULES)
+        + "\nUNION ALL\n"
+        + rules_report_sql("staging", "staging", R.NOT_NULL_RULES)
+    )
+
+
+def check_not_blank_sql(staging_sql: str) -> str:
+    return f"WITH staging AS ({staging_sql})\n" + rules_report_sql("staging", "staging", R.BLANK_RULES)
+
+
+def check_not_future_sql(staging_sql: str, now: str) -> str:
+    return f"WITH staging AS ({staging_sql})\n" + rules_report_sql("staging", "staging", [R.NOT_FUTURE_RULE], now)
+
+
+def check_unique_sql(staging_sql: str) -> str:
+    return f"""
+WITH staging AS ({staging_sql}),
+r AS (SELECT CAST(count(*) AS BIGINT) AS failures FROM (
+  SELECT filename FROM staging WHERE filename IS NOT NULL GROUP BY filename HAVING count(*) > 1))
+SELECT 'unique' AS "check", 'staging' AS "table", 'filename' AS "column", 'error' AS severity, failures,
+       {_STATUS.format(f='failures')} AS status FROM r
+"""
+
+
+def check_fewer_rows_sql(staging_sql: str) -> str:
+    return f"""
+WITH staging AS ({staging_sql}),
+r AS (SELECT (SELECT CAST(count(*) AS BIGINT) FROM filing_raw) AS raw_rows,
+             (SELECT CAST(count(*) AS BIGINT) FROM staging) AS staging_rows)
+SELECT 'fewer_rows' AS "check", 'staging' AS "table", raw_rows, staging_rows, 'error' AS severity,
+       CAST(CASE WHEN staging_rows > raw_rows THEN 1 ELSE 0 END AS BIGINT) AS failures,
+       CASE WHEN staging_rows > raw_rows THEN 'fail' ELSE 'pass' END AS status
+FROM r
+"""
+
+
+def check_freshness_sql(now: str) -> str:
+    return f"""
+WITH r AS (SELECT max(loaded_at) AS newest FROM filing_raw),
+f AS (SELECT newest, CAST(CASE WHEN newest IS NULL OR newest < TIMESTAMP '{now}' - INTERVAL 7 DAYS THEN 1 ELSE 0 END AS BIGINT) AS failures FROM r)
+SELECT 'freshness' AS "check", 'raw' AS "table", 'loaded_at' AS "column", newest, 'warn' AS severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status FROM f
+"""
+
+
+CHECK_NOT_EMPTY_SQL = """
+SELECT 'not_empty' AS "check", 'raw' AS "table", CAST(NULL AS VARCHAR) AS "column", 'error' AS severity,
+       CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS failures,
+       CASE WHEN count(*) = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM filing_raw
+"""
+
+CHECK_MIN_ROWS_SQL = """
+SELECT 'min_rows' AS "check", 'raw' AS "table", CAST(NULL AS VARCHAR) AS "column", 'warn' AS severity,
+       CAST(CASE WHEN count(*) < 100 THEN 1 ELSE 0 END AS BIGINT) AS failures,
+       CASE WHEN count(*) < 100 THEN 'warn' ELSE 'pass' END AS status
+FROM filing_raw
+"""
+
+CHECK_PARTITION_PRESENT_SQL = """
+WITH d AS (SELECT DISTINCT run_date FROM run_requests WHERE regexp_full_match(run_date, '[0-9]{8}')),
+c AS (SELECT index_file_date, count(*) AS n FROM filing_raw GROUP BY index_file_date)
+SELECT run_date, CAST(coalesce(n, 0) AS BIGINT) AS rows, CASE WHEN coalesce(n, 0) = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM d LEFT JOIN c ON c.index_file_date = d.run_date
+"""
+
+CHECK_SCHEMA_SQL = """
+WITH expected(column_name, expected_type) AS (VALUES
+  ('cik', 'string'), ('company_name', 'string'), ('form_type', 'string'), ('date_filed', 'string'),
+  ('filename', 'string'), ('loaded_at', 'timestamp_ntz'), ('index_file_date', 'string')),
+actual AS (
+  SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                                       WHEN 'BIGINT' THEN 'bigint' ELSE lower(column_type) END AS actual_type
+  FROM (DESCRIBE filing_raw))
+SELECT e.column_name AS "column", expected_type, actual_type, actual_type IS NOT NULL AS found,
+       coalesce(actual_type = expected_type, false) AS ok
+FROM expected e LEFT JOIN actual a USING (column_name)
+"""
+
+
+def check_expression_sql(staging_sql: str, rules: Sequence[ExpressionRule]) -> str:
+    parts = [
+        f"SELECT '{r.name}' AS \"check\", 'staging' AS \"table\", 'error' AS severity, "
+        f"CAST(count(*) FILTER (WHERE ({r.scope}) AND NOT ({r.predicate})) AS BIGINT) AS failures FROM staging"
+        for r in rules
+    ]
+    return f"WITH staging AS ({staging_sql})\nSELECT *, {_STATUS.format(f='failures')} AS status FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+def run_checks_sql(staging_sql: str, now: str) -> str:
+    staged = [*R.NOT_NULL_RULES, *R.BLANK_RULES, *R.FORMAT_RULES, R.NOT_FUTURE_RULE]
+    return f"""
+WITH staging AS ({staging_sql}),
+u AS (SELECT CAST(count(*) AS BIGINT) AS failures FROM (
+  SELECT filename FROM staging WHERE filename IS NOT NULL GROUP BY filename HAVING count(*) > 1)),
+fr AS (SELECT CAST(CASE WHEN (SELECT count(*) FROM staging) > (SELECT count(*) FROM filing_raw) THEN 1 ELSE 0 END AS BIGINT) AS failures)
+{rules_report_sql("filing_raw", "raw", R.NOT_NULL_RULES, now)}
+UNION ALL
+{rules_report_sql("staging", "staging", staged, now)}
+UNION ALL
+SELECT 'unique', 'staging', 'filename', 'error', failures, {_STATUS.format(f='failures')} FROM u
+UNION ALL
+SELECT 'fewer_rows', 'staging', NULL, 'error', failures, {_STATUS.format(f='failures')} FROM fr
+"""
+
+
+def check_report_by_date_sql(staging_sql: str, now: str) -> str:
+    rules = [*R.BLANK_RULES, R.FORMAT_RULES[0], R.FORMAT_RULES[1], R.FORMAT_RULES[2], R.NOT_FUTURE_RULE, R.FORMAT_RULES[3]]
+    parts = [
+        f"SELECT index_file_date, '{r.check}' AS \"check\", '{r.column}' AS \"column\", "
+        f"CAST(count(*) FILTER (WHERE {_rule_sql(r.check, r.column, now)}) AS BIGINT) AS failures FROM staging GROUP BY index_file_date"
+        for r in rules
+    ]
+    return f"WITH staging AS ({staging_sql})\n" + "\nUNION ALL\n".join(parts)
+
+
+def quarantine_sql(staging_sql: str, now: str) -> str:
+    labels = ", ".join(f"CASE WHEN {_rule_sql(r.check, r.column, now)} THEN '{r.label}' END" for r in R.staging_row_rules())
+    return f"""
+WITH staging AS ({staging_sql}),
+j AS (SELECT *, list_filter([{labels}], lambda x: x IS NOT NULL) AS reasons FROM staging)
+SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date, reasons FROM j WHERE len(reasons) > 0
+"""
+
+
+def verify_report_sql(days: Sequence[str]) -> str:
+    present = "".join(
+        f"""
+UNION ALL SELECT 'partition_present:{d}', 'raw', NULL, 'error',
+  CAST(CASE WHEN count(*) FILTER (WHERE index_file_date = '{d}') = 0 THEN 1 ELSE 0 END AS BIGINT),
+  CASE WHEN count(*) FILTER (WHERE index_file_date = '{d}') = 0 THEN 'fail' ELSE 'pass' END FROM filing_raw"""
+        for d in sorted(set(days))
+    )
+    return f"""
+SELECT 'not_empty' AS "check", 'raw' AS "table", CAST(NULL AS VARCHAR) AS "column", 'error' AS severity,
+       CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS failures,
+       CASE WHEN count(*) = 0 THEN 'fail' ELSE 'pass' END AS status FROM filing_raw
+UNION ALL SELECT 'min_rows', 'raw', NULL, 'warn', CAST(CASE WHEN count(*) < 100 THEN 1 ELSE 0 END AS BIGINT),
+       CASE WHEN count(*) < 100 THEN 'warn' ELSE 'pass' END FROM filing_raw{present}
+UNION ALL SELECT 'duplicate_count', 'raw', NULL, 'info', CAST(count(*) - count(DISTINCT filename) AS BIGINT), 'pass' FROM filing_raw
+"""

@@ -83,3 +83,71 @@ def reject_reason(line: str | Column = "line") -> Column:
 def parse_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every line the parser drops, with its reason; other columns copied."""
     return lines.withColumn("reason", reject_reason(line)).where(F.col("reason").isNotNull())
+
+
+# --- DuckDB statements stating the same results over ``index_lines``, used by the tests --------
+
+
+def _ws_literal() -> str:
+    from filingdesk.functions.text import WHITESPACE
+
+    return "'" + WHITESPACE.replace("'", "''") + "'"
+
+
+def _split_cte(where: str = "TRUE") -> str:
+    ws = _ws_literal()
+    return f"""
+WITH s AS (SELECT *, string_split(line, '|') AS p FROM index_lines),
+r AS (SELECT *, len(p) >= 5 AS is_rec,
+             len(p) >= 5 AND lower(trim(p[1], {ws})) = 'cik' AND lower(trim(p[2], {ws})) = 'company name' AS is_head
+      FROM s WHERE {where})
+"""
+
+
+RECORD_FILTER_SQL = "SELECT source_key, index_file_date, line_no, line FROM index_lines WHERE len(string_split(line, '|')) >= 5"
+
+SPLIT_FIELDS_SQL = (
+    _split_cte()
+    + "SELECT source_key, line_no, p[1] AS cik, p[2] AS company_name, p[3] AS form_type, p[4] AS date_filed, p[5] AS filename FROM r WHERE is_rec"
+)
+
+DROP_HEADER_SQL = _split_cte() + "SELECT source_key, index_file_date, line_no, line FROM r WHERE is_rec AND NOT is_head"
+
+
+def _trimmed(i: int) -> str:
+    return f"trim(p[{i}], {_ws_literal()})"
+
+
+TRIM_FIELDS_SQL = (
+    _split_cte()
+    + f"SELECT source_key, line_no, {_trimmed(1)} AS cik, {_trimmed(2)} AS company_name, {_trimmed(3)} AS form_type, "
+    f"{_trimmed(4)} AS date_filed, {_trimmed(5)} AS filename FROM r WHERE is_rec"
+)
+
+
+def records_sql(loaded_at: str, where: str = "TRUE") -> str:
+    return (
+        _split_cte(where)
+        + f"SELECT {_trimmed(1)} AS cik, {_trimmed(2)} AS company_name, {_trimmed(3)} AS form_type, {_trimmed(4)} AS date_filed, "
+        f"{_trimmed(5)} AS filename, TIMESTAMP '{loaded_at}' AS loaded_at, index_file_date, line_no FROM r WHERE is_rec AND NOT is_head"
+    )
+
+
+PARSE_REJECTS_SQL = (
+    _split_cte()
+    + """SELECT source_key, index_file_date, line_no, line,
+       CASE WHEN len(p) = 1 THEN 'no_pipe' WHEN len(p) < 5 THEN 'short' ELSE 'header' END AS reason
+FROM r WHERE NOT is_rec OR is_head"""
+)
+
+
+def replace_partition_sql(loaded_at: str) -> str:
+    new = records_sql(loaded_at, "length(index_file_date) = 8")
+    return f"""
+WITH new AS ({new}),
+d AS (SELECT DISTINCT index_file_date FROM index_lines WHERE length(index_file_date) = 8)
+SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date, line_no
+FROM filing_raw WHERE index_file_date NOT IN (SELECT index_file_date FROM d)
+UNION ALL
+SELECT * FROM new
+"""

@@ -65,3 +65,59 @@ def valid_requested_days(requests: DataFrame) -> DataFrame:
     """The valid rows of the manifest: days that can be fetched, archived and loaded."""
     days = requested_days(requests)
     return days.where(is_valid_day("index_file_date"))
+
+
+# --- DuckDB statements stating the same results over ``run_requests``, used by the tests -------
+
+_VALID_SQL = "(length({c}) = 8 AND regexp_full_match(substr({c}, 5, 2), '[0-9]{{2}}') AND CAST(substr({c}, 5, 2) AS INTEGER) BETWEEN 1 AND 12)"
+_DATE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE END"
+
+REQUESTED_DAYS_SQL = f"""
+WITH q AS (
+  SELECT run_date, end_date,
+         end_date IS NOT NULL AND coalesce({_VALID_SQL.format(c="run_date")}, false) AND coalesce({_VALID_SQL.format(c="end_date")}, false)
+         AND {_DATE_SQL.format(c="run_date")} IS NOT NULL AND {_DATE_SQL.format(c="end_date")} IS NOT NULL
+         AND {_DATE_SQL.format(c="end_date")} >= {_DATE_SQL.format(c="run_date")} AS expand
+  FROM run_requests),
+days AS (
+  SELECT run_date AS index_file_date FROM q WHERE NOT expand
+  UNION ALL
+  SELECT strftime(CAST(unnest(generate_series({_DATE_SQL.format(c="run_date")}, {_DATE_SQL.format(c="end_date")}, INTERVAL 1 DAY)) AS DATE), '%Y%m%d')
+  FROM q WHERE expand)
+SELECT DISTINCT index_file_date FROM days WHERE index_file_date IS NOT NULL
+"""
+
+
+def index_manifest_sql(base_url: str = BASE_URL) -> str:
+    valid = _VALID_SQL.format(c="index_file_date")
+    return f"""
+WITH d AS ({REQUESTED_DAYS_SQL}),
+v AS (SELECT index_file_date, coalesce({valid}, false) AS ok FROM d)
+SELECT index_file_date,
+  CASE WHEN ok THEN '{base_url.rstrip('/')}/' || substr(index_file_date, 1, 4) || '/QTR'
+       || CAST((CAST(substr(index_file_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR)
+       || '/master.' || index_file_date || '.idx' END AS url,
+  CASE WHEN ok THEN '{ARCHIVE_PREFIX}' || index_file_date || '{ARCHIVE_SUFFIX}' END AS archive_key,
+  CASE WHEN NOT ok THEN '{INVALID}' END AS error
+FROM v
+"""
+
+
+VALID_DAYS_SQL = f"SELECT index_file_date FROM ({REQUESTED_DAYS_SQL}) WHERE coalesce({_VALID_SQL.format(c='index_file_date')}, false)"
+
+ARCHIVE_PRESENCE_SQL = f"""
+WITH d AS ({VALID_DAYS_SQL}),
+a AS (SELECT index_file_date, count(*) AS n FROM index_archive GROUP BY index_file_date)
+SELECT d.index_file_date, coalesce(n, 0) > 0 AS archived, CAST(coalesce(n, 0) AS BIGINT) AS objects
+FROM d LEFT JOIN a USING (index_file_date)
+"""
+
+RESUME_BACKFILL_SQL = f"""
+WITH d AS ({VALID_DAYS_SQL}),
+a AS (SELECT index_file_date, max(archived_at) AS archived_at, count(*) AS objects FROM index_archive GROUP BY index_file_date),
+r AS (SELECT index_file_date, max(loaded_at) AS loaded_at, count(*) AS n FROM filing_raw GROUP BY index_file_date)
+SELECT d.index_file_date,
+  CASE WHEN objects IS NULL THEN 'fetch' WHEN n IS NULL THEN 'load' WHEN archived_at > loaded_at THEN 'load' ELSE 'done' END AS next_step,
+  archived_at, loaded_at
+FROM d LEFT JOIN a USING (index_file_date) LEFT JOIN r USING (index_file_date)
+"""

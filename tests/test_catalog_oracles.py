@@ -10,7 +10,7 @@ from filingdesk import catalog
 from tests.oracle import assert_same, duck
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
