@@ -551,3 +551,94 @@ REFERENCE_SQL: dict[str, str] = {
     "archive_presence": M.ARCHIVE_PRESENCE_SQL,
     "resume_backfill": M.RESUME_BACKFILL_SQL,
 }
+
+
+# --- Materialised staging and streams -------------------------------------------------------
+
+
+def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging materialised up to ``MERGE_CUT``, then later loads merged month by month (the last
+    month twice, which changes nothing); the table read back."""
+    from pyspark.sql import functions as F
+
+    from filingdesk.plans import staging
+    from filingdesk.session import fresh_location
+
+    raw = read_raw(spark, folder).where(F.col("loaded_at").isNotNull())
+    location = fresh_location(spark, "staging_table")
+    staging.materialize_staging(spark, raw.where(F.col("loaded_at") <= F.lit(MERGE_CUT).cast("timestamp_ntz")), location)
+    later = raw.where(F.col("loaded_at") > F.lit(MERGE_CUT).cast("timestamp_ntz"))
+    batches = staging.month_batches(later)
+    for batch in batches + batches[-1:]:
+        staging.merge_into_staging(spark, batch, location)
+    return staging.read_staging_table(spark, location)
+
+
+def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import RAW_SCHEMA
+
+    return (
+        spark.readStream.schema(RAW_SCHEMA)
+        .option("pathGlobFilter", "filing_raw.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+
+
+def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from filingdesk.schema import LINES_SCHEMA
+
+    return (
+        spark.readStream.schema(LINES_SCHEMA)
+        .option("pathGlobFilter", "index_lines.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+
+
+def _run(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_load_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines streamed into a raw table (rejects to a quarantine sink); the table read back."""
+    from filingdesk.schema import RAW_COLUMNS
+    from filingdesk.session import fresh_location
+    from filingdesk.streaming import jobs
+
+    base = fresh_location(spark, "stream_load")
+    _run(jobs.stream_load_lines(_lines_stream(spark, folder), f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoints", available_now=True))
+    return spark.read.parquet(f"{base}/raw").select(RAW_COLUMNS)
+
+
+def stream_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging kept current from the raw table read as a stream; the table read back."""
+    from filingdesk.plans import staging
+    from filingdesk.session import fresh_location
+    from filingdesk.streaming import jobs
+
+    base = fresh_location(spark, "stream_staging")
+    staging.materialize_staging(spark, read_raw(spark, folder).limit(0), f"{base}/staging")
+    _run(jobs.stream_staging_upsert(_raw_stream(spark, folder), f"{base}/staging", f"{base}/_checkpoints", available_now=True))
+    return staging.read_staging_table(spark, f"{base}/staging")
+
+
+def stream_form_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running form type counts over the raw table read as a stream; the final counts."""
+    from filingdesk.session import fresh_location
+    from filingdesk.streaming import jobs
+
+    base = fresh_location(spark, "stream_forms")
+    _run(jobs.stream_form_counts(_raw_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoints", available_now=True))
+    return spark.read.parquet(f"{base}/counts")
+
+
+def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rule failure counts over the raw table read as a stream; the final counts."""
+    from filingdesk.session import fresh_location
+    from filingdesk.streaming import jobs
+
+    base = fresh_location(spark, "stream_checks")
+    _run(jobs.stream_check_counts(_raw_stream(spark, folder), NOW, f"{base}/counts", f"{base}/_checkpoints", available_now=True))
+    return spark.read.parquet(f"{base}/counts")

@@ -48,3 +48,81 @@ def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 def read_clean(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/outcome=clean").select(*FILING_COLUMNS)
+
+
+# --- Materialised staging kept by upserts ---------------------------------------------------
+
+# Staging rows are spread over this many hash buckets of ``filename``; a merge rewrites only the
+# buckets its batch touches.
+STAGING_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int")
+
+
+def _latest_raw(rows: DataFrame) -> DataFrame:
+    from filingdesk.operators.dedup import latest_per_key
+    from filingdesk.schema import RAW_COLUMNS
+
+    return latest_per_key(rows.select(RAW_COLUMNS))
+
+
+def _latest_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Latest row per filename, laid out so that each bucket is written by one task.
+
+    Rows are first reduced per filename (the partial limit before that shuffle cuts a hot key
+    down), then shuffled by bucket; the second window needs no further exchange because the
+    bucket determines the filename's partition.
+    """
+    from filingdesk.operators.dedup import latest_per_key
+
+    return latest_per_key(_latest_raw(rows).withColumn("bucket", _bucket(buckets)).repartition("bucket"), ["bucket", "filename"])
+
+
+def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buckets: int = STAGING_BUCKETS) -> None:
+    """Write staging (with ``line_no``, needed to order later merges) partitioned by bucket."""
+    _latest_by_bucket(raw, buckets).write.mode("overwrite").partitionBy("bucket").parquet(location)
+
+
+def _stored(spark: SparkSession, location: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from filingdesk.schema import RAW_SCHEMA
+
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType(), True)])
+    return spark.read.schema(schema).parquet(location)
+
+
+def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
+    return _stored(spark, location).select(*FILING_COLUMNS)
+
+
+def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buckets: int = STAGING_BUCKETS) -> int:
+    """Upsert a batch of raw rows into the materialised staging table.
+
+    Per filename, a batch row replaces the stored row only when it is greater in the staging
+    order, so merging the same batch again changes nothing and late rows with a smaller key
+    never win.  Only the buckets the batch touches are read and rewritten (dynamic partition
+    overwrite); the merged rows are checkpointed first so the write never reads the folder it
+    replaces.  The number of buckets should grow with the table (about 1 GB per bucket), since a
+    merge rewrites whole buckets.  Returns the number of buckets rewritten.
+    """
+    from filingdesk.schema import RAW_COLUMNS
+
+    incoming = _latest_raw(batch)
+    touched = sorted(r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect())
+    if not touched:
+        return 0
+    stored = _stored(spark, location).where(F.col("bucket").isin(touched)).select(*RAW_COLUMNS)
+    merged = _latest_by_bucket(stored.unionByName(incoming), buckets).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
+    return len(touched)
+
+
+def month_batches(raw: DataFrame) -> list[DataFrame]:
+    """Split raw rows into batches by the month of their load time, oldest first (one small row
+    per month reaches the driver)."""
+    month = F.date_format("loaded_at", "yyyyMM")
+    months = sorted(r[0] for r in raw.select(month.alias("m")).where(F.col("m").isNotNull()).distinct().collect())
+    return [raw.where(month == m) for m in months]
