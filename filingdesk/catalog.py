@@ -642,3 +642,38 @@ def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_location(spark, "stream_checks")
     _run(jobs.stream_check_counts(_raw_stream(spark, folder), NOW, f"{base}/counts", f"{base}/_checkpoints", available_now=True))
     return spark.read.parquet(f"{base}/counts")
+
+
+# --- Estimates ------------------------------------------------------------------------------
+
+# Sampling parameters of ``sampled_check_rates``.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 17
+
+
+def approx_distinct_filers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct filers per form type on staging."""
+    from filingdesk.operators import approx
+
+    return approx.approx_distinct_filers(_staging(spark, folder))
+
+
+def approx_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated surplus raw rows over distinct filenames."""
+    from filingdesk.operators import approx
+
+    return approx.approx_duplicate_count(read_raw(spark, folder))
+
+
+def approx_top_filers(spark: SparkSession, folder: str) -> DataFrame:
+    """Filers holding at least one percent of raw rows, with estimated counts."""
+    from filingdesk.operators import approx
+
+    return approx.approx_top_filers(read_raw(spark, folder))
+
+
+def sampled_check_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Format rule failure rates estimated from a one percent sample of staging."""
+    from filingdesk.operators import approx
+
+    return approx.sampled_check_rates(read_raw(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED)
