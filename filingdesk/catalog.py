@@ -498,6 +498,12 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 _STAGING = D.STAGING_SQL
 
+STAGING_MERGE_SQL = f"""
+SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date
+FROM filing_raw WHERE loaded_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY filename ORDER BY {D.LATEST_ORDER_SQL}) = 1
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "row_count": A.ROW_COUNT_SQL,
     "partition_count": A.PARTITION_COUNT_SQL,
@@ -550,6 +556,10 @@ REFERENCE_SQL: dict[str, str] = {
     "index_manifest": M.index_manifest_sql(),
     "archive_presence": M.ARCHIVE_PRESENCE_SQL,
     "resume_backfill": M.RESUME_BACKFILL_SQL,
+    "staging_merge": STAGING_MERGE_SQL,
+    "stream_staging_upsert": D.STAGING_SQL,
+    "stream_form_counts": A.FORM_TYPE_COUNTS_SQL,
+    "stream_check_counts": C.stream_check_counts_sql(NOW),
 }
 
 

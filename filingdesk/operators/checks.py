@@ -439,3 +439,12 @@ UNION ALL SELECT 'min_rows', 'raw', NULL, 'warn', CAST(CASE WHEN count(*) < 100
        CASE WHEN count(*) < 100 THEN 'warn' ELSE 'pass' END FROM filing_raw{present}
 UNION ALL SELECT 'duplicate_count', 'raw', NULL, 'info', CAST(count(*) - count(DISTINCT filename) AS BIGINT), 'pass' FROM filing_raw
 """
+
+
+def stream_check_counts_sql(now: str) -> str:
+    rules = [*R.NOT_NULL_RULES, *R.BLANK_RULES, *R.FORMAT_RULES, R.NOT_FUTURE_RULE]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{r.check}' AS \"check\", '{r.column}' AS \"column\", "
+        f"CAST(count(*) FILTER (WHERE {_rule_sql(r.check, r.column, now)}) AS BIGINT) AS failures FROM filing_raw"
+        for r in rules
+    )
