@@ -311,9 +311,10 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
     from filingdesk.schema import ARCHIVE_SCHEMA
+    from filingdesk.sources.archive import spread
     from filingdesk.sources.tables import read_table
 
-    return read_table(spark, folder, "index_archive", ARCHIVE_SCHEMA)
+    return spread(read_table(spark, folder, "index_archive", ARCHIVE_SCHEMA))
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,7 +505,7 @@ FROM filing_raw WHERE loaded_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY filename ORDER BY {D.LATEST_ORDER_SQL}) = 1
 """
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "row_count": A.ROW_COUNT_SQL,
     "partition_count": A.PARTITION_COUNT_SQL,
     "duplicate_count": A.DUPLICATE_COUNT_SQL,

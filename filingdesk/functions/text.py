@@ -23,6 +23,10 @@ WHITESPACE = (
 # Line boundaries of str.splitlines(): CR LF, LF, CR, VT, FF, U+001C-U+001E, U+0085, U+2028, U+2029.
 LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x85\x{2028}\x{2029}]"
 
+# U+FFFD, the replacement character, and its UTF-8 bytes.
+REPLACEMENT_CHAR = "\ufffd"
+REPLACEMENT_CHAR_UTF8_HEX = "EFBFBD"
+
 # Field separator of an index line.
 PIPE = r"\|"
 
@@ -52,14 +56,22 @@ def is_valid_utf8(content: str | Column) -> Column:
 def lenient_utf8(content: str | Column) -> Column:
     """Decode bytes as UTF-8, dropping every byte that is not part of a valid sequence.
 
-    Valid input (the common case) is cast directly.  Otherwise the bytes are read one char per
-    byte, the stray bytes removed by pattern, and the rest re-encoded and read as UTF-8.  Genuine
-    U+FFFD characters in the input survive, unlike a replace-then-strip approach.
+    Valid input (the common case) is cast directly.  Invalid input without a genuine U+FFFD
+    (bytes EF BF BD) is repaired by Spark's ``make_valid_utf8``, whose replacement characters are
+    then removed.  Only input that also holds genuine U+FFFD characters, which that removal would
+    lose, takes the slower pattern route: the bytes are read one char per byte, stray bytes are
+    removed by pattern, and the rest is re-encoded and read as UTF-8.
     """
     raw = col_of(content)
+    as_text = raw.cast("string")
+    repaired = F.replace(F.make_valid_utf8(as_text), F.lit(REPLACEMENT_CHAR), F.lit(""))
     as_latin1 = F.decode(raw, "ISO-8859-1")
-    repaired = F.encode(F.regexp_replace(as_latin1, VALID_UTF8, "$1"), "ISO-8859-1").cast("string")
-    return F.when(is_valid_utf8(raw), raw.cast("string")).otherwise(repaired)
+    by_pattern = F.encode(F.regexp_replace(as_latin1, VALID_UTF8, "$1"), "ISO-8859-1").cast("string")
+    return (
+        F.when(is_valid_utf8(raw), as_text)
+        .when(~F.contains(raw, F.unhex(F.lit(REPLACEMENT_CHAR_UTF8_HEX))), repaired)
+        .otherwise(by_pattern)
+    )
 
 
 def split_lines(text: str | Column) -> Column:

@@ -206,16 +206,45 @@ def check_freshness(raw: DataFrame, now: dt.datetime | str | Column, days: int =
 
 def run_checks(raw: DataFrame, staging: DataFrame, now: dt.datetime | str | Column, strict: bool = False) -> DataFrame:
     """The 23 declared rules: not-null on raw and staging (14), and on staging not-blank (2),
-    unique, the four format rules, not-future and fewer-rows."""
+    unique, the four format rules, not-future and fewer-rows.
+
+    Staging is computed once: every staging rule, the row count and the uniqueness test come from
+    one aggregate grouped by filename, which reuses the window's partitioning (no new shuffle),
+    followed by a one-row total.  Raw needs one aggregate and a row count.
+    """
     clock = _now(now)
     staged_rules = [*R.NOT_NULL_RULES, *R.BLANK_RULES, *R.FORMAT_RULES, R.NOT_FUTURE_RULE]
-    fewer = check_fewer_rows(raw, staging, strict).withColumn("column", F.lit(None).cast("string"))
-    return (
-        _rule_report(raw, "raw", R.NOT_NULL_RULES, clock)
-        .unionByName(_rule_report(staging, "staging", staged_rules, clock))
-        .unionByName(check_unique(staging))
-        .unionByName(fewer.select(*REPORT_SCHEMA.fieldNames()))
+    per_name = staging.groupBy("filename").agg(
+        F.count(F.lit(1)).alias("k"), *[F.count_if(r.fails(clock)).alias(f"r{i}") for i, r in enumerate(staged_rules)]
+    )
+    totals = per_name.agg(
+        F.sum("k").alias("staging_rows"),
+        F.count_if(F.col("filename").isNotNull() & (F.col("k") > 1)).alias("repeated"),
+        *[F.sum(f"r{i}").alias(f"r{i}") for i in range(len(staged_rules))],
+    ).withColumn("raw_rows", raw.select(F.count(F.lit(1))).scalar())
+    worse = (F.col("staging_rows") >= F.col("raw_rows")) if strict else (F.col("staging_rows") > F.col("raw_rows"))
+
+    def entry(check: str, column: str | None, failures: Column) -> Column:
+        return F.struct(
+            F.lit(check).alias("check"),
+            F.lit(column).cast("string").alias("column"),
+            F.coalesce(failures, F.lit(0)).cast("long").alias("failures"),
+        )
+
+    entries = [
+        *[entry(r.check, r.column, F.col(f"r{i}")) for i, r in enumerate(staged_rules)],
+        entry("unique", "filename", F.col("repeated")),
+        entry("fewer_rows", None, F.when(worse, 1).otherwise(0)),
+    ]
+    staged = totals.select(F.inline(F.array(*entries))).select(
+        "check",
+        F.lit("staging").alias("table"),
+        "column",
+        F.lit("error").alias("severity"),
+        "failures",
+        status_of("error", F.col("failures")).alias("status"),
     )
+    return _rule_report(raw, "raw", R.NOT_NULL_RULES, clock).unionByName(staged)
 
 
 def check_report_by_date(staging: DataFrame, now: dt.datetime | str | Column) -> DataFrame:

@@ -24,22 +24,43 @@ ARCHIVE_COLUMNS = ["archive_key", "index_file_date", "content", "archived_at"]
 UTF8_BOM_HEX = "EFBBBF"
 
 
+def spread(archive: DataFrame) -> DataFrame:
+    """Spread archived objects over the cluster's cores when the scan yields fewer partitions.
+
+    Objects are few and large, and decoding and splitting them is CPU work, so a small archive
+    stored in one file would otherwise be parsed by a single task.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        return archive.repartition(cores)
+    return archive
+
+
 def object_lines(content: str | Column = "content") -> Column:
     """The lines of an object after lenient UTF-8 decoding."""
     return split_lines(lenient_utf8(content))
 
 
+def explode_lines(df: DataFrame, lines: str | Column, keep: list[str]) -> DataFrame:
+    """One row per array element with its position; empty arrays give no rows.
+
+    ``posexplode_outer`` plus a filter on the position is used instead of ``posexplode`` so that
+    no "array is not empty" predicate gets pushed below the explode, where it would evaluate the
+    whole decoding expression a second time.
+    """
+    arr = F.col(lines) if isinstance(lines, str) else lines
+    exploded = df.select(*keep, F.posexplode_outer(arr).alias("_pos", "line"))
+    return exploded.where(F.col("_pos").isNotNull())
+
+
 def index_scan(archive: DataFrame) -> DataFrame:
     """One row per line of every object, numbered from 0 within the object.
 
     Decoding drops invalid bytes only; a byte-order mark stays in the first line; a final line
     break adds no empty line and a zero-byte object gives no rows.
     """
-    return archive.select(
-        "archive_key",
-        "index_file_date",
-        F.posexplode(object_lines("content")).alias("line_no", "line"),
-    ).withColumn("line_no", F.col("line_no").cast("long"))
+    exploded = explode_lines(archive, object_lines("content"), ["archive_key", "index_file_date"])
+    return exploded.select("archive_key", "index_file_date", F.col("_pos").cast("long").alias("line_no"), "line")
 
 
 def day_lines(archive: DataFrame) -> DataFrame:
@@ -52,10 +73,8 @@ def day_lines(archive: DataFrame) -> DataFrame:
     before = Window.partitionBy("index_file_date").orderBy("archive_key").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("archive_key", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("offset"))
     objects = archive.select("archive_key", "index_file_date", object_lines("content").alias("lines"))
-    numbered = objects.join(offsets, "archive_key").select(
-        "archive_key", "index_file_date", "offset", F.posexplode("lines").alias("pos", "line")
-    )
-    return numbered.select("archive_key", "index_file_date", (F.col("offset") + F.col("pos")).alias("line_no"), "line")
+    numbered = explode_lines(objects.join(offsets, "archive_key"), "lines", ["archive_key", "index_file_date", "offset"])
+    return numbered.select("archive_key", "index_file_date", (F.col("offset") + F.col("_pos")).alias("line_no"), "line")
 
 
 def _header_line(line: Column) -> Column:

@@ -15,7 +15,7 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-@pytest.mark.parametrize("name", sorted(catalog.REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(catalog.DUCKDB_SQL))
+def test_job_matches_duckdb_sql(spark, folder, name):
     job = getattr(catalog, name)
-    assert_same(job(spark, folder), duck(folder), catalog.REFERENCE_SQL[name])
+    assert_same(job(spark, folder), duck(folder), catalog.DUCKDB_SQL[name])

@@ -70,13 +70,13 @@ def test_edge_file_matches_python(spark):
 byte_lines = st.lists(
     st.one_of(
         st.binary(max_size=30),
-        st.lists(st.sampled_from([b"1", b"a", b" ", b"\t", b"\xa0", b"\xe9", b"|", b"CIK", b"company name", b"\xe2\x80\xa8", b"\r", b"\n", b"\x0c", b"\xc2\x85", b"\xef\xbb\xbf", b"\xf0\x9f\x98\x80"]), max_size=12).map(b"".join),
+        st.lists(st.sampled_from([b"1", b"a", b" ", b"\t", b"\xa0", b"\xe9", b"|", b"CIK", b"company name", b"\xe2\x80\xa8", b"\r", b"\n", b"\x0c", b"\xc2\x85", b"\xef\xbb\xbf", b"\xf0\x9f\x98\x80", b"\xef\xbf\xbd", b"\xed\xa0\x80", b"\xc0\x80"]), max_size=12).map(b"".join),
     ),
     max_size=8,
 )
 
 
-@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(chunks=byte_lines)
 def test_decode_split_trim_match_python(spark, chunks):
     blob = b"\n".join(chunks)
