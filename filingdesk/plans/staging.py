@@ -110,12 +110,11 @@ def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buc
     """
     from filingdesk.schema import RAW_COLUMNS
 
-    incoming = _latest_raw(batch)
-    touched = sorted(r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect())
+    touched = sorted(r[0] for r in batch.select(_bucket(buckets).alias("b")).distinct().collect())
     if not touched:
         return 0
     stored = _stored(spark, location).where(F.col("bucket").isin(touched)).select(*RAW_COLUMNS)
-    merged = _latest_by_bucket(stored.unionByName(incoming), buckets).checkpoint(eager=True)
+    merged = _latest_by_bucket(stored.unionByName(_latest_raw(batch)), buckets).checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
     return len(touched)
 
