@@ -21,20 +21,17 @@ from filingdesk.schema import EXPECTED_TYPES, REPORT_SCHEMA
 def verify_report(raw: DataFrame, run_days: Iterable[str] = ()) -> DataFrame:
     """Post-load report: not_empty, min_rows, partition_present per run day and duplicate_count.
 
-    All counts come from one aggregate over the raw table.
+    The table-wide counts come from one aggregate; the per-day presence from the requested days
+    joined to the row counts of just those days, so any number of run days costs one pass.
     """
+    spark = raw.sparkSession
     days = sorted(set(run_days))
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("filename").alias("names"),
-        *[F.count_if(F.col("index_file_date") == d).alias(f"d{i}") for i, d in enumerate(days)],
-    ]
-    counts = raw.agg(*aggs)
-
-    def row(check: str, severity: str, failures) -> F.Column:
+    counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("filename").alias("names"))
+
+    def row(check, severity: str, failures) -> F.Column:
         f = failures.cast("long")
         return F.struct(
-            F.lit(check).alias("check"),
+            (F.lit(check) if isinstance(check, str) else check).alias("check"),
             F.lit("raw").alias("table"),
             F.lit(None).cast("string").alias("column"),
             F.lit(severity).alias("severity"),
@@ -42,13 +39,23 @@ def verify_report(raw: DataFrame, run_days: Iterable[str] = ()) -> DataFrame:
             C.status_of(severity, f).alias("status"),
         )
 
-    rows = [
-        row("not_empty", "error", F.when(F.col("n") == 0, 1).otherwise(0)),
-        row("min_rows", "warn", F.when(F.col("n") < A.LOW_VOLUME_ROWS, 1).otherwise(0)),
-        *[row(f"partition_present:{d}", "error", F.when(F.col(f"d{i}") == 0, 1).otherwise(0)) for i, d in enumerate(days)],
-        row("duplicate_count", "info", F.col("n") - F.col("names")),
-    ]
-    return counts.select(F.inline(F.array(*rows)))
+    table_rows = counts.select(
+        F.inline(
+            F.array(
+                row("not_empty", "error", F.when(F.col("n") == 0, 1).otherwise(0)),
+                row("min_rows", "warn", F.when(F.col("n") < A.LOW_VOLUME_ROWS, 1).otherwise(0)),
+                row("duplicate_count", "info", F.col("n") - F.col("names")),
+            )
+        )
+    )
+    if not days:
+        return table_rows
+    wanted = spark.createDataFrame([(d,) for d in days], "run_date string")
+    present = C.check_partition_present(raw, wanted)
+    day_rows = present.select(
+        F.inline(F.array(row(F.concat(F.lit("partition_present:"), F.col("run_date")), "error", F.when(F.col("rows") == 0, 1).otherwise(0))))
+    )
+    return table_rows.unionByName(day_rows)
 
 
 def verify_post_load(raw: DataFrame, run_days: Iterable[str] = ()) -> DataFrame:

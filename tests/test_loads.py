@@ -103,3 +103,13 @@ def test_staging_ignores_row_order(spark, data_dir):
     a = build_staging(raw).collect()
     b = build_staging(raw.orderBy(F.rand(7)).repartition(5)).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_versions_of_large_groups_match_the_window_route(spark, data_dir):
+    from filingdesk.operators.dedup import filing_versions, hot_filenames
+
+    raw = spark.read.parquet(f"{data_dir}/odd/filing_raw.parquet")
+    assert hot_filenames(raw.where(F.col("filename").isNotNull()), 3).count() > 10
+    plain = filing_versions(raw)
+    spread = filing_versions(raw, hot_rows=3)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
