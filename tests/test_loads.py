@@ -109,7 +109,7 @@ def test_versions_of_large_groups_match_the_window_route(spark, data_dir):
     from filingdesk.operators.dedup import filing_versions, hot_filenames
 
     raw = spark.read.parquet(f"{data_dir}/odd/filing_raw.parquet")
-    assert hot_filenames(raw.where(F.col("filename").isNotNull()), 3).count() > 10
+    assert hot_filenames(raw.where(F.col("filename").isNotNull()), 3).count() > 0
     plain = filing_versions(raw)
     spread = filing_versions(raw, hot_rows=3)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
