@@ -140,3 +140,54 @@ def test_parser_plan_stays_in_the_jvm(spark):
     lines = spark.createDataFrame([(0, "1|A|4|d|f")], "line_no long, line string").withColumn("index_file_date", F.lit("20240102"))
     plan = parse.parse_lines(lines, LOAD)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def py_day_records(objects):
+    """Brute-force parse of archived objects: per day, objects in key order, lines numbered
+    across the day's objects; returns (day, line_no, cik, company, form, date, filename)."""
+    out = []
+    by_day: dict[str, list] = {}
+    for key, day, blob in objects:
+        by_day.setdefault(day, []).append((key, blob))
+    for day, objs in by_day.items():
+        offset = 0
+        for _, blob in sorted(objs):
+            text = blob.decode("utf-8", errors="ignore")
+            out += [(day, offset + i, *fields) for i, *fields in py_records(text)]
+            offset += len(text.splitlines())
+    return sorted(out, key=repr)
+
+
+def test_archive_records_match_python(spark, data_dir):
+    from filingdesk.plans.load import archive_records
+
+    archive = spark.read.parquet(f"{data_dir}/odd/index_archive.parquet")
+    objects = [(r["archive_key"], r["index_file_date"], bytes(r["content"])) for r in archive.collect()]
+    got = archive_records(archive, LOAD).select("index_file_date", "line_no", "cik", "company_name", "form_type", "date_filed", "filename")
+    assert sorted(map(tuple, got.collect()), key=repr) == py_day_records(objects)
+
+
+def test_reload_diff_matches_python(spark, data_dir):
+    from filingdesk.plans.load import reload_diff
+
+    archive = spark.read.parquet(f"{data_dir}/sf0.001/index_archive.parquet")
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/filing_raw.parquet")
+    objects = [(r["archive_key"], r["index_file_date"], bytes(r["content"])) for r in archive.collect()]
+    days = {d for _, d, _ in objects}
+    new: dict[tuple, set] = {}
+    for day, _, cik, name, form, filed, filename in py_day_records(objects):
+        new.setdefault((day, filename), set()).add((cik, name, form, filed))
+    old: dict[tuple, set] = {}
+    for r in raw.collect():
+        if r["index_file_date"] in days and r["filename"] is not None:
+            old.setdefault((r["index_file_date"], r["filename"]), set()).add((r["cik"], r["company_name"], r["form_type"], r["date_filed"]))
+    want = {}
+    for key in set(new) | set(old):
+        if key not in old:
+            want[key] = "added"
+        elif key not in new:
+            want[key] = "removed"
+        else:
+            want[key] = "same" if new[key] == old[key] else "changed"
+    got = {(r["index_file_date"], r["filename"]): r["change"] for r in reload_diff(raw, archive).collect()}
+    assert got == want
