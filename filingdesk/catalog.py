@@ -13,13 +13,22 @@ Clocks are pinned so that reruns give identical results: ``NOW`` is the check cl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingdesk.operators import aggregates as A
+from filingdesk.operators import approx
 from filingdesk.operators import checks as C
 from filingdesk.operators import dedup as D
 from filingdesk.operators import parse as P
+from filingdesk.operators import roster
+from filingdesk.plans import gates, load, staging
+from filingdesk.schema import ARCHIVE_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REQUESTS_SCHEMA
+from filingdesk.session import fresh_location, fresh_name
+from filingdesk.sources import archive
+from filingdesk.sources.archive import spread
 from filingdesk.sources import manifest as M
-from filingdesk.sources.tables import read_raw
+from filingdesk.sources.tables import append_raw, create_raw_table, read_raw, read_table, scan_raw
+from filingdesk.streaming import jobs
 
 # Clock used by the checks that compare load times with "now".
 NOW = "2024-04-01 00:00:00"
@@ -164,7 +173,6 @@ def filer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Expected columns and types of the raw table."""
-    from filingdesk.sources.tables import read_table
 
     return C.check_schema(spark, read_table(spark, folder, "filing_raw"))
 
@@ -179,9 +187,6 @@ def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_partition_present(spark: SparkSession, folder: str) -> DataFrame:
     """Each 8-digit requested run day against the raw table."""
-    from filingdesk.schema import REQUESTS_SCHEMA
-    from filingdesk.sources.tables import read_table
-
     requests = read_table(spark, folder, "run_requests", REQUESTS_SCHEMA)
     return C.check_partition_present(read_raw(spark, folder), C.valid_run_days(requests))
 
@@ -244,65 +249,52 @@ def check_report_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def smoke_report(spark: SparkSession, folder: str) -> DataFrame:
     """Schema and readability gates on the raw table, then its ten most frequent form types."""
-    from filingdesk.plans.gates import smoke_report as run
 
-    from filingdesk.sources.tables import read_table
 
-    return run(spark, read_table(spark, folder, "filing_raw"))
+    return gates.smoke_report(spark, read_table(spark, folder, "filing_raw"))
 
 
 # --- Landed lines: the parser step by step ----------------------------------------------------
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import LINES_SCHEMA
-    from filingdesk.sources.tables import read_table
-
     return read_table(spark, folder, "index_lines", LINES_SCHEMA)
 
 
 def record_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines with at least five pipe-separated fields."""
-    from filingdesk.operators import parse
 
-    return parse.record_filter(_lines(spark, folder))
+    return P.record_filter(_lines(spark, folder))
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The first five fields of each record line, untrimmed."""
-    from filingdesk.operators import parse
 
-    return parse.split_fields(_lines(spark, folder))
+    return P.split_fields(_lines(spark, folder))
 
 
 def drop_header(spark: SparkSession, folder: str) -> DataFrame:
     """Record lines without the header lines."""
-    from filingdesk.operators import parse
 
-    return parse.drop_header(_lines(spark, folder))
+    return P.drop_header(_lines(spark, folder))
 
 
 def trim_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The five fields of each record line, trimmed of Unicode white space."""
-    from filingdesk.operators import parse
 
-    return parse.trim_fields(_lines(spark, folder))
+    return P.trim_fields(_lines(spark, folder))
 
 
 def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed landed records with load time ``LOAD_TIME`` and their file's day."""
-    from filingdesk.operators import parse
 
-    return parse.parse_lines(_lines(spark, folder), LOAD_TIME)
+    return P.parse_lines(_lines(spark, folder), LOAD_TIME)
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines the parser drops, with the reason, written to a quarantine table and read back."""
-    from filingdesk.operators import parse
-    from filingdesk.session import fresh_location
-
     location = fresh_location(spark, "parse_rejects")
-    parse.parse_rejects(_lines(spark, folder)).write.parquet(location)
+    P.parse_rejects(_lines(spark, folder)).write.parquet(location)
     return spark.read.parquet(location)
 
 
@@ -310,39 +302,27 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import ARCHIVE_SCHEMA
-    from filingdesk.sources.archive import spread
-    from filingdesk.sources.tables import read_table
-
     return spread(read_table(spark, folder, "index_archive", ARCHIVE_SCHEMA))
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import REQUESTS_SCHEMA
-    from filingdesk.sources.tables import read_table
-
     return read_table(spark, folder, "run_requests", REQUESTS_SCHEMA)
 
 
 def index_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered lines of every archived object."""
-    from filingdesk.sources import archive
 
     return archive.index_scan(_archive(spark, folder))
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Size, encoding, lines, records, headers and rejects of every archived object."""
-    from filingdesk.sources import archive
 
     return archive.archive_inventory(_archive(spark, folder))
 
 
 def archive_write(spark: SparkSession, folder: str) -> DataFrame:
     """The archived objects written to a fresh archive and read back."""
-    from filingdesk.sources import archive
-    from filingdesk.session import fresh_location
-
     location = fresh_location(spark, "archive")
     archive.archive_write(spark, _archive(spark, folder), location)
     return archive.read_archive(spark, location).select("archive_key", "index_file_date", "content")
@@ -350,38 +330,31 @@ def archive_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Download URLs and archive keys of the requested days."""
-    from filingdesk.sources import manifest
 
-    return manifest.index_manifest(_requests(spark, folder))
+    return M.index_manifest(_requests(spark, folder))
 
 
 def archive_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each valid requested day is archived."""
-    from filingdesk.sources import archive, manifest
 
-    return archive.archive_presence(manifest.valid_requested_days(_requests(spark, folder)), _archive(spark, folder))
+    return archive.archive_presence(M.valid_requested_days(_requests(spark, folder)), _archive(spark, folder))
 
 
 # --- Roster payloads --------------------------------------------------------------------------
 
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import PAYLOADS_SCHEMA
-    from filingdesk.sources.tables import read_table
-
     return read_table(spark, folder, "roster_payloads", PAYLOADS_SCHEMA)
 
 
 def json_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payload and listed person, with the default roster for unusable payloads."""
-    from filingdesk.operators import roster
 
     return roster.json_flatten(_payloads(spark, folder))
 
 
 def roster_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One greeting sentence per listed person."""
-    from filingdesk.operators import roster
 
     return roster.roster_messages(_payloads(spark, folder))
 
@@ -391,9 +364,6 @@ def roster_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _seeded_raw_table(spark: SparkSession, folder: str, label: str) -> str:
     """A new raw table at a fresh location holding the folder's raw rows; returns its name."""
-    from filingdesk.session import fresh_location, fresh_name
-    from filingdesk.sources.tables import append_raw, create_raw_table
-
     name = fresh_name(label)
     create_raw_table(spark, name, fresh_location(spark, label))
     append_raw(read_raw(spark, folder), name)
@@ -402,9 +372,6 @@ def _seeded_raw_table(spark: SparkSession, folder: str, label: str) -> str:
 
 def raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table created (twice, which changes nothing), loaded and scanned by name."""
-    from filingdesk.session import fresh_location, fresh_name
-    from filingdesk.sources.tables import append_raw, create_raw_table, scan_raw
-
     name = fresh_name("filing_raw")
     location = fresh_location(spark, "filing_raw")
     create_raw_table(spark, name, location)
@@ -415,9 +382,6 @@ def raw_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived day loaded into a copy of the raw table at ``LOAD_TIME``; the table read back."""
-    from filingdesk.plans import load
-    from filingdesk.sources.tables import scan_raw
-
     name = _seeded_raw_table(spark, folder, "load_index")
     load.load_index(spark, name, _archive(spark, folder), LOAD_TIME)
     return scan_raw(spark, name)
@@ -425,9 +389,6 @@ def load_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines loaded into a copy of the raw table, replacing their days; the table read back."""
-    from filingdesk.plans import load
-    from filingdesk.sources.tables import scan_raw
-
     name = _seeded_raw_table(spark, folder, "replace_partition")
     load.load_lines(spark, name, _lines(spark, folder), LOAD_TIME)
     return scan_raw(spark, name)
@@ -440,7 +401,6 @@ BACKFILL_LAST = "20240331"
 
 def backfill_load_range(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar day of the backfill range: loaded, emptied or missing, with rows written."""
-    from filingdesk.plans import load
 
     name = _seeded_raw_table(spark, folder, "backfill")
     return load.backfill_load_range(spark, name, _archive(spark, folder), BACKFILL_FIRST, BACKFILL_LAST, LOAD_TIME)
@@ -448,14 +408,12 @@ def backfill_load_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What reloading the archived days would add, remove or change in the raw table."""
-    from filingdesk.plans import load
 
     return load.reload_diff(read_raw(spark, folder), _archive(spark, folder))
 
 
 def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Next step (fetch, load or done) of every valid requested day."""
-    from filingdesk.plans import load
 
     return load.resume_backfill(_requests(spark, folder), _archive(spark, folder), read_raw(spark, folder))
 
@@ -468,16 +426,12 @@ VERIFY_DAYS = ("20240214", "20240115")
 
 def verify_post_load(spark: SparkSession, folder: str) -> DataFrame:
     """The post-load report (the gate that raises is ``plans.gates.verify_post_load``)."""
-    from filingdesk.plans import gates
 
     return gates.verify_report(read_raw(spark, folder), VERIFY_DAYS)
 
 
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:
     """Staging published as a named view over a raw table, read through the view."""
-    from filingdesk.plans import staging
-    from filingdesk.session import fresh_name
-
     raw_view = fresh_name("filing_raw")
     read_raw(spark, folder).createOrReplaceTempView(raw_view)
     view = fresh_name("stg_filings")
@@ -487,9 +441,6 @@ def staging_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows that break a rule, with every broken rule; clean rows go to a clean table."""
-    from filingdesk.plans import staging
-    from filingdesk.session import fresh_location
-
     location = fresh_location(spark, "quarantine")
     staging.split_quarantine(_staging(spark, folder), NOW, location)
     return staging.read_quarantine(spark, location)
@@ -570,10 +521,6 @@ DUCKDB_SQL: dict[str, str] = {
 def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Staging materialised up to ``MERGE_CUT``, then later loads merged month by month (the last
     month twice, which changes nothing); the table read back."""
-    from pyspark.sql import functions as F
-
-    from filingdesk.plans import staging
-    from filingdesk.session import fresh_location
 
     raw = read_raw(spark, folder).where(F.col("loaded_at").isNotNull())
     location = fresh_location(spark, "staging_table")
@@ -586,7 +533,6 @@ def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import RAW_SCHEMA
 
     return (
         spark.readStream.schema(RAW_SCHEMA)
@@ -597,7 +543,6 @@ def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from filingdesk.schema import LINES_SCHEMA
 
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -614,10 +559,6 @@ def _run(queries) -> None:
 
 def stream_load_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines streamed into a raw table (rejects to a quarantine sink); the table read back."""
-    from filingdesk.schema import RAW_COLUMNS
-    from filingdesk.session import fresh_location
-    from filingdesk.streaming import jobs
-
     base = fresh_location(spark, "stream_load")
     _run(jobs.stream_load_lines(_lines_stream(spark, folder), f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoints", available_now=True))
     return spark.read.parquet(f"{base}/raw").select(RAW_COLUMNS)
@@ -625,10 +566,6 @@ def stream_load_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Staging kept current from the raw table read as a stream; the table read back."""
-    from filingdesk.plans import staging
-    from filingdesk.session import fresh_location
-    from filingdesk.streaming import jobs
-
     base = fresh_location(spark, "stream_staging")
     staging.materialize_staging(spark, read_raw(spark, folder).limit(0), f"{base}/staging")
     _run(jobs.stream_staging_upsert(_raw_stream(spark, folder), f"{base}/staging", f"{base}/_checkpoints", available_now=True))
@@ -637,9 +574,6 @@ def stream_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_form_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running form type counts over the raw table read as a stream; the final counts."""
-    from filingdesk.session import fresh_location
-    from filingdesk.streaming import jobs
-
     base = fresh_location(spark, "stream_forms")
     _run(jobs.stream_form_counts(_raw_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoints", available_now=True))
     return spark.read.parquet(f"{base}/counts")
@@ -647,9 +581,6 @@ def stream_form_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running rule failure counts over the raw table read as a stream; the final counts."""
-    from filingdesk.session import fresh_location
-    from filingdesk.streaming import jobs
-
     base = fresh_location(spark, "stream_checks")
     _run(jobs.stream_check_counts(_raw_stream(spark, folder), NOW, f"{base}/counts", f"{base}/_checkpoints", available_now=True))
     return spark.read.parquet(f"{base}/counts")
@@ -664,27 +595,23 @@ SAMPLE_SEED = 17
 
 def approx_distinct_filers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct filers per form type on staging."""
-    from filingdesk.operators import approx
 
     return approx.approx_distinct_filers(_staging(spark, folder))
 
 
 def approx_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated surplus raw rows over distinct filenames."""
-    from filingdesk.operators import approx
 
     return approx.approx_duplicate_count(read_raw(spark, folder))
 
 
 def approx_top_filers(spark: SparkSession, folder: str) -> DataFrame:
     """Filers holding at least one percent of raw rows, with estimated counts."""
-    from filingdesk.operators import approx
 
     return approx.approx_top_filers(read_raw(spark, folder))
 
 
 def sampled_check_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Format rule failure rates estimated from a one percent sample of staging."""
-    from filingdesk.operators import approx
 
     return approx.sampled_check_rates(read_raw(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED)
