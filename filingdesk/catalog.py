@@ -168,6 +168,16 @@ def filer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return A.filer_name_variants(_staging(spark, folder))
 
 
+def amendment_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Amended filings per month and base form on staging."""
+    return A.amendment_activity(_staging(spark, folder))
+
+
+def filer_day_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Filer-days far above the filer's usual daily volume on staging."""
+    return A.filer_day_spikes(_staging(spark, folder))
+
+
 # --- Checks ----------------------------------------------------------------------------------
 
 
@@ -477,6 +487,8 @@ DUCKDB_SQL: dict[str, str] = {
     "top_filers": A.top_filers_sql(_STAGING),
     "late_listings": A.late_listings_sql(_STAGING, LATE_DAYS),
     "filer_name_variants": A.filer_name_variants_sql(_STAGING),
+    "amendment_activity": A.amendment_activity_sql(_STAGING),
+    "filer_day_spikes": A.filer_day_spikes_sql(_STAGING),
     "check_schema": C.CHECK_SCHEMA_SQL,
     "check_not_empty": C.CHECK_NOT_EMPTY_SQL,
     "check_min_rows": C.CHECK_MIN_ROWS_SQL,

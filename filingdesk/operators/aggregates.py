@@ -280,3 +280,67 @@ FROM (SELECT DISTINCT cik, company_name FROM staging WHERE cik IS NOT NULL AND c
 GROUP BY cik HAVING count(*) >= 2
 """,
     )
+
+
+# --- Activity monitors ----------------------------------------------------------------------
+
+# Suffix that marks an amended form (10-K/A amends a 10-K).
+AMENDMENT_SUFFIX = "/A"
+
+
+def amendment_activity(staging: DataFrame) -> DataFrame:
+    """Per month and base form: filings, how many are amendments, and their share.
+
+    The base form drops a trailing '/A', so '10-K' and '10-K/A' count together; the month is the
+    first six characters of the index day.  NULL form types are left out.
+    """
+    form = F.col("form_type")
+    amended = form.endswith(AMENDMENT_SUFFIX)
+    base = F.when(amended, F.expr(f"substring(form_type, 1, length(form_type) - {len(AMENDMENT_SUFFIX)})")).otherwise(form)
+    rows = staging.where(form.isNotNull()).select(
+        F.substring("index_file_date", 1, 6).alias("month"), base.alias("base_form"), amended.alias("amended")
+    )
+    counts = rows.groupBy("month", "base_form").agg(
+        F.count(F.lit(1)).alias("filings"), F.count_if("amended").alias("amendments")
+    )
+    return counts.withColumn("amendment_share", F.col("amendments") / F.col("filings"))
+
+
+def filer_day_spikes(staging: DataFrame, factor: float = 5.0, min_filings: int = 10) -> DataFrame:
+    """Filer-days with at least ``factor`` times the filer's median daily filings (and at least
+    ``min_filings``), to spot bulk submissions.
+
+    Filings are first counted per filer and day, so the exact median per filer runs over at most
+    one row per index day, however many filings a hot filer has.
+    """
+    per_day = staging.where(F.col("cik").isNotNull()).groupBy("cik", "index_file_date").agg(F.count(F.lit(1)).alias("filings"))
+    usual = per_day.groupBy("cik").agg(F.median("filings").alias("median_filings"), F.count(F.lit(1)).alias("active_days"))
+    joined = per_day.join(usual, "cik")
+    spikes = joined.where((F.col("filings") >= F.col("median_filings") * factor) & (F.col("filings") >= min_filings))
+    return spikes.select(
+        "cik", "index_file_date", "filings", F.col("median_filings").cast("double"), F.col("active_days").cast("long")
+    )
+
+
+def amendment_activity_sql(staging_sql: str) -> str:
+    return _on_staging(
+        staging_sql,
+        """
+SELECT month, base_form, CAST(count(*) AS BIGINT) AS filings, CAST(count(*) FILTER (WHERE amended) AS BIGINT) AS amendments,
+       count(*) FILTER (WHERE amended) / count(*) AS amendment_share
+FROM (SELECT substr(index_file_date, 1, 6) AS month, ends_with(form_type, '/A') AS amended,
+             CASE WHEN ends_with(form_type, '/A') THEN substr(form_type, 1, length(form_type) - 2) ELSE form_type END AS base_form
+      FROM staging WHERE form_type IS NOT NULL)
+GROUP BY month, base_form
+""",
+    )
+
+
+def filer_day_spikes_sql(staging_sql: str, factor: float = 5.0, min_filings: int = 10) -> str:
+    return f"""
+WITH staging AS ({staging_sql}),
+d AS (SELECT cik, index_file_date, CAST(count(*) AS BIGINT) AS filings FROM staging WHERE cik IS NOT NULL GROUP BY ALL),
+u AS (SELECT cik, CAST(median(filings) AS DOUBLE) AS median_filings, CAST(count(*) AS BIGINT) AS active_days FROM d GROUP BY cik)
+SELECT cik, index_file_date, filings, median_filings, active_days FROM d JOIN u USING (cik)
+WHERE filings >= median_filings * {factor} AND filings >= {min_filings}
+"""
