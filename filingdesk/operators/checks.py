@@ -284,7 +284,14 @@ def failing_gates(report: DataFrame) -> list[str]:
 
 
 class GateFailed(AssertionError):
-    """A gate found a failing error-severity check; the run stops here."""
+    """A gate found a failing error-severity check; the run stops here.
+
+    ``report`` holds the gate's collected report rows, so a caller can still log or store it.
+    """
+
+    def __init__(self, message: str, report: list | None = None):
+        super().__init__(message)
+        self.report = report or []
 
 
 # --- DuckDB statements stating the same reports, used by the tests ---------------------------

@@ -64,7 +64,7 @@ def verify_post_load(raw: DataFrame, run_days: Iterable[str] = ()) -> DataFrame:
     rows = report.collect()
     failed = [r["check"] for r in rows if r["status"] == "fail"]
     if failed:
-        raise C.GateFailed(f"post-load verification failed: {', '.join(failed)}")
+        raise C.GateFailed(f"post-load verification failed: {', '.join(failed)}", rows)
     return report.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -91,7 +91,7 @@ def rule_gate(report: DataFrame) -> list:
     rows = report.collect()
     failed = [":".join(x for x in (r["check"], r["table"], r["column"]) if x) for r in rows if r["status"] == "fail"]
     if failed:
-        raise C.GateFailed(f"data-quality rules failed: {', '.join(failed)}")
+        raise C.GateFailed(f"data-quality rules failed: {', '.join(failed)}", rows)
     return rows
 
 

@@ -87,3 +87,13 @@ def test_fetch_manifest_returns_errors_as_rows(spark, tmp_path):
     rows = fetch.fetch_manifest(index_manifest(requests), fetch.MirrorTransport(str(root)), sleep=lambda s: None).collect()
     got = {r["index_file_date"]: (r["content"], r["attempts"], r["error"] is None) for r in rows}
     assert got == {"20240131": (bytearray(FAKE_IDX), 1, True), "20240201": (None, 5, False)}
+
+
+def test_failed_archive_write_raises_and_keeps_objects(spark):
+    location = fresh_location(spark, "archive_fail")
+    archive_write(spark, objects(spark, [("k/a", "20240131", b"one")]), location, "2024-02-01 00:00:00")
+    # The payload's bytes fail while being computed, as a broken fetch would.
+    broken = objects(spark, [("k/a", "20240131", b"two")]).withColumn("content", F.raise_error(F.lit("made-up failure")).cast("binary"))
+    with pytest.raises(Exception):
+        archive_write(spark, broken, location, "2024-02-02 00:00:00")
+    assert [bytes(r["content"]) for r in read_archive(spark, location).collect()] == [b"one"]

@@ -101,8 +101,9 @@ def test_verify_gate(spark):
     assert {r["check"]: r["status"] for r in report.collect()}["min_rows"] == "warn"
     with pytest.raises(C.GateFailed):
         gates.verify_post_load(raw_of(spark, []))
-    with pytest.raises(C.GateFailed):
+    with pytest.raises(C.GateFailed) as failed:
         gates.verify_post_load(two, ["20240201"])
+    assert {r["check"]: r["status"] for r in failed.value.report}["partition_present:20240201"] == "fail"
 
 
 def test_smoke_gate(spark):
