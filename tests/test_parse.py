@@ -191,3 +191,23 @@ def test_reload_diff_matches_python(spark, data_dir):
             want[key] = "same" if new[key] == old[key] else "changed"
     got = {(r["index_file_date"], r["filename"]): r["change"] for r in reload_diff(raw, archive).collect()}
     assert got == want
+
+
+def test_archive_records_without_broadcast(spark, data_dir):
+    """The same rows when the per-object offsets are joined by a shuffle, as on large archives."""
+    from filingdesk.plans.load import archive_records
+
+    archive = spark.read.parquet(f"{data_dir}/odd/index_archive.parquet")
+    objects = [(r["archive_key"], r["index_file_date"], bytes(r["content"])) for r in archive.collect()]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = archive_records(archive.repartition(3), LOAD).select(
+            "index_file_date", "line_no", "cik", "company_name", "form_type", "date_filed", "filename"
+        )
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, got.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert rows == py_day_records(objects)
