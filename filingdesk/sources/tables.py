@@ -78,8 +78,13 @@ def scan_raw(spark: SparkSession, name: str) -> DataFrame:
 
 
 def append_raw(df: DataFrame, name: str) -> None:
-    """Append rows to the raw table (used to seed it from an existing copy)."""
-    df.select(TABLE_ORDER).write.insertInto(_check_name(name), overwrite=False)
+    """Append rows to the raw table (used to seed it from an existing copy).
+
+    Rows are range-partitioned by (day, line) first, so each task writes a few neighbouring days
+    in line order, and a very large day is split over several tasks instead of one.
+    """
+    laid_out = df.select(TABLE_ORDER).repartitionByRange("index_file_date", "line_no")
+    laid_out.write.insertInto(_check_name(name), overwrite=False)
 
 
 def replace_days(spark: SparkSession, name: str, rows: DataFrame, days: Iterable[str]) -> set[str]:
