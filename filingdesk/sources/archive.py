@@ -155,3 +155,30 @@ def archive_presence(days: DataFrame, archive: DataFrame) -> DataFrame:
     joined = days.select("index_file_date").distinct().join(per_day, "index_file_date", "left")
     objects = F.coalesce(F.col("objects"), F.lit(0)).cast("long")
     return joined.select("index_file_date", (objects > 0).alias("archived"), objects.alias("objects"))
+
+
+# Day of a landed index file, taken from its name (``master.20240131.idx``).
+INDEX_FILE_DAY = r"([0-9]{8})\.idx$"
+
+
+def read_index_files(spark: SparkSession, path: str, day_pattern: str = INDEX_FILE_DAY) -> DataFrame:
+    """Read index files stored as plain files (any folder depth) as archive-shaped rows.
+
+    Uses the ``binaryFile`` source, so bytes arrive untouched (no byte-order mark stripping, no
+    line handling) and go through the same lenient decoding and splitting as archived objects.
+    The day comes from the file name; it is NULL when the name carries none.  A zero-byte file
+    yields no row from this source, so only the archive can tell an empty day from a missing one.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.idx")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    day = F.regexp_extract("path", day_pattern, 1)
+    return files.select(
+        F.col("path").alias("archive_key"),
+        F.when(day != "", day).alias("index_file_date"),
+        "content",
+        F.col("modificationTime").cast("timestamp_ntz").alias("archived_at"),
+    )

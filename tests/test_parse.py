@@ -211,3 +211,21 @@ def test_archive_records_without_broadcast(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" not in plan
     assert rows == py_day_records(objects)
+
+
+def test_index_files_read_from_storage(spark, tmp_path):
+    from filingdesk.sources.archive import read_index_files
+
+    folder = tmp_path / "daily-index" / "2024" / "QTR1"
+    folder.mkdir(parents=True)
+    (folder / "master.20240131.idx").write_bytes(EDGE_FILE)
+    (folder / "master.20240201.idx").write_bytes(b"\xef\xbb\xbfDaily index\r\n1|A|4|20240201|f/1\r\n")
+    (folder / "notes.txt").write_bytes(b"1|A|4|x|ignored")
+    files = read_index_files(spark, str(tmp_path / "daily-index"))
+    assert sorted(r["index_file_date"] for r in files.collect()) == ["20240131", "20240201"]
+    got = sorted(map(tuple, parse.records(day_lines(files), keep=["index_file_date", "line_no"]).collect()), key=repr)
+    want = sorted(
+        [("20240131", *r) for r in py_records(EDGE_FILE.decode("utf-8", "ignore"))] + [("20240201", 1, "1", "A", "4", "20240201", "f/1")],
+        key=repr,
+    )
+    assert got == want
