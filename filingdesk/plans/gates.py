@@ -6,7 +6,6 @@ Each gate first builds its report as a DataFrame (so callers can always keep it)
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +92,3 @@ def rule_gate(report: DataFrame) -> list:
     if failed:
         raise C.GateFailed(f"data-quality rules failed: {', '.join(failed)}", rows)
     return rows
-
-
-def utc_today() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")

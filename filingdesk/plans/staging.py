@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filingdesk.operators.checks import with_reasons
 from filingdesk.operators.dedup import LATEST_ORDER_SQL
 from filingdesk.schema import FILING_COLUMNS
-from filingdesk.sources.tables import _check_name
+from filingdesk.sources.tables import checked_name
 
 
 def publish_staging_view(spark: SparkSession, raw_table: str, view: str, temporary: bool = True) -> None:
@@ -24,10 +24,10 @@ def publish_staging_view(spark: SparkSession, raw_table: str, view: str, tempora
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     spark.sql(
         f"""
-        CREATE OR REPLACE {kind} {_check_name(view)} AS
+        CREATE OR REPLACE {kind} {checked_name(view)} AS
         SELECT {cols} FROM (
             SELECT *, row_number() OVER (PARTITION BY filename ORDER BY {LATEST_ORDER_SQL}) AS latest
-            FROM {_check_name(raw_table)}
+            FROM {checked_name(raw_table)}
         ) WHERE latest = 1
         """
     )

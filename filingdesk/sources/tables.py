@@ -37,7 +37,7 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "filing_raw", RAW_SCHEMA).select(RAW_COLUMNS)
 
 
-def _check_name(name: str) -> str:
+def checked_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
     return name
@@ -55,7 +55,7 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
     Dynamic partition overwrite is a table option, so every insert with overwrite replaces only
     the days present in the inserted rows.
     """
-    _check_name(name)
+    checked_name(name)
     where = f"LOCATION '{location}'" if location else ""
     if location and "'" in location:
         raise ValueError("location must not contain quotes")
@@ -74,7 +74,7 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
 
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:
     """Scan the raw table by name, columns in their published order."""
-    return spark.table(_check_name(name)).select(RAW_COLUMNS)
+    return spark.table(checked_name(name)).select(RAW_COLUMNS)
 
 
 def append_raw(df: DataFrame, name: str) -> None:
@@ -84,7 +84,7 @@ def append_raw(df: DataFrame, name: str) -> None:
     in line order, and a very large day is split over several tasks instead of one.
     """
     laid_out = df.select(TABLE_ORDER).repartitionByRange("index_file_date", "line_no")
-    laid_out.write.insertInto(_check_name(name), overwrite=False)
+    laid_out.write.insertInto(checked_name(name), overwrite=False)
 
 
 def replace_days(spark: SparkSession, name: str, rows: DataFrame, days: Iterable[str]) -> set[str]:
@@ -95,7 +95,7 @@ def replace_days(spark: SparkSession, name: str, rows: DataFrame, days: Iterable
     rows is then cleared with an empty partition overwrite, since a dynamic overwrite leaves days
     without new rows alone.  Returns the days that received rows.
     """
-    _check_name(name)
+    checked_name(name)
     wanted = sorted({_check_day(d) for d in days})
     if not wanted:
         return set()

@@ -36,7 +36,7 @@ def test_whitespace_is_python_isspace():
     assert sorted(WHITESPACE) == sorted(c for c in map(chr, range(0x110000)) if c.isspace())
 
 
-# Index file with the parser's edge cases; bytes such as \xe9 are deliberately invalid UTF-8.
+# A made-up index file with the parser's edge cases; bytes such as \xe9 are deliberately invalid UTF-8.
 EDGE_FILE = (
     b"Description: daily index\n"
     b"\n"
