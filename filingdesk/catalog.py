@@ -573,7 +573,8 @@ def stream_load_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines streamed into a raw table (rejects to a quarantine sink); the table read back."""
     base = fresh_location(spark, "stream_load")
     _run(jobs.stream_load_lines(_lines_stream(spark, folder), f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoints", available_now=True))
-    return spark.read.parquet(f"{base}/raw").select(RAW_COLUMNS)
+    # The declared schema keeps the partition column a string (discovery would make it a number).
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{base}/raw").select(RAW_COLUMNS)
 
 
 def stream_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,17 @@ def test_stream_upsert_ignores_late_smaller_rows(spark):
     staging.materialize_staging(spark, newer, location)
     staging.merge_into_staging(spark, older, location)
     assert [r["company_name"] for r in staging.read_staging_table(spark, location).collect()] == ["New"]
+
+
+def test_stream_load_matches_the_parser(spark, data_dir):
+    """Streamed landed lines give the parser's rows, NULL and odd days included."""
+    from filingdesk import catalog
+    from filingdesk.operators.parse import records_sql
+    from tests.oracle import duck, rows_of_sql
+
+    folder = f"{data_dir}/odd"
+    got = catalog.stream_load_lines(spark, folder)
+    assert got.where(F.col("loaded_at").isNull()).count() == 0
+    want_sql = f"SELECT * EXCLUDE (loaded_at) FROM ({records_sql('2024-01-01 00:00:00')})"
+    got_rows = sorted((tuple(r) for r in got.drop("loaded_at").collect()), key=repr)
+    assert got_rows == sorted(rows_of_sql(duck(folder), want_sql), key=repr)
