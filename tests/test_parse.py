@@ -229,3 +229,26 @@ def test_index_files_read_from_storage(spark, tmp_path):
         key=repr,
     )
     assert got == want
+
+
+def test_load_index_job_output(spark, data_dir):
+    """The whole loaded table: raw rows of other days unchanged, archived days re-parsed."""
+    import datetime as dt
+
+    from filingdesk import catalog
+    from tests.oracle import duck, rows_of_sql
+
+    folder = f"{data_dir}/odd"
+    archive = spark.read.parquet(f"{folder}/index_archive.parquet")
+    objects = [(r["archive_key"], r["index_file_date"], bytes(r["content"])) for r in archive.collect()]
+    days = sorted({d for _, d, _ in objects})
+    loaded_at = dt.datetime.fromisoformat(catalog.LOAD_TIME)
+    kept = rows_of_sql(
+        duck(folder),
+        "SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date, line_no FROM filing_raw "
+        f"WHERE index_file_date NOT IN ({', '.join(repr(d) for d in days)})",
+    )
+    new = [(c, n, f, d, fn, loaded_at, day, no) for day, no, c, n, f, d, fn in py_day_records(objects)]
+    got = catalog.load_index(spark, folder)
+    assert got.schema["index_file_date"].dataType.simpleString() == "string"
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(kept + new, key=repr)
