@@ -188,10 +188,12 @@ def check_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Fails when the raw table has no rows."""
     return C.check_not_empty(read_raw(spark, folder))
 
 
 def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Warns when the raw table holds fewer than 100 rows."""
     return C.check_min_rows(read_raw(spark, folder))
 
 
@@ -202,48 +204,59 @@ def check_partition_present(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the seven published columns on raw and staging."""
     raw = read_raw(spark, folder)
     return C.check_not_null(raw, D.build_staging(raw))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Filenames occurring more than once on staging."""
     return C.check_unique(_staging(spark, folder), "staging")
 
 
 def check_not_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank company names and form types on staging."""
     return C.check_not_blank(_staging(spark, folder))
 
 
 def check_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """The example expression rules on staging."""
     return C.check_expression(_staging(spark, folder), EXPRESSION_RULES)
 
 
 def check_cik_digits(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging ciks that are not all digits."""
     return C.check_format(_staging(spark, folder), "cik_digits")
 
 
 def check_date_filed_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging filing dates that are not 8 digits."""
     return C.check_format(_staging(spark, folder), "date_filed_format")
 
 
 def check_filename_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging filenames outside the archive prefix."""
     return C.check_format(_staging(spark, folder), "filename_prefix")
 
 
 def check_index_date_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging index days that are not 8 digits."""
     return C.check_format(_staging(spark, folder), "index_date_format")
 
 
 def check_not_future(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows loaded after ``NOW``."""
     return C.check_not_future(_staging(spark, folder), NOW)
 
 
 def check_fewer_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging may not hold more rows than raw."""
     raw = read_raw(spark, folder)
     return C.check_fewer_rows(raw, D.build_staging(raw))
 
 
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Warns when the newest load is over seven days older than ``NOW``."""
     return C.check_freshness(read_raw(spark, folder), NOW)
 
 
@@ -254,6 +267,7 @@ def run_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_report_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-level rule failures per index day on staging."""
     return C.check_report_by_date(_staging(spark, folder), NOW)
 
 
