@@ -277,12 +277,6 @@ def with_reasons(staging: DataFrame, now: dt.datetime | str | Column) -> DataFra
     return staging.select(*FILING_COLUMNS, broken_rules(now).alias("reasons"))
 
 
-def failing_gates(report: DataFrame) -> list[str]:
-    """Names of failed error-severity rows of a (small) report."""
-    bad = report.where(F.col("status") == "fail").select("check", "table", "column").collect()
-    return [":".join(x for x in (r["check"], r["table"], r["column"]) if x) for r in bad]
-
-
 class GateFailed(AssertionError):
     """A gate found a failing error-severity check; the run stops here.
 

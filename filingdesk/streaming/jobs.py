@@ -103,7 +103,7 @@ def stream_form_counts(
 
 def stream_rules() -> list[R.RowRule]:
     """The row-level rules counted on the raw stream, in reporting order."""
-    return [*R.NOT_NULL_RULES, *R.BLANK_RULES, *R.FORMAT_RULES[:3], R.FORMAT_RULES[3], R.NOT_FUTURE_RULE]
+    return [*R.NOT_NULL_RULES, *R.BLANK_RULES, *R.FORMAT_RULES, R.NOT_FUTURE_RULE]
 
 
 def stream_check_counts(

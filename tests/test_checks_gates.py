@@ -122,3 +122,18 @@ def test_rule_suite_has_23_rules(spark):
     raw = raw_of(spark, [GOOD])
     report = C.run_checks(raw, build_staging(raw), T).collect()
     assert len(report) == 23 and all(r["status"] == "pass" for r in report)
+
+
+def test_quarantine_split_is_whole(spark, data_dir):
+    from filingdesk.plans import staging as S
+    from filingdesk.session import fresh_location
+
+    raw = spark.read.parquet(f"{data_dir}/odd/filing_raw.parquet")
+    staged = build_staging(raw)
+    location = fresh_location(spark, "quarantine_test")
+    S.split_quarantine(staged, "2024-04-01 00:00:00", location)
+    clean, bad = S.read_clean(spark, location), S.read_quarantine(spark, location)
+    assert clean.count() + bad.count() == staged.count()
+    assert bad.where(F.size("reasons") == 0).count() == 0
+    assert clean.join(bad, "filename", "inner").count() == 0
+    assert C.run_checks(clean, clean, "2024-04-01 00:00:00").where("status = 'fail'").count() == 0
