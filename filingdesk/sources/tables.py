@@ -53,7 +53,8 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
     """Create the raw table with its declared schema if it does not exist; otherwise do nothing.
 
     Dynamic partition overwrite is a table option, so every insert with overwrite replaces only
-    the days present in the inserted rows.
+    the days present in the inserted rows.  Registering the table over a location that already
+    holds data (a table kept from an earlier session) picks up the stored days.
     """
     checked_name(name)
     where = f"LOCATION '{location}'" if location else ""
@@ -70,6 +71,9 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
         OPTIONS ('partitionOverwriteMode' = 'dynamic')
         """
     )
+    if location:
+        # A table registered over files written earlier sees their days only once recovered.
+        spark.catalog.recoverPartitions(name)
 
 
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:

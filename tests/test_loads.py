@@ -114,3 +114,13 @@ def test_versions_of_large_groups_match_the_window_route(spark, data_dir):
     plain = filing_versions(raw)
     spread = filing_versions(raw, hot_rows=3)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
+
+
+def test_table_persists_across_registrations(spark):
+    location = fresh_location(spark, "persist") + "/parent/not/there/yet"
+    first = fresh_name("raw_first")
+    create_raw_table(spark, first, location)
+    load.load_index(spark, first, archive_of(spark, [("20240131", b"1|A|10-K|2024-01-31|f1\n")]), "2024-01-31 12:00:00")
+    again = fresh_name("raw_again")
+    create_raw_table(spark, again, location)
+    assert [r["filename"] for r in scan_raw(spark, again).collect()] == ["f1"]
