@@ -73,7 +73,11 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
     )
     if location:
         # A table registered over files written earlier sees their days only once recovered.
-        spark.catalog.recoverPartitions(name)
+        try:
+            spark.catalog.recoverPartitions(name)
+        except Exception as err:
+            if "does not exist" not in str(err) and "FileNotFound" not in str(err):
+                raise
 
 
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:
