@@ -100,3 +100,24 @@ def test_stream_load_matches_the_parser(spark, data_dir):
     want_sql = f"SELECT * EXCLUDE (loaded_at) FROM ({records_sql('2024-01-01 00:00:00')})"
     got_rows = sorted((tuple(r) for r in got.drop("loaded_at").collect()), key=repr)
     assert got_rows == sorted(rows_of_sql(duck(folder), want_sql), key=repr)
+
+
+def test_stream_load_time_is_utc_in_any_session_zone(spark, scratch):
+    from filingdesk.functions.clock import utc_now
+
+    landing = os.path.join(scratch, "landing_tz")
+    os.makedirs(landing)
+    _land(spark, landing, "part1", [("f1", "20240102", 0, "1|A|4|20240102|edgar/data/1.txt")])
+    base = fresh_location(spark, "stream_tz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        before = utc_now()
+        stream = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        for q in jobs.stream_load_lines(stream, f"{base}/raw", f"{base}/rejects", f"{base}/ck", available_now=True):
+            q.awaitTermination()
+        after = utc_now()
+        stamp = spark.read.schema(RAW_SCHEMA).parquet(f"{base}/raw").collect()[0]["loaded_at"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before - dt.timedelta(seconds=1) <= stamp <= after + dt.timedelta(seconds=1)
