@@ -107,8 +107,9 @@ def valid_run_days(requests: DataFrame, column: str = "run_date") -> DataFrame:
 
 def check_partition_present(raw: DataFrame, run_days: DataFrame) -> DataFrame:
     """Per requested day (column ``run_date``): raw rows of that day and pass/fail."""
-    present = raw.join(run_days, raw["index_file_date"] == run_days["run_date"], "left_semi")
-    counts = present.groupBy("index_file_date").agg(F.count(F.lit(1)).alias("rows"))
+    # Count per day first: partial aggregation collapses even a very large day before any shuffle,
+    # and the join then only meets one row per day.
+    counts = raw.groupBy("index_file_date").agg(F.count(F.lit(1)).alias("rows"))
     joined = run_days.join(counts, run_days["run_date"] == counts["index_file_date"], "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
     return joined.select("run_date", rows.alias("rows"), F.when(rows == 0, "fail").otherwise("pass").alias("status"))

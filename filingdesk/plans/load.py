@@ -86,7 +86,7 @@ def backfill_load_range(
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first), "yyyyMMdd"), F.to_date(F.lit(last), "yyyyMMdd"))).alias("d")
     ).select(F.date_format("d", "yyyyMMdd").alias("index_file_date"))
-    in_range = archive.join(calendar, "index_file_date", "left_semi")
+    in_range = archive.join(F.broadcast(calendar), "index_file_date", "left_semi")
     days = archived_days(in_range)
     if days:
         load_index(spark, table, in_range, loaded_at, days)
@@ -109,8 +109,9 @@ def reload_diff(raw: DataFrame, archive: DataFrame, loaded_at: dt.datetime | str
     """
     fields = [c for c in RECORD_COLUMNS if c != "filename"]
     new = archive_records(archive, loaded_at).where(F.col("filename").isNotNull())
+    # One row per archived day: bounded by the calendar, so broadcast rather than shuffle raw by day.
     days = archive.select("index_file_date").distinct()
-    old = raw.join(days, "index_file_date", "left_semi").where(F.col("filename").isNotNull())
+    old = raw.join(F.broadcast(days), "index_file_date", "left_semi").where(F.col("filename").isNotNull())
     keys = ["index_file_date", "filename", *fields]
     n = new.select(keys).distinct().withColumn("in_new", F.lit(True))
     o = old.select(keys).distinct().withColumn("in_old", F.lit(True))
@@ -140,11 +141,8 @@ def resume_backfill(requests: DataFrame, archive: DataFrame, raw: DataFrame) ->
     archived again after the last load) or 'done'."""
     days = valid_requested_days(requests)
     archived = archive.groupBy("index_file_date").agg(F.max("archived_at").alias("archived_at"), F.count(F.lit(1)).alias("objects"))
-    loaded = (
-        raw.join(days, "index_file_date", "left_semi")
-        .groupBy("index_file_date")
-        .agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"))
-    )
+    # Aggregated per day before meeting the requested days, so a very large day never shuffles whole.
+    loaded = raw.groupBy("index_file_date").agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"))
     joined = days.join(archived, "index_file_date", "left").join(loaded, "index_file_date", "left")
     step = (
         F.when(F.col("objects").isNull(), "fetch")

@@ -138,7 +138,8 @@ def archive_write(
     new = new.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n").select(ARCHIVE_COLUMNS)
     old = read_archive(spark, location)
     days = new.select("index_file_date").distinct()
-    kept = old.join(days, "index_file_date", "left_semi").join(new.select("archive_key"), "archive_key", "left_anti")
+    # ``days`` has one row per payload day, bounded by the calendar.
+    kept = old.join(F.broadcast(days), "index_file_date", "left_semi").join(new.select("archive_key"), "archive_key", "left_anti")
     merged = kept.select(ARCHIVE_COLUMNS).unionByName(new).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
