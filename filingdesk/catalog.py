@@ -133,6 +133,11 @@ def staging_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return D.staging_as_of(read_raw(spark, folder), AS_OF)
 
 
+def staging_changes_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings whose staging row changed between ``AS_OF`` and ``NOW``."""
+    return D.staging_changes_between(read_raw(spark, folder), AS_OF, NOW)
+
+
 def filing_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing's versions over loads with validity intervals."""
     return D.filing_versions(read_raw(spark, folder))
@@ -495,6 +500,7 @@ DUCKDB_SQL: dict[str, str] = {
     "build_staging": D.STAGING_SQL,
     "staging_as_of": D.staging_as_of_sql(AS_OF),
     "filing_versions": D.FILING_VERSIONS_SQL,
+    "staging_changes_between": D.staging_changes_between_sql(AS_OF, NOW),
     "daily_form_activity": A.daily_form_activity_sql(_STAGING),
     "form_activity_rollup": A.form_activity_rollup_sql(_STAGING),
     "filer_activity": A.filer_activity_sql(_STAGING),

@@ -132,6 +132,31 @@ def filing_versions(raw: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     )
 
 
+def staging_changes_between(raw: DataFrame, before: dt.datetime | str | Column, after: dt.datetime | str | Column) -> DataFrame:
+    """Filings whose staging row differs between two moments: 'added', 'removed' or 'changed'.
+
+    Both sides are staging as of their moment (rows loaded by then), compared per filename with
+    NULL-safe equality on the seven columns; unchanged filings are left out.  The NULL filename
+    group is one filing, as in staging.
+    """
+    old = staging_as_of(raw, before).alias("o")
+    new = staging_as_of(raw, after).alias("n")
+    joined = old.join(new, F.col("o.filename").eqNullSafe(F.col("n.filename")), "full_outer")
+    in_old, in_new = F.col("o.loaded_at").isNotNull(), F.col("n.loaded_at").isNotNull()
+    same = F.lit(True)
+    for c in FILING_COLUMNS:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    change = F.when(~in_old, "added").when(~in_new, "removed").when(~same, "changed")
+    return joined.select(
+        F.when(in_new, F.col("n.filename")).otherwise(F.col("o.filename")).alias("filename"),
+        change.alias("change"),
+        F.col("o.loaded_at").alias("old_loaded_at"),
+        F.col("n.loaded_at").alias("new_loaded_at"),
+        F.col("o.index_file_date").alias("old_index_file_date"),
+        F.col("n.index_file_date").alias("new_index_file_date"),
+    ).where(F.col("change").isNotNull())
+
+
 # DuckDB statements that state the same results over the raw table, used by the tests.
 LATEST_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in LATEST_ORDER)
 
@@ -174,3 +199,18 @@ FROM filing_raw
 WHERE loaded_at IS NOT NULL AND loaded_at <= TIMESTAMP '{as_of}'
 QUALIFY row_number() OVER (PARTITION BY filename ORDER BY {LATEST_ORDER_SQL}) = 1
 """
+
+
+def staging_changes_between_sql(before: str, after: str) -> str:
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in FILING_COLUMNS)
+    return f"""
+WITH o AS ({staging_as_of_sql(before)}), n AS ({staging_as_of_sql(after)}),
+j AS (
+  SELECT CASE WHEN n.loaded_at IS NOT NULL THEN n.filename ELSE o.filename END AS filename,
+         CASE WHEN o.loaded_at IS NULL THEN 'added' WHEN n.loaded_at IS NULL THEN 'removed'
+              WHEN NOT ({same}) THEN 'changed' END AS change,
+         o.loaded_at AS old_loaded_at, n.loaded_at AS new_loaded_at,
+         o.index_file_date AS old_index_file_date, n.index_file_date AS new_index_file_date
+  FROM o FULL OUTER JOIN n ON o.filename IS NOT DISTINCT FROM n.filename)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
