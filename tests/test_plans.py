@@ -44,3 +44,18 @@ def test_archive_decoding_stays_in_the_jvm(spark, data_dir):
     archive = spark.read.parquet(f"{data_dir}/sf0.001/index_archive.parquet")
     plan = plan_of(day_lines(archive))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_scans_read_only_needed_columns(spark, data_dir):
+    from filingdesk import catalog
+
+    folder = f"{data_dir}/sf0.001"
+    expected = {
+        "form_type_counts": "struct<form_type:string>",
+        "low_volume_dates": "struct<index_file_date:string>",
+        "check_freshness": "struct<loaded_at:timestamp_ntz>",
+        "duplicate_count": "struct<filename:string>",
+    }
+    for name, schema in expected.items():
+        plan = getattr(catalog, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert f"ReadSchema: {schema}" in plan, name
