@@ -77,26 +77,33 @@ def day_lines(archive: DataFrame) -> DataFrame:
     return numbered.select("archive_key", "index_file_date", (F.col("offset") + F.col("_pos")).alias("line_no"), "line")
 
 
-def _header_line(line: Column) -> Column:
-    return is_record(pipe_parts(line)) & is_header(pipe_parts(line))
-
-
-def _record_line(line: Column) -> Column:
-    return is_record(pipe_parts(line)) & ~is_header(pipe_parts(line))
-
-
 def archive_inventory(archive: DataFrame) -> DataFrame:
-    """Audit of every object: size, encoding, lines, records, headers, rejects and byte-order mark."""
-    lines = object_lines("content")
-    counted = archive.select(
+    """Audit of every object: size, encoding, lines, records, headers, rejects and byte-order mark.
+
+    Lines are exploded and counted by an ordinary grouped aggregate, which stays in generated
+    code; each task sends one partial row per object, so the shuffle is one small row per object.
+    """
+    per_object = archive.select(
         "archive_key",
         "index_file_date",
         F.length("content").cast("long").alias("bytes"),
         is_valid_utf8("content").alias("valid_utf8"),
-        F.size(lines).cast("long").alias("lines"),
-        F.size(F.filter(lines, _record_line)).cast("long").alias("records"),
-        F.size(F.filter(lines, _header_line)).cast("long").alias("headers"),
-        (F.substring("content", 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX))).alias("has_bom"),
+        F.coalesce(F.substring("content", 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX)), F.lit(False)).alias("has_bom"),
+        object_lines("content").alias("lines"),
+    )
+    keep = ["archive_key", "index_file_date", "bytes", "valid_utf8", "has_bom"]
+    exploded = per_object.select(*keep, F.explode_outer("lines").alias("line"))
+    parts = pipe_parts("line")
+    record = is_record(parts)
+    header = record & is_header(parts)
+    counted = exploded.groupBy("archive_key").agg(
+        F.first("index_file_date").alias("index_file_date"),
+        F.first("bytes").alias("bytes"),
+        F.first("valid_utf8").alias("valid_utf8"),
+        F.first("has_bom").alias("has_bom"),
+        F.count("line").alias("lines"),
+        F.count_if(record & ~header).alias("records"),
+        F.count_if(header).alias("headers"),
     )
     return counted.select(
         "archive_key",
@@ -107,7 +114,7 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
         "records",
         "headers",
         (F.col("lines") - F.col("records") - F.col("headers")).alias("rejects"),
-        F.coalesce("has_bom", F.lit(False)).alias("has_bom"),
+        "has_bom",
     )
 
 
