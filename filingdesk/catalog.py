@@ -178,6 +178,11 @@ def amendment_activity(spark: SparkSession, folder: str) -> DataFrame:
     return A.amendment_activity(_staging(spark, folder))
 
 
+def form_amendment_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amended filing on staging linked to its latest earlier original."""
+    return A.form_amendment_chain(_staging(spark, folder))
+
+
 def filer_day_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Filer-days far above the filer's usual daily volume on staging."""
     return A.filer_day_spikes(_staging(spark, folder))
@@ -509,6 +514,7 @@ DUCKDB_SQL: dict[str, str] = {
     "filer_name_variants": A.filer_name_variants_sql(_STAGING),
     "amendment_activity": A.amendment_activity_sql(_STAGING),
     "filer_day_spikes": A.filer_day_spikes_sql(_STAGING),
+    "form_amendment_chain": A.form_amendment_chain_sql(_STAGING),
     "check_schema": C.CHECK_SCHEMA_SQL,
     "check_not_empty": C.CHECK_NOT_EMPTY_SQL,
     "check_min_rows": C.CHECK_MIN_ROWS_SQL,

@@ -344,3 +344,65 @@ u AS (SELECT cik, CAST(median(filings) AS DOUBLE) AS median_filings, CAST(count(
 SELECT cik, index_file_date, filings, median_filings, active_days FROM d JOIN u USING (cik)
 WHERE filings >= median_filings * {factor} AND filings >= {min_filings}
 """
+
+
+def form_amendment_chain(staging: DataFrame) -> DataFrame:
+    """Link every amended filing to the latest original filing of the same filer and base form
+    filed on or before it (an as-of join), with the days between them.
+
+    Originals are reduced to one row per (filer, base form, filing day), keeping the greatest
+    filename, and amendments to their distinct days; the as-of lookup is a window over those rows
+    only, so each window group holds at most two rows per calendar day however many filings a
+    filer has.  Amendments then meet the lookup on (filer, base form, day).  Rows need a filer,
+    a form, a filename and a real yyyyMMdd filing date; an amendment with no earlier original
+    keeps NULL links.
+    """
+    form = F.col("form_type")
+    amended = form.endswith(AMENDMENT_SUFFIX)
+    base = F.when(amended, F.expr(f"substring(form_type, 1, length(form_type) - {len(AMENDMENT_SUFFIX)})")).otherwise(form)
+    dated = staging.select(
+        "cik", "filename", "form_type", "date_filed", base.alias("base_form"), amended.alias("amended"), real_day("date_filed").alias("d")
+    ).where(F.col("cik").isNotNull() & form.isNotNull() & F.col("filename").isNotNull() & F.col("d").isNotNull())
+    originals = dated.where(~F.col("amended")).groupBy("cik", "base_form", "d").agg(F.max("filename").alias("original_filename"))
+    amendments = dated.where(F.col("amended"))
+    asks = amendments.select("cik", "base_form", "d").distinct()
+    events = originals.withColumn("_ask", F.lit(False)).unionByName(
+        asks.withColumn("original_filename", F.lit(None).cast("string")).withColumn("_ask", F.lit(True))
+    )
+    upto = Window.partitionBy("cik", "base_form").orderBy("d", "_ask").rowsBetween(Window.unboundedPreceding, 0)
+    lookup = events.select(
+        "cik",
+        "base_form",
+        "d",
+        "_ask",
+        F.last(F.when(~F.col("_ask"), F.col("d")), ignorenulls=True).over(upto).alias("original_day"),
+        F.last("original_filename", ignorenulls=True).over(upto).alias("original_filename"),
+    ).where(F.col("_ask")).drop("_ask")
+    linked = amendments.join(lookup, ["cik", "base_form", "d"], "left")
+    return linked.select(
+        "cik",
+        "base_form",
+        "filename",
+        "form_type",
+        "date_filed",
+        "original_filename",
+        F.date_format("original_day", "yyyyMMdd").alias("original_date_filed"),
+        F.datediff("d", "original_day").cast("int").alias("days_after_original"),
+    )
+
+
+def form_amendment_chain_sql(staging_sql: str) -> str:
+    real = _REAL_DAY.format(c="date_filed")
+    return f"""
+WITH staging AS ({staging_sql}),
+dated AS (
+  SELECT cik, filename, form_type, date_filed, ends_with(form_type, '/A') AS amended,
+         CASE WHEN ends_with(form_type, '/A') THEN substr(form_type, 1, length(form_type) - 2) ELSE form_type END AS base_form,
+         {real} AS d
+  FROM staging WHERE cik IS NOT NULL AND form_type IS NOT NULL AND filename IS NOT NULL),
+o AS (SELECT cik, base_form, d, max(filename) AS original_filename FROM dated WHERE d IS NOT NULL AND NOT amended GROUP BY ALL),
+a AS (SELECT * FROM dated WHERE d IS NOT NULL AND amended)
+SELECT a.cik, a.base_form, a.filename, a.form_type, a.date_filed, o.original_filename,
+       strftime(o.d, '%Y%m%d') AS original_date_filed, CAST(date_diff('day', o.d, a.d) AS INTEGER) AS days_after_original
+FROM a ASOF LEFT JOIN o ON a.cik = o.cik AND a.base_form = o.base_form AND a.d >= o.d
+"""
