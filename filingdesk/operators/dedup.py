@@ -110,8 +110,11 @@ def filing_versions(raw: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     are numbered in one window per filename; the few with more than ``hot_rows`` rows (such as
     a date that shifted rows carry in place of a filename) are numbered by a global order instead.
     """
-    distinct = raw.where(F.col("filename").isNotNull()).select(RAW_COLUMNS).dropDuplicates()
-    hot = [r[0] for r in hot_filenames(distinct, hot_rows).collect()]
+    named = raw.where(F.col("filename").isNotNull()).select(RAW_COLUMNS)
+    distinct = named.dropDuplicates()
+    # Sketching the raw rows avoids computing the deduplication twice; raw counts are never below
+    # distinct counts, so every large group is still found (and routing never changes results).
+    hot = [r[0] for r in hot_filenames(named, hot_rows).collect()]
     if hot:
         spread = distinct.where(F.col("filename").isin(hot))
         versions = _versions_by_window(distinct.where(~F.col("filename").isin(hot))).unionByName(_versions_by_global_order(spread))
