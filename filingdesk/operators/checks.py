@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from filingdesk.functions import rules as R
 from filingdesk.functions.rules import RowRule
 from filingdesk.operators.aggregates import LOW_VOLUME_ROWS
-from filingdesk.schema import EXPECTED_TYPES, FILING_COLUMNS, REPORT_SCHEMA
+from filingdesk.schema import EXPECTED_TYPES, FILING_COLUMNS
 
 # How long the newest load may age before the table counts as stale.
 FRESHNESS_DAYS = 7
