@@ -515,6 +515,10 @@ DUCKDB_SQL: dict[str, str] = {
     "amendment_activity": A.amendment_activity_sql(_STAGING),
     "filer_day_spikes": A.filer_day_spikes_sql(_STAGING),
     "form_amendment_chain": A.form_amendment_chain_sql(_STAGING),
+    "json_flatten": roster.json_flatten_sql(),
+    "volume_forecast": A.volume_forecast_sql(),
+    "archive_write": "SELECT archive_key, index_file_date, content FROM index_archive",
+    "roster_messages": roster.roster_messages_sql(),
     "check_schema": C.CHECK_SCHEMA_SQL,
     "check_not_empty": C.CHECK_NOT_EMPTY_SQL,
     "check_min_rows": C.CHECK_MIN_ROWS_SQL,

@@ -406,3 +406,25 @@ SELECT a.cik, a.base_form, a.filename, a.form_type, a.date_filed, o.original_fil
        strftime(o.d, '%Y%m%d') AS original_date_filed, CAST(date_diff('day', o.d, a.d) AS INTEGER) AS days_after_original
 FROM a ASOF LEFT JOIN o ON a.cik = o.cik AND a.base_form = o.base_form AND a.d >= o.d
 """
+
+
+def volume_forecast_sql(window_days: int = 20, band: float = 3.0) -> str:
+    real = _REAL_DAY.format(c="index_file_date")
+    return f"""
+WITH dated AS (SELECT form_type, {real} AS d FROM filing_raw),
+recent AS (SELECT DISTINCT d FROM dated WHERE d IS NOT NULL ORDER BY d DESC LIMIT {window_days}),
+basis AS (SELECT count(*) AS basis_days, max(d) AS last_day FROM recent),
+c AS (SELECT form_type, d, count(*) AS c FROM dated WHERE d IN (SELECT d FROM recent) GROUP BY ALL),
+f AS (SELECT form_type, sum(c) AS total, sum(c * c) AS squares, max(d) AS seen_last, arg_max(c, d) AS c_last FROM c GROUP BY form_type),
+s AS (
+  SELECT f.*, basis_days, last_day, total / basis_days::DOUBLE AS mean,
+         sqrt(greatest(squares / basis_days::DOUBLE - (total / basis_days::DOUBLE) ^ 2, 0.0)) AS std,
+         CAST(CASE WHEN seen_last = last_day THEN c_last ELSE 0 END AS BIGINT) AS last_count
+  FROM f, basis)
+SELECT form_type,
+       strftime(CASE isodow(last_day) WHEN 5 THEN last_day + 3 WHEN 6 THEN last_day + 2 ELSE last_day + 1 END, '%Y%m%d') AS next_day,
+       mean AS forecast, greatest(mean - {band} * std, 0.0) AS low, mean + {band} * std AS high,
+       CAST(basis_days AS INTEGER) AS basis_days, last_count,
+       CASE WHEN std > 0 THEN (last_count - mean) / std ELSE 0.0 END AS last_z
+FROM s
+"""

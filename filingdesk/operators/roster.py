@@ -87,3 +87,36 @@ def roster_messages(payloads: DataFrame, greeting: str = DEFAULT_GREETING) -> Da
         F.lit(greeting),
     )
     return people.select("payload_id", "position", message.alias("message"))
+
+
+# --- DuckDB statements stating the same results over ``roster_payloads``, used by the tests ---
+
+
+def json_flatten_sql() -> str:
+    defaults = ", ".join(f"({i}, '{c}', '{n}')" for i, (c, n) in enumerate(DEFAULT_PEOPLE))
+    return f"""
+WITH p AS (
+  SELECT payload_id, body,
+    CASE WHEN coalesce(status < 400 AND json_valid(body), false) THEN
+      CASE WHEN json_type(body) = 'OBJECT' THEN
+        coalesce(list_contains(json_keys(body), 'number') AND list_contains(json_keys(body), 'people')
+                 AND json_type(body, '$.people') = 'ARRAY', false)
+      ELSE false END
+    ELSE false END AS ok
+  FROM roster_payloads),
+good AS (SELECT payload_id, TRY_CAST(CASE WHEN ok THEN json_extract_string(body, '$.number') END AS INTEGER) AS number,
+                CAST(CASE WHEN ok THEN json_extract(body, '$.people') END AS JSON[]) AS ppl FROM p WHERE ok),
+listed AS (SELECT payload_id, number, CAST(i - 1 AS INTEGER) AS position, ppl[i] AS el
+           FROM good, range(1, len(ppl) + 1) AS t(i))
+SELECT payload_id, number, position, json_extract_string(el, '$.craft') AS craft, json_extract_string(el, '$.name') AS name, false AS is_default FROM listed
+UNION ALL
+SELECT payload_id, {DEFAULT_NUMBER} AS number, CAST(d.i AS INTEGER), d.craft, d.name, true FROM p, (VALUES {defaults}) AS d(i, craft, name) WHERE NOT ok
+"""
+
+
+def roster_messages_sql(greeting: str = DEFAULT_GREETING) -> str:
+    return f"""
+SELECT payload_id, position,
+       coalesce(name, 'None') || ' is currently in space flying on the ' || coalesce(craft, 'None') || '! ' || '{greeting}' AS message
+FROM ({json_flatten_sql()})
+"""
