@@ -252,3 +252,28 @@ def test_load_index_job_output(spark, data_dir):
     got = catalog.load_index(spark, folder)
     assert got.schema["index_file_date"].dataType.simpleString() == "string"
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(kept + new, key=repr)
+
+
+def test_backfill_job_statuses_match_python(spark, data_dir):
+    import datetime as dt
+
+    from filingdesk import catalog
+
+    folder = f"{data_dir}/odd"
+    archive = spark.read.parquet(f"{folder}/index_archive.parquet")
+    objects = [(r["archive_key"], r["index_file_date"], bytes(r["content"])) for r in archive.collect()]
+    counts: dict[str, int] = {}
+    for day, *_ in py_day_records(objects):
+        counts[day] = counts.get(day, 0) + 1
+    first = dt.date.fromisoformat(f"{catalog.BACKFILL_FIRST[:4]}-{catalog.BACKFILL_FIRST[4:6]}-{catalog.BACKFILL_FIRST[6:]}")
+    last = dt.date.fromisoformat(f"{catalog.BACKFILL_LAST[:4]}-{catalog.BACKFILL_LAST[4:6]}-{catalog.BACKFILL_LAST[6:]}")
+    archived = {d for _, d, _ in objects}
+    want = {}
+    day = first
+    while day <= last:
+        key = day.strftime("%Y%m%d")
+        n = counts.get(key, 0)
+        want[key] = ("missing", 0) if key not in archived else (("loaded", n) if n else ("emptied", 0))
+        day += dt.timedelta(days=1)
+    got = {r["index_file_date"]: (r["status"], r["rows"]) for r in catalog.backfill_load_range(spark, folder).collect()}
+    assert got == want
