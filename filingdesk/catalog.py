@@ -619,14 +619,14 @@ def stream_form_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running form type counts over the raw table read as a stream; the final counts."""
     base = fresh_location(spark, "stream_forms")
     _run(jobs.stream_form_counts(_raw_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoints", available_now=True))
-    return spark.read.parquet(f"{base}/counts")
+    return jobs.read_latest(spark, f"{base}/counts")
 
 
 def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running rule failure counts over the raw table read as a stream; the final counts."""
     base = fresh_location(spark, "stream_checks")
     _run(jobs.stream_check_counts(_raw_stream(spark, folder), NOW, f"{base}/counts", f"{base}/_checkpoints", available_now=True))
-    return spark.read.parquet(f"{base}/counts")
+    return jobs.read_latest(spark, f"{base}/counts")
 
 
 # --- Estimates ------------------------------------------------------------------------------

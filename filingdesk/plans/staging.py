@@ -34,12 +34,12 @@ def publish_staging_view(spark: SparkSession, raw_table: str, view: str, tempora
 
 
 def split_quarantine(staging: DataFrame, now: dt.datetime | str | Column, location: str) -> None:
-    """Write staging once, as two tables under ``location``: ``outcome=clean`` holds rows that
-    break no rule and ``outcome=quarantine`` the others, with the rules each one breaks."""
+    """Write staging once, as two tables under a new ``location``: ``outcome=clean`` holds rows
+    that break no rule and ``outcome=quarantine`` the others, with the rules each one breaks."""
     judged = with_reasons(staging, now).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean")
     )
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(location)
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(location)
 
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
@@ -81,8 +81,9 @@ def _latest_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buckets: int = STAGING_BUCKETS) -> None:
-    """Write staging (with ``line_no``, needed to order later merges) partitioned by bucket."""
-    _latest_by_bucket(raw, buckets).write.mode("overwrite").partitionBy("bucket").parquet(location)
+    """Write staging (with ``line_no``, needed to order later merges) partitioned by bucket, to a
+    new location (an existing one is never replaced)."""
+    _latest_by_bucket(raw, buckets).write.mode("errorifexists").partitionBy("bucket").parquet(location)
 
 
 def _stored(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,14 +79,27 @@ def stream_staging_upsert(
     return _trigger(writer, available_now, interval).start()
 
 
-def _overwrite_each_batch(location: str, shape=None):
+def _write_each_batch(location: str, shape=None):
+    """Write each complete-mode result to its own ``epoch=N`` folder under ``location``.
+
+    A batch run again after a restart rewrites only its own epoch folder; nothing else under the
+    location is ever replaced.  ``read_latest`` returns the newest epoch.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(location)
+        out.write.mode("overwrite").parquet(f"{location}/epoch={batch_id}")
 
     return write
 
 
+def read_latest(spark: SparkSession, location: str) -> DataFrame:
+    """The newest complete result written by a running counter."""
+    written = spark.read.parquet(location)
+    newest = written.select(F.max("epoch")).scalar()
+    return written.where(F.col("epoch") == newest).drop("epoch")
+
+
 def stream_form_counts(
     raw: DataFrame, location: str, checkpoint_root: str, available_now: bool = False, interval: str = "1 minute"
 ) -> StreamingQuery:
@@ -95,7 +108,7 @@ def stream_form_counts(
     counts = raw.groupBy("form_type").agg(F.count(F.lit(1)).alias("c"))
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(location))
+        .foreachBatch(_write_each_batch(location))
         .option("checkpointLocation", f"{checkpoint_root}/form_counts")
     )
     return _trigger(writer, available_now, interval).start()
@@ -127,7 +140,7 @@ def stream_check_counts(
 
     writer = (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(location, unpivot))
+        .foreachBatch(_write_each_batch(location, unpivot))
         .option("checkpointLocation", f"{checkpoint_root}/check_counts")
     )
     return _trigger(writer, available_now, interval).start()

@@ -73,7 +73,7 @@ def test_stream_counts_survive_restart(spark, scratch, data_dir):
     run()
     halves[1].write.parquet(os.path.join(src, "b"))
     run()
-    got = {r["form_type"]: r["c"] for r in spark.read.parquet(f"{base}/out").collect()}
+    got = {r["form_type"]: r["c"] for r in jobs.read_latest(spark, f"{base}/out").collect()}
     want = {r["form_type"]: r["count"] for r in raw.groupBy("form_type").count().collect()}
     assert got == want
 
