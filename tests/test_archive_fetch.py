@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filingdesk.sources import fetch
@@ -97,3 +99,49 @@ def test_failed_archive_write_raises_and_keeps_objects(spark):
     with pytest.raises(Exception):
         archive_write(spark, broken, location, "2024-02-02 00:00:00")
     assert [bytes(r["content"]) for r in read_archive(spark, location).collect()] == [b"one"]
+
+
+def py_manifest(requests):
+    """Brute-force manifest: valid = 8 characters with month 01-12 in characters 5-6; a range
+    expands when both ends are valid real dates in order; otherwise its first day stands alone."""
+    import datetime as dt
+
+    def valid(d):
+        return d is not None and len(d) == 8 and d[4:6].isascii() and d[4:6].isdigit() and 1 <= int(d[4:6]) <= 12
+
+    def real(d):
+        try:
+            return dt.datetime.strptime(d, "%Y%m%d").date() if d and d.isascii() and d.isdigit() and len(d) == 8 else None
+        except ValueError:
+            return None
+
+    days = set()
+    for start, end in requests:
+        lo, hi = real(start), real(end)
+        if end is not None and valid(start) and valid(end) and lo and hi and hi >= lo:
+            days |= {(lo + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((hi - lo).days + 1)}
+        elif start is not None:
+            days.add(start)
+    out = {}
+    for d in days:
+        if valid(d):
+            q = (int(d[4:6]) - 1) // 3 + 1
+            out[d] = (f"https://www.sec.gov/Archives/edgar/daily-index/{d[:4]}/QTR{q}/master.{d}.idx", f"edgar/raw/master_index/{d}.idx", None)
+        else:
+            out[d] = (None, None, "invalid date")
+    return out
+
+
+day_text = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d: f"{y:04d}{m:02d}{d:02d}", st.integers(2023, 2024), st.integers(0, 14), st.integers(0, 32)),
+    st.sampled_from(["202401", "2024-01-31", " 20240131", "2024013", "abcd0115", "20240229", "20230229"]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=st.lists(st.tuples(day_text, st.one_of(st.none(), day_text)), max_size=6))
+def test_manifest_matches_python(spark, requests):
+    df = spark.createDataFrame(requests, "run_date string, end_date string")
+    got = {r["index_file_date"]: (r["url"], r["archive_key"], r["error"]) for r in index_manifest(df).collect()}
+    assert got == py_manifest(requests)
