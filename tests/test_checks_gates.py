@@ -137,3 +137,13 @@ def test_quarantine_split_is_whole(spark, data_dir):
     assert bad.where(F.size("reasons") == 0).count() == 0
     assert clean.join(bad, "filename", "inner").count() == 0
     assert C.run_checks(clean, clean, "2024-04-01 00:00:00").where("status = 'fail'").count() == 0
+
+
+def test_schema_check_reports_missing_and_wrong_columns(spark):
+    good = raw_of(spark, [GOOD])
+    assert all(r["ok"] for r in C.check_schema(spark, good).collect())
+    bad = good.drop("company_name").withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    got = {r["column"]: (r["found"], r["actual_type"], r["ok"]) for r in C.check_schema(spark, bad).collect()}
+    assert got["company_name"] == (False, None, False)
+    assert got["loaded_at"] == (True, "timestamp", False)
+    assert got["cik"] == (True, "string", True)
