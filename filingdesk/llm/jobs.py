@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingdesk.llm.embedding_groups import embedding_groups
 from filingdesk.llm.line_rules import judge_lines
 from filingdesk.llm.near_duplicates import near_duplicates
 from filingdesk.llm.packing import pack_documents
+from filingdesk.llm.personal_data import find_personal_data
 from filingdesk.llm.secret_scan import scan_secrets
 from filingdesk.llm.source_mixing import mix_sources
 from filingdesk.llm.toxicity import fit_toxicity, score_toxicity
@@ -40,6 +42,11 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    return embedding_groups(read(spark, folder, "embeddings"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, interleaved so that every stretch holds each source at its share of the corpus."""
     return mix_sources(read(spark, folder, "documents"))
@@ -60,6 +67,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(read(spark, folder, "pages"), URL_RULES)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return find_personal_data(read(spark, folder, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, by a model that never saw the labels of the held-out quarter."""
     docs = read(spark, folder, "documents")
