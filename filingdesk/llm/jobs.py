@@ -12,6 +12,7 @@ from filingdesk.llm.line_rules import judge_lines
 from filingdesk.llm.near_duplicates import near_duplicates
 from filingdesk.llm.packing import pack_documents
 from filingdesk.llm.personal_data import find_personal_data
+from filingdesk.llm.repeated_spans import remove_repeated
 from filingdesk.llm.secret_scan import scan_secrets
 from filingdesk.llm.source_mixing import mix_sources
 from filingdesk.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,6 +43,11 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps without the passages of earlier documents."""
+    return remove_repeated(read(spark, folder, "documents"), with_text=False)
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label that point almost the same way."""
     return embedding_groups(read(spark, folder, "embeddings"))
