@@ -25,7 +25,7 @@ from filingdesk.llm.textarrays import Texts, flat, mixed, sliced
 LENGTH = 50
 ANCHOR = 24
 REACH = LENGTH - ANCHOR + 1
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: An index takes so many bytes of fragments at a time; fragments with one anchor stay together.
 INDEX_BYTES = 1 << 20
 KEY_BYTES = 5
@@ -154,8 +154,12 @@ class RunLengthIndex:
 
 
 def _cut(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The bytes of many stretches, one after the other."""
-    return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))]
+    """The bytes of many stretches, one after the other; a part at a time, to bound the memory."""
+    parts = [data[:0]]
+    for k in range(0, len(start), 1 << 14):
+        begin, length = start[k : k + (1 << 14)], size[k : k + (1 << 14)]
+        parts.append(data[np.repeat(begin - np.cumsum(length) + length, length) + np.arange(int(length.sum()))])
+    return np.concatenate(parts)
 
 
 def _binary(values: list[np.ndarray]) -> pa.Array:
