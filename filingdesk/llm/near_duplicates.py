@@ -5,8 +5,9 @@ candidates, and folded into an odd sketch: 256 parity bits, of which two sets di
 are alike.  Candidates whose sketches agree are confirmed on the full sets.
 
 Equal sets become one node first.  In each band one member, chosen by hash, is then compared with the
-others, which joins most copies of a text at a cost that grows with their number and not its square.
-What such a band still holds apart is compared pair by pair, so that no link between candidates is lost.
+others, a few times over, which joins most copies of a text at a cost that grows with their number and
+not its square.  What a band still holds apart is compared pair by pair, so that no link between
+candidates is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 256
 #: Sets of similarity 0.8 differ in 42 bits on average, and in more than this once in 100,000 times.
 MOST_DIFFERENT = 75
+STAR_ROUNDS, LEADERS = 3, 4
+#: Texts are first looked up in a table of so many hash values, which is small enough to go to every task.
+SLOTS = 1 << 20
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, SAMPLES), dtype=np.uint64).astype(np.uint32)
 
 
@@ -78,15 +82,16 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int64()))])
+    """Each set with the upper halves of its hashes: among 20,000 shingles less than one agrees by chance."""
+    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int32()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in sliced(flat(batch.column(1))):
                 sets = [s for s in shingle_sets(texts, size) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], kinds.field(1).type)], schema=kinds)
+                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], kinds.field(1).type)], schema=kinds)
 
-    return docs.mapInArrow(rows, "set_id long, found array<long>")
+    return docs.mapInArrow(rows, "set_id long, found array<int>")
 
 
 def set_id(found: np.ndarray) -> int:
@@ -114,27 +119,40 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     def confirmed(pairs: DataFrame) -> DataFrame:
         ends = pairs.selectExpr("a set_id").union(pairs.selectExpr("b")).distinct()
         wanted = nodes.join(ends, "set_id", "left_semi").select("doc_id").distinct()
-        full = _full_sets(docs.join(wanted, "doc_id", "left_semi"), size)
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+        some = docs.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+        full = _full_sets(some.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
         shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("all"))
         return shared.where(100 * F.col("n") >= percent * (F.col("all") - F.col("n"))).select("a", "b").distinct()
 
     banded = nodes.select("set_id", F.explode("bands").alias("band"))
-    leader = banded.groupBy("band").agg(F.min_by("set_id", F.xxhash64("band", "set_id")).alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    shared = banded.join(leader, "band").checkpoint()
-    stars = shared.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").withColumn("different", _different("x", "y")).where(F.col("different") <= MOST_DIFFERENT)
-    nearest = stars.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
-    links = confirmed(nearest.checkpoint()).checkpoint()
-
-    roots = connected_components(links)
-    apart = shared.join(roots.toDF("set_id", "root"), "set_id", "left").select("band", "set_id", F.coalesce("root", "set_id").alias("root"))
-    mixed_bands = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    apart = apart.join(mixed_bands, "band").join(bits, "set_id")
-    x, y = apart.toDF(*(f"{c}_x" for c in apart.columns)), apart.toDF(*(f"{c}_y" for c in apart.columns))
+    full_bands = banded.groupBy("band").count().where("count > 1").select("band")
+    shared = banded.join(full_bands, "band").checkpoint()
+
+    def apart(roots: DataFrame) -> DataFrame:
+        """The members of bands that hold several groups."""
+        placed = shared.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+        return placed.join(several, "band").select("band", "set_id", "root")
+
+    links = nodes.selectExpr("set_id a", "set_id b").limit(0)
+    roots = nodes.selectExpr("set_id node", "set_id root").limit(0)
+    for turn in range(STAR_ROUNDS):
+        members = apart(roots)
+        order = F.xxhash64("set_id", F.pmod("band", F.lit(LEADERS)), F.lit(turn))
+        leader = members.groupBy("band").agg(F.min_by(F.struct("set_id", "root"), order).alias("x")).selectExpr("band", "x.set_id a", "x.root other")
+        stars = members.join(leader, "band").where("root <> other").select("a", F.col("set_id").alias("b")).distinct()
+        stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").withColumn("different", _different("x", "y")).where(F.col("different") <= MOST_DIFFERENT)
+        nearest = stars.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
+        links = links.union(confirmed(nearest.checkpoint())).checkpoint()
+        roots = connected_components(links)
+
+    rest = apart(roots).join(bits, "set_id")
+    x, y = rest.toDF(*(f"{c}_x" for c in rest.columns)), rest.toDF(*(f"{c}_y" for c in rest.columns))
     near = (F.col("band_x") == F.col("band_y")) & (F.col("root_x") < F.col("root_y")) & (_different("bits_x", "bits_y") <= MOST_DIFFERENT)
-    rest = x.join(y, near).selectExpr("set_id_x a", "set_id_y b").distinct().checkpoint()
-    roots = connected_components(links.union(confirmed(rest)))
+    pairs = x.join(y, near).selectExpr("set_id_x a", "set_id_y b").distinct().checkpoint()
+    roots = connected_components(links.union(confirmed(pairs)))
 
     known = nodes.select("set_id", "doc_id").join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = known.groupBy("root").agg(F.min("doc_id").alias("component_id"))
