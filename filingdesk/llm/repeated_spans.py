@@ -25,9 +25,9 @@ from filingdesk.llm.textarrays import Texts, flat, mixed, sliced
 LENGTH = 50
 ANCHOR = 24
 REACH = LENGTH - ANCHOR + 1
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: An index takes so many bytes of fragments at a time; fragments with one anchor stay together.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 KEY_BYTES = 5
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -176,7 +176,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = total // CHUNK_BYTES + 1, total // (4 * CHUNK_BYTES) + 1
+    chunks, buckets = total // CHUNK_BYTES + 1, total // (2 * CHUNK_BYTES) + 1
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
 
     def anchors(table: pa.Table) -> pa.Table:
