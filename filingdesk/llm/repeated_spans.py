@@ -32,11 +32,12 @@ KEY_BYTES = 5
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def fragments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each fragment begins, how many strings begin in it, and its anchor's hash."""
+def fragments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each fragment begins, how many strings begin in it, where in it the anchor lies, and the
+    anchor's hash."""
     n = len(texts.data)
     if n < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64)
     padded = np.concatenate([texts.data, np.zeros(8, np.uint8)])
     eight = np.ndarray(n, "<u8", padded, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     m = n - ANCHOR + 1
@@ -56,7 +57,8 @@ def fragments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edge = np.flatnonzero(new | ~whole)
     start, size = edge, np.diff(edge, append=len(at))
     kept = whole[start]
-    return start[kept], size[kept], anchor[at[start[kept]]]
+    start = start[kept]
+    return start, size[kept], at[start] - start, anchor[at[start]]
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,15 +72,16 @@ class Chunk:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         self.ids = table["doc_id"].combine_chunks() if len(table) else pa.array([], pa.int64())
         self.texts = flat(table["text"].combine_chunks() if len(table) else pa.array([], pa.string()))
-        parts = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2]
+        parts = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2]
         for first, _, texts in sliced(self.texts):
-            start, size, key = fragments(texts)
+            start, size, offset, key = fragments(texts)
             content = mixed(texts.hashes(start, start + size + LENGTH - 1) ^ key) if contents else key
-            parts.append([start + self.texts.at[first], size, key, content])
-        self.start, self.size, self.key, self.content = (np.concatenate(c) for c in zip(*parts, strict=True))
-        owner = self.texts.owner(self.start)
+            parts.append([start + self.texts.at[first], size, offset, key, content])
+        columns = (np.concatenate(c) for c in zip(*parts, strict=True))
+        start, size, offset, key, content = columns
+        owner = self.texts.owner(start)
         known = self.ids.is_valid().to_numpy(zero_copy_only=False)[owner] if len(owner) else np.zeros(0, bool)
-        self.start, self.size, self.key, self.content = (c[known] for c in (self.start, self.size, self.key, self.content))
+        self.start, self.size, self.offset, self.key, self.content = (c[known] for c in (start, size, offset, key, content))
         self.doc = self.ids.fill_null(0).to_numpy()[owner[known]]
 
 
@@ -162,6 +165,40 @@ def _cut(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def find_matches(data: np.ndarray, start: np.ndarray, size: np.ndarray, offset: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The bits of ``RunLengthIndex.earlier_matches`` for fragments of several documents.
+
+    A string holds half of what it has beside its anchor on the left of it or on the right.  So each
+    fragment is parted into the strings of either kind, and only parts that agree in the anchor with
+    this half are indexed together: a common passage in many surroundings makes no large group.
+    """
+    half = (LENGTH - ANCHOR) // 2
+    strings = size - LENGTH + 1
+    cut = np.clip(offset - half + 1, 0, strings)
+    whole = np.arange(len(start))
+    left, right = whole[cut > 0], whole[cut < strings]
+    owner, begin = np.concatenate([left, right]), np.concatenate([np.zeros(len(left), np.int64), cut[right]])
+    length = np.concatenate([cut[left], strings[right] - cut[right]]) + LENGTH - 1
+    context = np.concatenate([start[left] + offset[left] - half, start[right] + offset[right]])
+    key = np.concatenate([np.full(len(left), 1, np.uint64), np.full(len(right), 2, np.uint64)])
+    for k in range(ANCHOR + half):
+        key = (key ^ data[context + k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(31)
+    _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+    order = np.argsort(group, kind="stable")
+    order = order[count[group[order]] > 1]
+    bits = np.zeros(len(start), np.int64)
+    batch = np.cumsum(length[order]) // INDEX_BYTES
+    new_group = np.flatnonzero(np.diff(group[order], prepend=-1))
+    edges = new_group[np.diff(batch[new_group], prepend=0) > 0]
+    for part in np.split(order, edges):
+        if len(part):
+            docs = doc[owner[part]]
+            index = RunLengthIndex(_cut(data, start[owner[part]] + begin[part], length[part]), length[part], docs)
+            np.bitwise_or.at(bits, owner[part], index.earlier_matches(length[part], docs) << begin[part])
+    return bits
+
+
 def _binary(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.tobytes() for v in values], pa.binary())
 
@@ -214,7 +251,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         edges = np.searchsorted(bucket_of(chunk.key[sent], buckets), np.arange(buckets + 1))
         groups = [sent[a:b] for a, b in zip(edges, edges[1:], strict=False)]
         sizes = [chunk.size[g] + LENGTH - 1 for g in groups]
-        columns = [[chunk.key[g] for g in groups], [chunk.content[g] for g in groups], [chunk.doc[g] for g in groups], [s.astype(np.uint8) for s in sizes], [_cut(chunk.texts.data, chunk.start[g], s) for g, s in zip(groups, sizes, strict=True)]]
+        columns = [[chunk.key[g] for g in groups], [chunk.content[g] for g in groups], [chunk.doc[g] for g in groups], [s.astype(np.uint8) for s in sizes], [chunk.offset[g].astype(np.uint8) for g in groups], [_cut(chunk.texts.data, chunk.start[g], s) for g, s in zip(groups, sizes, strict=True)]]
         return pa.table([pa.array(np.arange(buckets)), pa.array(np.full(buckets, table["chunk"][0].as_py())), *map(_binary, columns)], schema=schema_sent)
 
     def matched(table: pa.Table) -> pa.Table:
@@ -222,20 +259,15 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         parts = read("key", np.uint64)
         key, content, doc = np.concatenate(parts), np.concatenate(read("content", np.uint64)), np.concatenate(read("doc", np.int64))
         size, data = np.concatenate(read("size", np.uint8)).astype(np.int64), np.concatenate(read("data", np.uint8))
-        start = np.cumsum(size) - size
+        offset, start = np.concatenate(read("offset", np.uint8)).astype(np.int64), np.cumsum(size) - size
         order = np.lexsort((doc, content, key))
         new = np.concatenate([[True], content[order[1:]] != content[order[:-1]]])[: len(order)]
         one = order[new]  # each fragment once, with its earliest document
         bits = np.zeros(len(one), np.int64)
         variants = np.unique(key[one], return_inverse=True, return_counts=True)
         various = np.flatnonzero(variants[2][variants[1]] > 1)
-        batch = np.cumsum(size[one[various]]) // INDEX_BYTES
-        same = np.concatenate([[False], key[one[various[1:]]] == key[one[various[:-1]]]])[: len(various)]
-        for part in np.split(various, np.flatnonzero((np.diff(batch, prepend=0) > 0) & ~same)) if len(various) else []:
-            if len(part):
-                chosen = one[part]
-                index = RunLengthIndex(_cut(data, start[chosen], size[chosen]), size[chosen], doc[chosen])
-                bits[part] = index.earlier_matches(size[chosen], doc[chosen])
+        chosen = one[various]
+        bits[various] = find_matches(data, start[chosen], size[chosen], offset[chosen], doc[chosen])
         found = np.empty(len(order), np.int64)
         group = np.cumsum(new) - 1
         found[order] = np.where(doc[order] > doc[one][group], (1 << (size[order] - LENGTH + 1)) - 1, bits[group])
@@ -270,10 +302,10 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
             columns.append(pa.array([x.decode("utf-8", "replace") for x in left], pa.string()))
         return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema=schema_out)
 
-    schema_sent = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("key", "content", "doc", "size", "data"))])
+    schema_sent = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("key", "content", "doc", "size", "offset", "data"))])
     schema_out = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), *[("kept", pa.string())] * with_text])
     by_chunk = rows.groupBy("chunk")
     seen = by_chunk.applyInArrow(anchors, "bucket long, chunk long, keys binary").groupBy("bucket").applyInArrow(repeated, "chunk long, bucket long, several binary")
-    sent = by_chunk.cogroup(seen.groupBy("chunk")).applyInArrow(candidates, "bucket long, chunk long, key binary, content binary, doc binary, size binary, data binary")
+    sent = by_chunk.cogroup(seen.groupBy("chunk")).applyInArrow(candidates, "bucket long, chunk long, key binary, content binary, doc binary, size binary, offset binary, data binary")
     marks = sent.groupBy("bucket").applyInArrow(matched, "chunk long, content binary, bits binary")
     return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(cleaned, SCHEMA + ", kept string" * with_text)
