@@ -76,17 +76,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, slots: int =
     own = [c for c in docs.columns if c not in COLUMNS]
     key = F.xxhash64("doc_id")
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*own).alias("row"), "source", key.alias("key"), chars.alias("chars"))
+    # A name that is never null, so that one shuffle by it serves the join and the numbering.
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    rows = docs.select(F.struct(*own).alias("row"), "source", name.alias("name"), key.alias("key"), chars.alias("chars"))
     sized = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
     parts = F.greatest(F.ceil(F.col("n") / PART_ROWS), F.lit(1))
     rows = rows.join(F.broadcast(sized.select(F.col("source").alias("of"), parts.alias("parts"))), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     # Hash ranges of a source are numbered side by side; then each is moved behind those before it.
     rows = rows.withColumn("part", F.pmod(F.shiftrightunsigned("key", 16), F.col("parts")))
-    before = Window.partitionBy("source").orderBy("part")
-    ahead = rows.groupBy("source", "part").agg(F.sum("chars").alias("chars")).select(F.col("source").alias("of"), F.col("part").alias("at"), (F.sum("chars").over(before) - F.col("chars")).alias("ahead"))
-    within = Window.partitionBy("source", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-    rows = rows.join(ahead, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).drop("of", "at")
+    before = Window.partitionBy("name").orderBy("part")
+    ahead = rows.groupBy("name", "part").agg(F.sum("chars").alias("chars")).select("name", "part", (F.sum("chars").over(before) - F.col("chars")).alias("ahead"))
+    within = Window.partitionBy("name", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.join(ahead, ["name", "part"]).withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0)))
     rows = rows.withColumn("block", F.floor((F.col("done") + F.col("ahead")) / block_chars))
 
     cycle = fair_cycle(weights if weights is not None else target_weights(sized), slots)
