@@ -575,22 +575,20 @@ def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
-
+    """The raw table as a stream of its files; a pattern finds both a single file and a folder of parts."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", "filing_raw.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .parquet(f"{folder}/filing_raw.parque[t]")
     )
 
 
 def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-
+    """The landed lines as a stream of the table's files."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("pathGlobFilter", "index_lines.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .parquet(f"{folder}/index_lines.parque[t]")
     )
 
 

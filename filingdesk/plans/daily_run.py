@@ -114,9 +114,12 @@ def daily_index_run(
     loaded_at: dt.datetime | str | None = None,
     now: dt.datetime | str | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    skip_archived: bool = False,
 ) -> DataFrame:
     """Run the whole chain for ``days``; returns the step log (step, name, status, detail).
 
+    Days are downloaded again on every run, so that corrected files replace earlier ones;
+    ``skip_archived`` leaves out those that the archive holds.
     Invalid days raise ``ValueError`` before any download.  A failed gate marks its step
     'fail' and the remaining steps 'skipped'.
     """
@@ -137,7 +140,7 @@ def daily_index_run(
             log.append((len(log) + 1, name_left, "skipped", ""))
         return spark.createDataFrame(log, STEP_SCHEMA)
 
-    fetched = fetch_to_archive(spark, manifest, archive_location, transport, clock, True, sleep).collect()
+    fetched = fetch_to_archive(spark, manifest, archive_location, transport, clock, skip_archived, sleep).collect()
     failed = [r["index_file_date"] for r in fetched if r["error"] is not None]
     if failed:
         return finish("fail", "fetch", f"not downloaded: {', '.join(failed)}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.operators.checks import with_reasons
 from filingdesk.operators.dedup import LATEST_ORDER_SQL
-from filingdesk.schema import FILING_COLUMNS
+from filingdesk.schema import FILING_COLUMNS, RAW_SCHEMA
 from filingdesk.sources.tables import checked_name
 
 
@@ -42,12 +42,18 @@ def split_quarantine(staging: DataFrame, now: dt.datetime | str | Column, locati
     judged.write.mode("errorifexists").partitionBy("outcome").parquet(location)
 
 
+def _read_split(spark: SparkSession, location: str) -> DataFrame:
+    """Both outcomes; the schema is declared because either may have no rows and so no files."""
+    columns = ", ".join(f"{c} {RAW_SCHEMA[c].dataType.simpleString()}" for c in FILING_COLUMNS)
+    return spark.read.schema(f"{columns}, reasons array<string>, outcome string").parquet(location)
+
+
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/outcome=quarantine").select(*FILING_COLUMNS, "reasons")
+    return _read_split(spark, location).where("outcome = 'quarantine'").select(*FILING_COLUMNS, "reasons")
 
 
 def read_clean(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/outcome=clean").select(*FILING_COLUMNS)
+    return _read_split(spark, location).where("outcome = 'clean'").select(*FILING_COLUMNS)
 
 
 # --- Materialised staging kept by upserts ---------------------------------------------------
@@ -89,7 +95,6 @@ def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buck
 def _stored(spark: SparkSession, location: str) -> DataFrame:
     from pyspark.sql import types as T
 
-    from filingdesk.schema import RAW_SCHEMA
 
     schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType(), True)])
     return spark.read.schema(schema).parquet(location)

@@ -188,5 +188,5 @@ def read_index_files(spark: SparkSession, path: str, day_pattern: str = INDEX_FI
         F.col("path").alias("archive_key"),
         F.when(day != "", day).alias("index_file_date"),
         "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("archived_at"),
+        F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("archived_at"),
     )

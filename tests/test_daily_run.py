@@ -54,6 +54,18 @@ def test_clean_days_pass_every_gate(spark, mirror):
     assert scan_raw(spark, table).count() == 240
 
 
+def test_a_rerun_loads_a_corrected_file(spark, mirror):
+    table, archive = new_table(spark), fresh_location(spark, "archive")
+    for rows in (120, 130):
+        with open(f"{mirror}/2024/QTR1/master.20240102.idx", "wb") as file:
+            file.write(clean_day("20240102", rows))
+        daily_run.daily_index_run(
+            spark, ["20240102"], archive, table, fresh_name("stg"),
+            MirrorTransport(mirror), "2024-01-04 06:00:00", "2024-01-05 00:00:00", sleep=no_wait,
+        ).collect()
+        assert scan_raw(spark, table).count() == rows
+
+
 def test_failed_download_stops_after_archiving_the_rest(spark, mirror):
     table = new_table(spark)
     archive = fresh_location(spark, "archive")

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from filingdesk import catalog
 from filingdesk.operators.dedup import build_staging
 from filingdesk.plans import staging
 from filingdesk.schema import LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -18,6 +19,19 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/filing_raw.parquet")
+    raw.repartition(3).write.parquet(f"{scratch}/filing_raw.parquet")
+    assert rows(catalog.stream_form_counts(spark, scratch)) == rows(catalog.form_type_counts(spark, scratch))
+
+
+def test_a_clean_table_has_an_empty_quarantine(spark, data_dir):
+    location = fresh_location(spark, "clean_split")
+    nothing = build_staging(spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/sf0.001/filing_raw.parquet").limit(0))
+    staging.split_quarantine(nothing, dt.datetime(2024, 4, 1), location)
+    assert staging.read_quarantine(spark, location).count() == staging.read_clean(spark, location).count() == 0
+
+
 def test_merge_equals_full_staging_and_is_idempotent(spark, data_dir):
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/odd/filing_raw.parquet").where(F.col("loaded_at").isNotNull())
     location = fresh_location(spark, "merge_test")
