@@ -7,12 +7,15 @@ are alike.  Candidates whose sketches agree are confirmed on the full sets.
 Equal sets become one node first.  In each band one member, chosen by hash, is then compared with the
 others, a few times over, which joins most copies of a text at a cost that grows with their number and
 not its square.  What a band still holds apart is compared pair by pair, so that no link between
-candidates is lost.
+candidates is lost.  There a larger odd sketch of the whole sets comes first: two sets differ in at least
+as many shingles as their sketches do in bits, so it only drops pairs that can't be linked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,8 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 256
 #: Sets of similarity 0.8 differ in 42 bits on average, and in more than this once in 100,000 times.
 MOST_DIFFERENT = 75
-STAR_ROUNDS, LEADERS = 8, 4
+WHOLE_BITS = 1024
+STAR_ROUNDS, LEADERS = 3, 4
 #: Texts are first looked up in a table of so many hash values, which is small enough to go to every task.
 SLOTS = 1 << 20
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, SAMPLES), dtype=np.uint64).astype(np.uint32)
@@ -82,24 +86,32 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each set with the upper halves of its hashes: among 20,000 shingles less than one agrees by chance."""
-    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int32()))])
+    """Each set with the upper halves of its hashes, of which among 20,000 shingles less than one agrees by
+    chance, and with the odd sketch of the whole set."""
+    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int32())), ("parity", pa.list_(pa.int64()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in sliced(flat(batch.column(1))):
                 sets = [s for s in shingle_sets(texts, size) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], kinds.field(1).type)], schema=kinds)
+                halves = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
+                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array(halves, kinds.field(1).type), pa.array([whole_sketch(s) for s in sets], kinds.field(2).type)], schema=kinds)
 
-    return docs.mapInArrow(rows, "set_id long, found array<int>")
+    return docs.mapInArrow(rows, "set_id long, found array<int>, parity array<long>")
+
+
+def whole_sketch(found: np.ndarray) -> np.ndarray:
+    odd = np.bincount((found % np.uint64(WHOLE_BITS)).astype(np.int64), minlength=WHOLE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def set_id(found: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(found + np.uint64(1)), keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
 
 
-def _different(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(1, 4)), F.bit_count(F.get(a, F.lit(0)).bitwiseXOR(F.get(b, F.lit(0)))))
+def _different(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
+    """In how many bits two sketches differ."""
+    return reduce(add, [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(bits // 64)])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -116,13 +128,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = nodes.select("set_id", "doc_id", "of.bands", "of.bits").checkpoint()
     bits = nodes.select("set_id", "bits")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ends = pairs.selectExpr("a set_id").union(pairs.selectExpr("b")).distinct()
-        wanted = nodes.join(ends, "set_id", "left_semi").select("doc_id").distinct()
+    def sets_of(members: DataFrame) -> DataFrame:
+        wanted = nodes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
         slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
         some = docs.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
-        full = _full_sets(some.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
-        both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+        return _full_sets(some.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
+
+    def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+        both = pairs.join(full.selectExpr("set_id a", "found x"), "a").join(full.selectExpr("set_id b", "found y"), "b")
         shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("all"))
         return shared.where(100 * F.col("n") >= percent * (F.col("all") - F.col("n"))).select("a", "b").distinct()
 
@@ -145,14 +158,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         stars = members.join(leader, "band").where("root <> other").select("a", F.col("set_id").alias("b")).distinct()
         stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").withColumn("different", _different("x", "y")).where(F.col("different") <= MOST_DIFFERENT)
         nearest = stars.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
-        links = links.union(confirmed(nearest.checkpoint())).checkpoint()
+        nearest = nearest.checkpoint()
+        links = links.union(confirmed(nearest, sets_of(nearest.selectExpr("a set_id").union(nearest.select("b"))))).checkpoint()
         roots = connected_components(links)
 
-    rest = apart(roots).join(bits, "set_id")
+    members = apart(roots).checkpoint()
+    full = sets_of(members).checkpoint()
+    whole = full.select("set_id", "parity", F.size("found").alias("n")).dropDuplicates(["set_id"])
+    rest = members.join(bits, "set_id").join(whole, "set_id")
     x, y = rest.toDF(*(f"{c}_x" for c in rest.columns)), rest.toDF(*(f"{c}_y" for c in rest.columns))
     near = (F.col("band_x") == F.col("band_y")) & (F.col("root_x") < F.col("root_y")) & (_different("bits_x", "bits_y") <= MOST_DIFFERENT)
+    near &= (100 + percent) * _different("parity_x", "parity_y", WHOLE_BITS) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
     pairs = x.join(y, near).selectExpr("set_id_x a", "set_id_y b").distinct().checkpoint()
-    roots = connected_components(links.union(confirmed(pairs)))
+    roots = connected_components(links.union(confirmed(pairs, full)))
 
     known = nodes.select("set_id", "doc_id").join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = known.groupBy("root").agg(F.min("doc_id").alias("component_id"))
