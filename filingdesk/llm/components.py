@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links are few beside the texts they come from, so each round reads them in fewer, fuller tasks.
+LINKS_A_TASK = 10_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it reaches, ``root``, from links (a, b) of long numbers.
@@ -14,12 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     after a number of rounds that grows with the logarithm of the input.
     """
     edges = links.selectExpr("greatest(a, b) a", "least(a, b) b").where("a > b").distinct().checkpoint()
+    tasks = 2 + edges.count() // LINKS_A_TASK
     before = None
     while True:
         # Columns: a > b throughout.
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).selectExpr("u", "least(u, m) m")
-        large = both.where("v > u").join(least, "u").selectExpr("v a", "m b").distinct()
+        large = both.where("v > u").join(least, "u").selectExpr("v a", "m b").distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").selectExpr("b a", "m b").where("a > b").union(least.select("a", "m"))
         edges = small.distinct().checkpoint()

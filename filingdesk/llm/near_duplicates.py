@@ -32,7 +32,7 @@ SKETCH_BITS = 256
 #: Sets of similarity 0.8 differ in 42 bits on average, and in more than this once in 100,000 times.
 MOST_DIFFERENT = 75
 WHOLE_BITS = 1024
-STAR_ROUNDS, LEADERS = 3, 4
+STAR_ROUNDS, LEADERS = 2, 4
 #: Texts are first looked up in a table of so many hash values, which is small enough to go to every task.
 SLOTS = 1 << 20
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, SAMPLES), dtype=np.uint64).astype(np.uint32)
