@@ -12,6 +12,8 @@ input's partitions, such as that of a mix of sources.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,28 +23,49 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 #: How the vocabulary's makers split texts into pieces before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW_TOKENS = 1 << 21
+#: Twice as many white space characters in a row, or more, are too many for the fast encoder's stack.
+BLANK_CHARS = 1 << 16
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    if "://" in path:
+        return spark.read.text(path, wholetext=True).first().value
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """The vocabulary file: a token in base 64 and its id on each line."""
-    if "://" in path:
-        lines = [r.value for r in spark.read.text(path).collect()]
-    else:
-        with open(path) as file:
-            lines = file.read().splitlines()
-    return {base64.b64decode(token): int(number) for token, number in (x.split() for x in lines if x)}
+    return {base64.b64decode(token): int(number) for token, number in (x.split() for x in read_file(spark, path).splitlines() if x)}
+
+
+class Encoder:
+    """Ids of texts as the tokenizer's definition gives them, where special tokens in a text keep their own ids.
+
+    ``tiktoken`` gives the same ids several times faster, but knows no special tokens here and fails on
+    very long white space; texts with either go to ``tokenizers``.
+    """
 
+    def __init__(self, ranks: dict[bytes, int], definition: str):
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.whole = Tokenizer.from_str(definition)
+        self.special = [token["content"] for token in json.loads(definition)["added_tokens"]]
 
-def text_ids(encoding: tiktoken.Encoding, text: str, end_id: int) -> np.ndarray:
-    """The ids of a text, then ``end_id``; strings that look like special tokens are ordinary text."""
-    ids = array("I", encoding.encode_ordinary(text))
-    ids.append(end_id)
-    return np.frombuffer(ids, np.uint32)
+    def ids(self, text: str, end_id: int) -> np.ndarray:
+        """The ids of a text, then ``end_id``."""
+        blank = any(text[k : k + BLANK_CHARS].isspace() for k in range(0, len(text) - BLANK_CHARS + 1, BLANK_CHARS))
+        if blank or any(token in text for token in self.special):
+            ids = array("I", self.whole.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = array("I", self.fast.encode_ordinary(text))
+        ids.append(end_id)
+        return np.frombuffer(ids, np.uint32)
 
 
 def place(sizes: np.ndarray, length: int, linear: float) -> list[tuple[int, int, int, int, int]]:
@@ -74,12 +97,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
     A document's ids are those of its text and ``end_id``; a null text has ``end_id`` alone.  Each id
     lies in one piece, pieces lie in their sequence without gaps, and repeated rows are packed one by
     one.  ``linear`` is the cost of a token beside that of attention, in units of one pair of tokens.
-    ``with_ids`` adds the ids of each piece as ``ids``.
+    ``with_ids`` adds the ids of each piece as ``ids``.  ``vocabulary`` is the file of ranks; the
+    tokenizer's definition lies beside it, with the ending ``.json``.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, vocabulary))
+    spark = docs.sparkSession
+    files = spark.sparkContext.broadcast((read_ranks(spark, vocabulary), read_file(spark, os.path.splitext(vocabulary)[0] + ".json")))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(*files.value)
         task, done, waiting, tokens = TaskContext.get().partitionId() << 40, 0, [], 0
 
         def window() -> pa.RecordBatch:
@@ -95,7 +120,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
 
         for batch in batches:
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = text_ids(encoding, text.as_py() or "", end_id)
+                ids = encoder.ids(text.as_py() or "", end_id)
                 waiting.append((number, ids))
                 tokens += len(ids)
                 if tokens >= WINDOW_TOKENS:

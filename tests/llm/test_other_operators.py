@@ -66,11 +66,10 @@ def test_packing_is_whole_and_tight(spark):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     rng = random.Random(4)
-    texts = [None, "", "  two  spaces \n", "é <|endoftext|>", *(" ".join(f"word{rng.randrange(99)}" for _ in range(rng.randrange(900))) for _ in range(60))]
+    texts = [None, "", "  two  spaces \n", "é <|endoftext|>", "<|endoftext|> a<|endoftext|>\n", "a" + " " * 1_000_000 + "b", *(" ".join(f"word{rng.randrange(99)}" for _ in range(rng.randrange(900))) for _ in range(60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), with_ids=True).collect()
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for key, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == key), key=lambda p: p.start)
         assert sum((p.ids for p in own), []) == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
