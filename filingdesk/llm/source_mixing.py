@@ -1,22 +1,33 @@
 """Interleave sources so that every stretch of the mix holds each source at its target weight.
 
-Sources are cut into blocks of about equal text.  In a cycle of slots, block k of a source with
-weight w may start at slot floor((k - 1) / w) and is due by slot ceil(k / w); in each slot the
-released block that is due first runs.  This fair schedule keeps every source within one block of
-its weight at any time.  It is made once for one cycle and repeats; a source that has run out leaves
+Sources are cut into blocks of about equal text.  Block k of a source with weight w, a part of all
+weights, may start at slot floor((k - 1) / w) and is due by slot ceil(k / w); in each slot the released
+block that is due first runs.  This fair schedule keeps every source within one block of its weight at
+any time, however many sources there are and however long the mix is.  A source that has run out leaves
 its slots to the others.
+
+The schedule knows only the sizes of the sources and is made in one place, a few numbers for each block.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
+from collections.abc import Mapping
+from fractions import Fraction
+from itertools import accumulate
+from math import inf
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1000
 BLOCK_CHARS = 100_000
 #: Rows that one task of the numbering takes, whatever source they are of.
 PART_ROWS = 20_000
 COLUMNS = ("block", "release_slot", "due_slot", "slot")
+LAST_SLOT = (1 << 63) - 1
 
 
 def target_weights(sources: DataFrame, evenness: float = 0.0) -> DataFrame:
@@ -25,75 +36,75 @@ def target_weights(sources: DataFrame, evenness: float = 0.0) -> DataFrame:
     return sources.select("source", F.pow(F.greatest("chars", F.lit(1)).cast("double"), 1 - evenness).alias("weight"))
 
 
-def fair_cycle(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The schedule of one cycle from (source, weight): source, its number of blocks in a cycle
-    (``share``), ``turn`` of the block from 0, and the slots of its release, deadline and run.
+def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """The slots of release, deadline and run, a row for each block, of the sources with a positive weight.
 
-    A source gets one slot at least.  All sources are gathered in one row: they are a list to which
-    somebody gives weights, and there may be at most half as many as slots.
+    Weights are taken as exact fractions, so that no rounding adds up over the blocks.
     """
-    # One slot each, and the others by weight: running totals are rounded, so that all slots are given.
-    upto = Window.orderBy("weight", "source")
-    everything = Window.partitionBy()
-    share = F.round(F.sum("weight").over(upto) * (slots - F.count("*").over(everything)) / F.sum("weight").over(everything))
-    given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight")).withColumn("upto", share)
-    given = given.select("source", "weight", (F.col("upto") - F.coalesce(F.lag("upto").over(upto), F.lit(0)) + 1).cast("int").alias("share"))
-    one = given.groupBy().agg(F.sort_array(F.collect_list(F.struct("weight", "source", "share"))).alias("s"))
-    one = one.select(F.when(F.size("s") <= slots // 2, F.col("s")).otherwise(F.raise_error(F.lit(f"more than {slots // 2} sources for {slots} slots"))).alias("s"))
-    shares = F.col("s.share")
-
-    # state: turns taken by each source, and the source that runs in each slot
-    release = lambda turn, share: F.floor(turn * slots / share)
-    due = lambda turn, share: F.ceil((turn + 1) * slots / share)
-
-    def run(state: Column, slot: Column) -> Column:
-        ready = F.transform(shares, lambda share, i: F.when((F.get(state.turns, i) < share) & (release(F.get(state.turns, i), share) <= slot), F.struct(due(F.get(state.turns, i), share).alias("due"), i.alias("i"))))
-        first = F.array_min(F.filter(ready, lambda x: x.isNotNull())).i
-        return F.struct(F.transform(state.turns, lambda t, i: t + (i == first).cast("int")).alias("turns"), F.concat(state.order, F.array(F.struct(first.alias("i"), F.get(state.turns, first).alias("turn")))).alias("order"))
-
-    begin = F.struct(F.transform("s", lambda _: F.lit(0)).alias("turns"), F.expr("cast(array() as array<struct<i:int,turn:int>>)").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), begin, run, lambda state: state.order)
-    each = one.select("s", F.posexplode(order).alias("slot", "ran"))
-    share = F.get("s", F.col("ran.i")).share
-    return each.select(
-        F.get("s", F.col("ran.i")).source.alias("source"),
-        share.alias("share"),
-        F.col("ran.turn").alias("turn"),
-        release(F.col("ran.turn"), share).alias("release_slot"),
-        due(F.col("ran.turn"), share).alias("due_slot"),
-        "slot",
-    )
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, slots: int = SLOTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    exact = {s: Fraction(weights[s]) for s, n in blocks.items() if n and 0 < weights.get(s, 0) < inf}
+    unit = max((w.denominator for w in exact.values()), default=1)  # those of floats are powers of two
+    names, parts = list(exact), [int(w * unit) for w in exact.values()]
+    whole, left = sum(parts), [blocks[s] for s in names]
+    rows = [np.empty((n, 3), np.int64) for n in left]
+    # Next blocks of the sources: those released by their deadline, the others by their release.
+    ready, later, slot = [], [(0, k, 0) for k in range(len(names))], 0
+    while ready or later:
+        if not ready:
+            slot = max(slot, later[0][0])
+        while later and later[0][0] <= slot:
+            release, k, block = heapq.heappop(later)
+            heapq.heappush(ready, (-(-(block + 1) * whole // parts[k]), k, block, release))
+        due, k, block, release = heapq.heappop(ready)
+        rows[k][block] = min(release, LAST_SLOT), min(due, LAST_SLOT), min(slot, LAST_SLOT)
+        slot += 1
+        if block + 1 < left[k]:
+            heapq.heappush(later, ((block + 1) * whole // parts[k], k, block + 1))
+    return dict(zip(names, rows, strict=True))
+
+
+def named(source: str) -> Column:
+    """A name of the source that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs`` (doc_id, text, source) with their block and slots, ordered by slot.
 
     ``weights`` has a row (source, weight) for each source; without it they follow from the sources'
     sizes.  A null source is a source of its own; rows of sources without a positive weight come last, with null slots.
     No row is dropped or repeated.  Within a source, rows come in the order of a hash of doc_id.
-    Columns of ``docs`` named like the new ones are replaced.
+    Columns of ``docs`` named like the new ones are replaced.  The sizes are read at once.
     """
+    spark = docs.sparkSession
     own = [c for c in docs.columns if c not in COLUMNS]
-    key = F.xxhash64("doc_id")
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    # A name that is never null, so that one shuffle by it serves the join and the numbering.
-    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.select(F.struct(*own).alias("row"), "source", name.alias("name"), key.alias("key"), chars.alias("chars"))
-    sized = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
-    parts = F.greatest(F.ceil(F.col("n") / PART_ROWS), F.lit(1))
-    rows = rows.join(F.broadcast(sized.select(F.col("source").alias("of"), parts.alias("parts"))), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rows = docs.select(F.struct(*own).alias("row"), named("source").alias("name"), F.xxhash64("doc_id").alias("key"), chars.alias("chars"))
+    parts = rows.groupBy(F.col("name").alias("of")).agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     # Hash ranges of a source are numbered side by side; then each is moved behind those before it.
-    rows = rows.withColumn("part", F.pmod(F.shiftrightunsigned("key", 16), F.col("parts")))
-    before = Window.partitionBy("name").orderBy("part")
-    ahead = rows.groupBy("name", "part").agg(F.sum("chars").alias("chars")).select("name", "part", (F.sum("chars").over(before) - F.col("chars")).alias("ahead"))
+    rows = rows.join(F.broadcast(parts), F.col("name") == F.col("of")).withColumn("part", F.pmod(F.shiftrightunsigned("key", 16), F.col("parts")))
+    sizes = sorted(map(tuple, rows.groupBy("name", "part").agg(F.sum("chars")).collect()))
+    total, ahead = Counter(), []
+    for name, _, size in sizes:
+        ahead.append(total[name])
+        total[name] += size
+    if weights is None:
+        sized = spark.createDataFrame(list(total.items()), "source string, chars long")
+        weights = target_weights(sized)
+    else:
+        weights = weights.select(named("source").alias("source"), "weight")
+    given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double")).collect()
+    slots = fair_slots(dict(map(tuple, given)), {name: size // block_chars + 1 for name, size in total.items()})
+
+    # Each range gets the slots of its own blocks.
+    none = np.empty((0, 3), np.int64)
+    cut = [slots.get(name, none)[done // block_chars : (done + size) // block_chars + 1] for (name, _, size), done in zip(sizes, ahead, strict=True)]
+    lists = [pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, cut))], pa.int32()), np.concatenate([none, *cut])[:, k]) for k in range(3)]
+    columns = [pa.array([s[0] for s in sizes], pa.string()), pa.array([s[1] for s in sizes], pa.int64()), pa.array(ahead, pa.int64()), *lists]
+    placed = spark.createDataFrame(pa.table(columns, names=["name", "part", "ahead", *COLUMNS[1:]]))
+
     within = Window.partitionBy("name", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.join(ahead, ["name", "part"]).withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-    rows = rows.withColumn("block", F.floor((F.col("done") + F.col("ahead")) / block_chars))
-
-    cycle = fair_cycle(weights if weights is not None else target_weights(sized), slots)
-    turns = cycle.groupBy(F.col("source").alias("of")).agg(F.first("share").alias("share"), F.array_sort(F.collect_list(F.struct("turn", *COLUMNS[1:]))).alias("turns"))
-    rows = rows.join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("of")), "left")
-    turn = F.get("turns", F.pmod("block", "share").cast("int"))
-    cycles = F.floor(F.col("block") / F.col("share")) * slots
-    mixed = rows.select("row.*", "block", *[(cycles + turn[c]).alias(c) for c in COLUMNS[1:]], "key")
+    rows = rows.withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0))).join(placed, ["name", "part"], "left")
+    block = F.floor((F.col("done") + F.col("ahead")) / block_chars)
+    turn = (block - F.floor(F.col("ahead") / block_chars)).cast("int")
+    mixed = rows.select("row.*", block.alias("block"), *[F.get(c, turn).alias(c) for c in COLUMNS[1:]], "key")
     return mixed.repartitionByRange(F.col("slot").asc_nulls_last(), F.col("key")).sortWithinPartitions(F.col("slot").asc_nulls_last(), "key").drop("key")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from filingdesk.llm.embedding_groups import embedding_groups
 from filingdesk.llm.packing import pack_documents
-from filingdesk.llm.source_mixing import fair_cycle, mix_sources
+from filingdesk.llm.source_mixing import fair_slots, mix_sources
 from filingdesk.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from filingdesk.llm.url_filter import filter_urls
 
@@ -41,15 +41,25 @@ def test_url_rules(spark):
     assert (rows[1].host, rows[1].path, rows[5].host) == ("www.example.com", "/en/", "")
 
 
-def test_fair_cycle_keeps_every_source_within_one_block(spark):
-    weights = {"a": 5.0, "b": 3.0, "c": 0.7, None: 0.2}
-    rows = fair_cycle(spark.createDataFrame(list(weights.items()), "source string, weight double"), 200).orderBy("slot").collect()
-    assert [r.slot for r in rows] == list(range(200))
-    share, seen = {r.source: r.share for r in rows}, dict.fromkeys(weights, 0)
-    for row in rows:
-        assert row.release_slot <= row.slot < row.due_slot
-        seen[row.source] += 1
-        assert all(abs(seen[s] - (row.slot + 1) * share[s] / 200) < 1 for s in weights)
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.7, "": 0.2}, {"a": 300.0} | {f"s{k}": 1.0 for k in range(600)}])
+def test_every_source_stays_within_one_block_of_its_weight(weights):
+    whole, slots = sum(weights.values()), 5000
+    found = fair_slots(weights, {s: int(w * slots / whole) + 2 for s, w in weights.items()})
+    ran = {int(slot): s for s, rows in found.items() for _, _, slot in rows}
+    assert len(ran) == sum(map(len, found.values()))
+    assert all(release <= slot < due for rows in found.values() for release, due, slot in rows)
+    seen = dict.fromkeys(weights, 0)
+    for slot in range(slots):
+        seen[ran[slot]] += 1
+        assert all(abs(seen[s] - (slot + 1) * w / whole) < 1 for s, w in weights.items())
+
+
+def test_mixing_many_sources_follows_their_sizes(spark):
+    rows = [(k, "x" * 100, "large" if k % 3 == 0 else f"small{k % 900}") for k in range(3600)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=100).collect()
+    large = [r.source == "large" for r in mixed]
+    assert len(large) == 3600 and all(r.release_slot <= r.slot < r.due_slot for r in mixed)
+    assert all(abs(sum(large[:k]) - k / 3) < 3 for k in range(0, 3600, 50))
 
 
 def test_mixing_keeps_all_rows(spark):
