@@ -9,6 +9,10 @@ A bucket gets all fragments of its anchors, equal ones once from each chunk.  Wh
 several different fragments, they are put into a run-length Burrows-Wheeler index.  Its runs carry what a
 step to the left needs, and streaming the fragments through it from right to left gives at each byte
 the earliest document with a match of ``LENGTH`` bytes.  Chunks then mark the bytes of these matches.
+
+A passage that very many documents share and continue differently has very many fragments with one
+anchor at its edges.  The strings of such crowded anchors are compared one by one instead: each chunk
+sends the hash of each string once, and the hashes are dealt out evenly over the buckets.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ CHUNK_BYTES = 2 << 20
 #: An index takes so many bytes of fragments at a time; fragments with one anchor stay together.
 INDEX_BYTES = 1 << 18
 KEY_BYTES = 5
+#: An anchor is crowded from so many fragments; in a chunk with fewer than ``SOME`` of them they count as one.
+CROWD, SOME = 2048, 16
+#: Marks what is found about a single string, beside the bits for the strings of a fragment.
+SINGLE = 1 << 31
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -65,6 +73,16 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that begin in each fragment, one fragment after the other."""
+    begin = np.repeat(start - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+    eight = np.ndarray(max(len(data) - 7, 0), "<u8", np.ascontiguousarray(data), strides=(1,))
+    found = np.zeros(len(begin), np.uint64)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        found = mixed((found ^ eight[begin + k]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k + 1))
+    return found
+
+
 class Chunk:
     """The texts of one chunk by doc_id, and their fragments; the same rows give the same arrays."""
 
@@ -218,10 +236,13 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     def anchors(table: pa.Table) -> pa.Table:
         chunk = Chunk(table, contents=False)
-        keys = np.unique(chunk.key)
+        keys, count = np.unique(chunk.key, return_counts=True)
         place = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
         short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        return pa.table({"bucket": np.arange(buckets), "chunk": np.full(buckets, table["chunk"][0].as_py()), "keys": _binary([short[a:b] for a, b in zip(place, place[1:], strict=False)])})
+        many = np.flatnonzero(count >= SOME)
+        edges = np.searchsorted(many, place)
+        counts = [np.stack([many[c:d] - a, count[many[c:d]]]) for a, c, d in zip(place, edges, edges[1:], strict=False)]
+        return pa.table({"bucket": np.arange(buckets), "chunk": np.full(buckets, table["chunk"][0].as_py()), "keys": _binary([short[a:b] for a, b in zip(place, place[1:], strict=False)]), "counts": _binary(counts)})
 
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
@@ -232,8 +253,16 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         equal = np.concatenate([[False], keys[order[1:]] == keys[order[:-1]], [False]])
         several = np.empty(len(keys), bool)
         several[order] = equal[1:] | equal[:-1]
-        marks = np.split(several, np.cumsum([len(p) for p in parts])[:-1])
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "several": _binary([np.packbits(m) for m in marks])})
+        split = np.cumsum([len(p) for p in parts])
+        count = np.ones(len(keys), np.int64)
+        for part, end, counts in zip(parts, split, table["counts"], strict=True):
+            at, number = np.frombuffer(counts.as_buffer(), np.int64).reshape(2, -1)
+            count[end - len(part) + at] = number
+        group = np.cumsum(~equal[:-1])[: len(order)] - 1
+        crowded = np.empty(len(keys), bool)
+        crowded[order] = (np.bincount(group, count[order]) >= CROWD)[group]
+        marks = [_binary([np.packbits(m) if m.any() else m[:0] for m in np.split(x, split[:-1])]) for x in (several, crowded)]
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "several": marks[0], "crowded": marks[1]})
 
     def candidates(table: pa.Table, seen: pa.Table) -> pa.Table:
         if not len(table):
@@ -241,17 +270,27 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         chunk = Chunk(table, contents=True)
         keys, place, several = _grouped(chunk.key, chunk.doc)
         edges = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
-        for bucket, marks in zip(seen["bucket"].to_pylist(), seen["several"], strict=True):
-            a, b = edges[bucket], edges[bucket + 1]
-            several[a:b] |= np.unpackbits(np.frombuffer(marks.as_buffer(), np.uint8), count=b - a).astype(bool)
-        wanted = np.flatnonzero(several[place])
+        crowded = np.zeros(len(keys), bool)
+        for name, flags in (("several", several), ("crowded", crowded)):
+            for bucket, marks in zip(seen["bucket"].to_pylist(), seen[name], strict=True):
+                a, b = edges[bucket], edges[bucket + 1]
+                if len(marks.as_buffer()):
+                    flags[a:b] |= np.unpackbits(np.frombuffer(marks.as_buffer(), np.uint8), count=b - a).astype(bool)
+        wanted = np.flatnonzero((several & ~crowded)[place])
         _, first = np.unique(chunk.content[wanted], return_index=True)
         sent = wanted[first]
-        sent = sent[np.argsort(chunk.key[sent], kind="stable")]
-        edges = np.searchsorted(bucket_of(chunk.key[sent], buckets), np.arange(buckets + 1))
-        groups = [sent[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-        sizes = [chunk.size[g] + LENGTH - 1 for g in groups]
-        columns = [[chunk.key[g] for g in groups], [chunk.content[g] for g in groups], [chunk.doc[g] for g in groups], [s.astype(np.uint8) for s in sizes], [chunk.offset[g].astype(np.uint8) for g in groups], [_cut(chunk.texts.data, chunk.start[g], s) for g, s in zip(groups, sizes, strict=True)]]
+        # Single strings of crowded anchors: their hash is key and content, and no bytes are sent.
+        apart = np.flatnonzero((several & crowded)[place])
+        single, first = np.unique(strings(chunk.texts.data, chunk.start[apart], chunk.size[apart]), return_index=True)
+        doc = np.repeat(chunk.doc[apart], chunk.size[apart])[first]
+        none = np.zeros(len(single), np.int64)
+        columns = [(chunk.key, single), (chunk.content, single), (chunk.doc, doc), (chunk.size + LENGTH - 1, none), (chunk.offset, none), (chunk.start, none)]
+        key, content, doc, size, offset, start = (np.concatenate([c[sent], more]) for c, more in columns)
+        order = np.argsort(key, kind="stable")
+        edges = np.searchsorted(bucket_of(key[order], buckets), np.arange(buckets + 1))
+        groups = [order[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        columns = [[c[g] for g in groups] for c in (key, content, doc, size.astype(np.uint8), offset.astype(np.uint8))]
+        columns.append([_cut(chunk.texts.data, start[g], size[g]) for g in groups])
         return pa.table([pa.array(np.arange(buckets)), pa.array(np.full(buckets, table["chunk"][0].as_py())), *map(_binary, columns)], schema=schema_sent)
 
     def matched(table: pa.Table) -> pa.Table:
@@ -270,7 +309,9 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         bits[various] = find_matches(data, start[chosen], size[chosen], offset[chosen], doc[chosen])
         found = np.empty(len(order), np.int64)
         group = np.cumsum(new) - 1
-        found[order] = np.where(doc[order] > doc[one][group], (1 << (size[order] - LENGTH + 1)) - 1, bits[group])
+        count = np.where(size > 0, size - LENGTH + 1, 1)
+        found[order] = np.where(doc[order] > doc[one][group], (1 << count[order]) - 1, bits[group])
+        found[size == 0] |= SINGLE
         split = np.cumsum([len(p) for p in parts])[:-1]
         some = [(c[f != 0], f[f != 0]) for c, f in zip(np.split(content, split), np.split(found, split), strict=True)]
         return pa.table({"chunk": table["chunk"], "content": _binary([c for c, _ in some]), "bits": _binary([f.astype(np.uint32) for _, f in some])})
@@ -282,9 +323,24 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         content, place, _ = _grouped(chunk.content, chunk.doc)
         earliest, bits = np.full(len(content), np.iinfo(np.int64).max), np.zeros(len(content), np.int64)
         earliest[place[::-1]] = chunk.doc[::-1]
+        single, earlier = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         for names, found in zip(marks["content"], marks["bits"], strict=True):
-            bits[np.searchsorted(content, np.frombuffer(names.as_buffer(), np.uint64))] = np.frombuffer(found.as_buffer(), np.uint32)
+            names, found = np.frombuffer(names.as_buffer(), np.uint64), np.frombuffer(found.as_buffer(), np.uint32)
+            apart = found >= SINGLE
+            bits[np.searchsorted(content, names[~apart])] = found[~apart]
+            single.append(names[apart])
+            earlier.append(found[apart] > SINGLE)
         own = np.where(chunk.doc > earliest[place], (1 << chunk.size) - 1, bits[place])
+        single, earlier = np.concatenate(single), np.concatenate(earlier)
+        if len(single):
+            # All strings of a crowded anchor were sent, so the first one tells whether a fragment has one.
+            apart = np.flatnonzero(np.isin(strings(chunk.texts.data, chunk.start, np.ones_like(chunk.size)), single))
+            size = chunk.size[apart]
+            order = np.argsort(single)
+            names, first, place = np.unique(strings(chunk.texts.data, chunk.start[apart], size), return_index=True, return_inverse=True)
+            doc, begin = np.repeat(chunk.doc[apart], size), np.cumsum(size) - size
+            gone = earlier[order][np.searchsorted(single[order], names)][place] | (doc > doc[first][place])
+            own[apart] |= np.bitwise_or.reduceat(gone.astype(np.int64) << (np.arange(len(doc)) - np.repeat(begin, size)), begin)
         steps = np.zeros(len(chunk.texts.data) + 1, np.int32)
         some = np.flatnonzero(own)
         for k in range(REACH):
@@ -305,7 +361,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     schema_sent = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("key", "content", "doc", "size", "offset", "data"))])
     schema_out = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), *[("kept", pa.string())] * with_text])
     by_chunk = rows.groupBy("chunk")
-    seen = by_chunk.applyInArrow(anchors, "bucket long, chunk long, keys binary").groupBy("bucket").applyInArrow(repeated, "chunk long, bucket long, several binary")
+    seen = by_chunk.applyInArrow(anchors, "bucket long, chunk long, keys binary, counts binary").groupBy("bucket").applyInArrow(repeated, "chunk long, bucket long, several binary, crowded binary")
     sent = by_chunk.cogroup(seen.groupBy("chunk")).applyInArrow(candidates, "bucket long, chunk long, key binary, content binary, doc binary, size binary, offset binary, data binary")
     marks = sent.groupBy("bucket").applyInArrow(matched, "chunk long, content binary, bits binary")
     return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(cleaned, SCHEMA + ", kept string" * with_text)
