@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingdesk.llm.byte_pairs import decode_ids, encode_texts
 from filingdesk.llm.embedding_groups import embedding_groups
 from filingdesk.llm.line_rules import judge_lines
 from filingdesk.llm.near_duplicates import near_duplicates
@@ -17,10 +19,13 @@ from filingdesk.llm.secret_scan import scan_secrets
 from filingdesk.llm.source_mixing import mix_sources
 from filingdesk.llm.toxicity import fit_toxicity, score_toxicity
 from filingdesk.llm.url_filter import filter_urls
+from filingdesk.llm.vector_codes import compress_vectors
 
 #: Documents whose hash has this remainder are never trained on, so that scores can be judged on them.
 FOLDS, HELD_OUT = 4, 2
 TOXIC_FROM = 0.3
+#: Errors of so many labels at most are sent to every task; more are joined by a shuffle.
+FEW_LABELS = 100_000
 URL_RULES = (
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -93,3 +98,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), size=4)
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids each document has, with digests of the ids and of the bytes that they decode to."""
+    decoded = decode_ids(encode_texts(read(spark, folder, "documents"), vocabulary()), vocabulary())
+    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code and error of each vector, the error of all vectors of its label, and a digest of the codebooks."""
+    coded = compress_vectors(read(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, coded.books.ravel().tolist())).encode()).hexdigest()
+    rows = coded.rows.withColumn("code", F.lower(F.hex("code"))).checkpoint()
+    errors = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    if errors.count() <= FEW_LABELS:
+        errors = F.broadcast(errors)
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
