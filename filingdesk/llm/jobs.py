@@ -17,13 +17,14 @@ from filingdesk.llm.personal_data import find_personal_data
 from filingdesk.llm.repeated_spans import remove_repeated
 from filingdesk.llm.secret_scan import scan_secrets
 from filingdesk.llm.source_mixing import mix_sources
-from filingdesk.llm.toxicity import fit_toxicity, score_toxicity
+from filingdesk.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from filingdesk.llm.url_filter import filter_urls
 from filingdesk.llm.vector_codes import compress_vectors
 
 #: Documents whose hash has this remainder are never trained on, so that scores can be judged on them.
 FOLDS, HELD_OUT = 4, 2
-TOXIC_FROM = 0.3
+#: Small sources are read more often than their size says: their weight is the root of it.
+EVENNESS = 0.5
 #: Errors of so many labels at most are sent to every task; more are joined by a shuffle.
 FEW_LABELS = 100_000
 URL_RULES = (
@@ -59,8 +60,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, interleaved so that every stretch holds each source at its share of the corpus."""
-    return mix_sources(read(spark, folder, "documents"))
+    """All documents, interleaved at weights halfway between the sources' sizes and equal shares."""
+    return mix_sources(read(spark, folder, "documents"), evenness=EVENNESS)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ characters is rejected, as is one that is too short or repeats itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +21,16 @@ WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SEPARATORS = np.isin(np.arange(256), list(b"|>"))
 MARKS = np.isin(np.arange(256), list(b"!#$%&*+=?@^_~"))
-#: ``.!?:;"')]`` and the last bytes of the closing quotes, the ellipsis and the full-width stops.
-ENDINGS = np.isin(np.arange(256), list(b".!?:;\"')]") + [0x9D, 0x99, 0xBB, 0xA6, 0x82])
-PHRASES = (b"all rights reserved", b"privacy policy", b"terms of use", b"terms of service", b"cookie", b"javascript", b"lorem ipsum", b"sign up", b"log in", b"subscribe to")
+#: What a finished line ends in: closing quotes, the ellipsis and full-width stops have two or three bytes.
+ENDINGS = np.array([int.from_bytes(c.encode()) for c in ".!?:;\"')]»”’…。！？"])
+#: Signs of boilerplate in English, German, French and Spanish, as whole words.
+PHRASES = (
+    ("all rights reserved", "privacy policy", "terms of use", "terms of service", "cookies?", "javascript", "lorem ipsum", "sign up", "log in", "subscribe to")
+    + ("alle rechte vorbehalten", "datenschutz", "impressum", "nutzungsbedingungen", "anmelden")
+    + ("tous droits réservés", "mentions légales", "politique de confidentialité", "conditions d'utilisation", "se connecter")
+    + ("todos los derechos reservados", "aviso legal", "política de privacidad", "términos de uso", "iniciar sesión")
+)
+PHRASE = re.compile(rf"\b(?:{'|'.join(PHRASES)})\b")
 
 SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, lost_share double, clean_text string"
 
@@ -30,8 +38,8 @@ SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_line
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules.  A menu line has many separators a word; a decorated line many words with
-    doubled marks; a boilerplate line holds a known phrase and is at most ``phrase_bytes`` long.  A line of up to
-    ``open_words`` words must end in punctuation."""
+    doubled marks; a boilerplate line is at most ``phrase_bytes`` long and holds two known phrases, or one
+    and no more than ``open_words`` words.  A line of up to ``open_words`` words must end in punctuation."""
 
     min_words: int = 20
     max_repeated: float = 0.30
@@ -49,13 +57,22 @@ def _first_of_equal(keys: np.ndarray) -> np.ndarray:
     return first
 
 
+def _closed(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the character that ends at each of these bytes is one that a finished line ends in."""
+    closed, code = np.zeros(len(last), bool), np.zeros(len(last), np.int64)
+    for back in range(3 if len(data) else 0):
+        code |= data[np.maximum(last - back, 0)].astype(np.int64) << (8 * back)
+        closed |= np.isin(code, ENDINGS) & (last >= back)
+    return closed
+
+
 def _bad_lines(texts: Texts, start: np.ndarray, end: np.ndarray, n_words: np.ndarray, rules: LineRules) -> np.ndarray:
     """Lines that fail a rule; lines without words never fail."""
     data = texts.data
     inside = totals(~SPACES[data])
     # The last byte that is no white space: where the running total reaches its value at the end.
     last = np.maximum(np.searchsorted(inside, inside[end], "left") - 1, 0)
-    closed = ENDINGS[data[last]] if len(data) else np.zeros(len(start), bool)
+    closed = _closed(data, last)
     doubled = np.zeros(len(data), bool)
     doubled[1:] = MARKS[data[1:]] & (data[1:] == data[:-1])
     doubled[2:] &= ~(doubled[1:-1] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
@@ -66,8 +83,8 @@ def _bad_lines(texts: Texts, start: np.ndarray, end: np.ndarray, n_words: np.nda
     bad |= between(totals(doubled), start, end) > rules.marks_per_word * n_words
     bad |= (upper > rules.capitals * (upper + lower)) & (n_words > 3)
     for k in np.flatnonzero(~bad & (n_words > 0) & (end - start <= rules.phrase_bytes)):
-        line = data[start[k] : end[k]].tobytes().lower()
-        bad[k] = any(p in line for p in PHRASES)
+        signs = set(PHRASE.findall(data[start[k] : end[k]].tobytes().decode("utf-8", "replace").lower()))
+        bad[k] = len(signs) + (n_words[k] <= rules.open_words) > 1 and bool(signs)
     return bad & (n_words > 0)
 
 

@@ -86,18 +86,16 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each set with the upper halves of its hashes, of which among 20,000 shingles less than one agrees by
-    chance, and with the odd sketch of the whole set."""
-    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int32())), ("parity", pa.list_(pa.int64()))])
+    """Each set with its hashes and with its odd sketch."""
+    kinds = pa.schema([("set_id", pa.int64()), ("found", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in sliced(flat(batch.column(1))):
                 sets = [s for s in shingle_sets(texts, size) if len(s)]
-                halves = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array(halves, kinds.field(1).type), pa.array([whole_sketch(s) for s in sets], kinds.field(2).type)], schema=kinds)
+                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], kinds.field(1).type), pa.array([whole_sketch(s) for s in sets], kinds.field(2).type)], schema=kinds)
 
-    return docs.mapInArrow(rows, "set_id long, found array<int>, parity array<long>")
+    return docs.mapInArrow(rows, "set_id long, found array<long>, parity array<long>")
 
 
 def whole_sketch(found: np.ndarray) -> np.ndarray:
@@ -184,6 +182,6 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """The rows of ``docs`` without near copies of a document with a smaller doc_id, all columns kept.
     Of rows with one doc_id one stays; rows without a doc_id stay."""
     kept = near_duplicates(docs, size, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    there = docs.join(kept, F.col("doc_id").cast("long") == F.col("kept_id"))
+    there = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("kept_id")).join(kept, "kept_id")
     order = Window.partitionBy("kept_id").orderBy("kept_id")
-    return there.withColumn("nth", F.row_number().over(order)).where("nth = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    return there.withColumn("nth", F.row_number().over(order)).where("nth = 1").select("row.*").union(docs.where("doc_id is null"))

@@ -67,11 +67,12 @@ def named(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS, evenness: float = 0.0) -> DataFrame:
     """All rows of ``docs`` (doc_id, text, source) with their block and slots, ordered by slot.
 
     ``weights`` has a row (source, weight) for each source; without it they follow from the sources'
-    sizes.  A null source is a source of its own; rows of sources without a positive weight come last, with null slots.
+    sizes and ``evenness``, as in ``target_weights``.  A source that is read faster than its size says ends
+    earlier, and the others fill the rest of the mix.  A null source is a source of its own; rows of sources without a positive weight come last, with null slots.
     No row is dropped or repeated.  Within a source, rows come in the order of a hash of doc_id.
     Columns of ``docs`` named like the new ones are replaced.  The sizes are read at once.
     """
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
         total[name] += size
     if weights is None:
         sized = spark.createDataFrame(list(total.items()), "source string, chars long")
-        weights = target_weights(sized)
+        weights = target_weights(sized, evenness)
     else:
         weights = weights.select(named("source").alias("source"), "weight")
     given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double")).collect()

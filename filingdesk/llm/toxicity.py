@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.llm.textarrays import LOWER, SPACES, Texts, between, flat, sliced
@@ -25,6 +25,8 @@ SCALE = 100.0
 #: The softmax starts from most texts being clean, so a text without known subwords is clean.
 START = (2.0, -2.0)
 FOLDED = np.where(SPACES, 32, LOWER).astype(np.uint32)
+#: Texts that score this or more are toxic.
+TOXIC_FROM = 0.3
 SCHEMA = "doc_id long, score double"
 
 
@@ -68,22 +70,30 @@ class ToxicityModel:
 
 
 class _Batch:
-    """Some texts' table rows and their shares, in the order of the texts and in that of the table."""
+    """The table rows that some texts touch, in the order of the table, and the share of each in each text.
+
+    All batches stay in memory while training, so texts are numbered by a byte and rows by four."""
 
     def __init__(self, texts: Texts, labels: np.ndarray):
-        size = 1 << BITS
+        n = len(texts)
         keys = [np.zeros(0, np.int64)]
         spaced = texts.at + 2 * np.arange(len(texts.at))
         for inside, rows in subwords(texts):
-            keys.append((np.searchsorted(spaced, np.flatnonzero(inside), "right") - 1) * size + rows[inside])
+            keys.append(rows[inside] * np.int64(n) + np.searchsorted(spaced, np.flatnonzero(inside), "right") - 1)
         found, counts = np.unique(np.concatenate(keys), return_counts=True)
-        self.owner, self.rows = found // size, found % size
-        self.share = (counts * SCALE / np.maximum(np.bincount(self.owner, counts, len(texts)), 1)[self.owner]).astype(np.float32)
-        self.texts, self.first = np.unique(self.owner, return_index=True)
-        self.order = np.argsort(self.rows, kind="stable")
-        self.touched, self.begin = np.unique(self.rows[self.order], return_index=True)
+        owner = found % n
+        self.owner = owner.astype(np.uint8)
+        self.share = (counts * SCALE / np.maximum(np.bincount(owner, counts, n), 1)[owner]).astype(np.float32)
+        touched, begin = np.unique(found // n, return_index=True)
+        self.touched, self.begin = touched.astype(np.int32), begin.astype(np.int32)
         self.truth = np.eye(2, dtype=np.float32)[labels]
 
+    def means(self, vectors: np.ndarray) -> np.ndarray:
+        """The mean vector of each text."""
+        sizes = np.diff(self.begin, append=len(self.owner))
+        columns = [np.bincount(self.owner, np.repeat(v, sizes) * self.share, len(self.truth)) for v in vectors[self.touched].T]
+        return np.stack(columns, axis=1).astype(np.float32)
+
 
 def train(texts: Texts, labels: np.ndarray, size: int = 4, epochs: int = 8, batch: int = 50, rate: float = 0.1) -> ToxicityModel:
     """Fit vectors and softmax together by Adagrad on the cross-entropy; the same input gives the same model."""
@@ -98,14 +108,12 @@ def train(texts: Texts, labels: np.ndarray, size: int = 4, epochs: int = 8, batc
     for _ in range(epochs):
         for k in rng.permutation(len(batches)):
             b = batches[k]
-            mean = np.zeros((len(b.truth), size), np.float32)
-            if len(b.rows):
-                mean[b.texts] = np.add.reduceat(vectors[b.rows] * b.share[:, None], b.first, axis=0)
+            mean = b.means(vectors)
             logits = mean @ softmax + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             wrong = (odds / odds.sum(axis=1, keepdims=True) - b.truth) / len(b.truth)
-            if len(b.rows):
-                back = (wrong @ softmax.T)[b.owner[b.order]] * b.share[b.order, None]
+            if len(b.owner):
+                back = (wrong @ softmax.T)[b.owner] * b.share[:, None]
                 slope = np.add.reduceat(back, b.begin, axis=0)
                 past[0][b.touched] += (slope**2).mean(axis=1)
                 vectors[b.touched] -= rate * slope / np.sqrt(past[0][b.touched])[:, None]
@@ -116,15 +124,19 @@ def train(texts: Texts, labels: np.ndarray, size: int = 4, epochs: int = 8, batc
     return ToxicityModel((vectors @ way).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (5000, 1000)) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (5000, 1000), most_bytes: int = 24 << 20) -> ToxicityModel:
     """Train on labelled texts: ``labels`` has doc_id and toxic (0 or 1; other values are ignored).
 
-    At most ``most[k]`` documents of label k are used, chosen by a hash of doc_id, so that the
-    sample that reaches the driver doesn't grow with the input.
+    At most ``most[k]`` documents of label k are used, chosen by a hash of doc_id, and of these as many
+    as have ``most_bytes`` of text together, so that the sample that reaches the driver doesn't grow with
+    the input.  Without labelled texts every text gets the same low score.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").selectExpr("cast(doc_id as long) doc_id", "cast(toxic as int) toxic").distinct()
     chosen = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most[k]) for k in (0, 1)]
     sample = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    # A window over the few rows of the sample.
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "text"))
+    sample = sample.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).drop("so_far")
     table = sample.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")]).combine_chunks()
     if not len(table):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -3.0)
@@ -143,8 +155,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scored, SCHEMA)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns.  A null text is scored
+    as an empty one; repeated rows all stay or all go."""
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

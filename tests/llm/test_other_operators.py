@@ -62,6 +62,15 @@ def test_mixing_many_sources_follows_their_sizes(spark):
     assert all(abs(sum(large[:k]) - k / 3) < 3 for k in range(0, 3600, 50))
 
 
+def test_mixing_reads_small_sources_more_often_than_their_size(spark):
+    rows = [(k, "x" * 100, "large" if k % 10 else "small") for k in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=100, evenness=0.5).collect()
+    small = [r.source == "small" for r in mixed]
+    # Weights are the roots of 100 and 900, so that a quarter of each stretch is small until it ends.
+    assert len(small) == 1000 and sum(small) == 100
+    assert all(abs(sum(small[:k]) - k / 4) < 3 for k in range(0, 400, 20))
+
+
 def test_mixing_keeps_all_rows(spark):
     rows = [(k, "text " * (k % 9), "large" if k % 3 else None) for k in range(500)] + [(7, None, "small"), (7, None, "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
