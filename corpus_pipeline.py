@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingdesk.llm.jobs import read, vocabulary
+from filingdesk.llm.jobs import EVENNESS, read, vocabulary
 from filingdesk.llm.near_duplicates import keep_one_of_each
 from filingdesk.llm.packing import pack_documents
 from filingdesk.llm.secret_scan import mask_secrets
@@ -37,14 +37,19 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Interleave the sources by their target weights.  The order of the rows in the written files is
-    the mix, which packing keeps: it fills sequences from documents that lie together."""
-    return mix_sources(docs).select(*docs.columns)
+    """Interleave the sources, small ones more often than their size says.  The order of the rows in the
+    written files is the mix."""
+    return mix_sources(docs, evenness=EVENNESS).select(*docs.columns)
 
 
 def as_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each piece and its place in a training sequence."""
-    return pack_documents(docs, vocabulary(), with_ids=True)
+    """Token ids of each piece and its place in a training sequence; sequences follow the mix.
+
+    ``docs`` is read from files.  Spark may read them in any order, so rows are put back by the names of the
+    files, which are numbered, and their places there."""
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    ordered = docs.select("doc_id", "text", *place).repartitionByRange("file_name", "row_index").sortWithinPartitions("file_name", "row_index")
+    return pack_documents(ordered, vocabulary(), with_ids=True)
 
 
 STAGES = [
@@ -57,7 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents; each is written to a new shared folder and read again."""
+    """Apply all stages to the documents; each is written to a new shared folder and read again.
+
+    Null texts count as empty ones and stay, repeated rows of one doc_id become one, rows without a doc_id
+    stay, further columns are carried up to the packing, and an empty table gives no pieces."""
     docs, place = read(spark, folder, "documents"), f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{place}/{name}")
