@@ -128,19 +128,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (50
     """Train on labelled texts: ``labels`` has doc_id and toxic (0 or 1; other values are ignored).
 
     At most ``most[k]`` documents of label k are used, chosen by a hash of doc_id, and of these as many
-    as have ``most_bytes`` of text together, so that the sample that reaches the driver doesn't grow with
-    the input.  Without labelled texts every text gets the same low score.
+    as have ``most_bytes`` of text together, so that the sample doesn't grow with the input.  One task trains on
+    it and returns the weights.  Without labelled texts every text gets the same low score.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").selectExpr("cast(doc_id as long) doc_id", "cast(toxic as int) toxic").distinct()
     chosen = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most[k]) for k in (0, 1)]
     sample = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    # A window over the few rows of the sample.
+    # A window over the few rows of the sample, which brings them into one partition.
     so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "text"))
     sample = sample.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).drop("so_far")
-    table = sample.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")]).combine_chunks()
-    if not len(table):
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if len(b)]
+        if parts:
+            table = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+            model = train(flat(table["text"].combine_chunks()), table["toxic"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+    models = sample.select("doc_id", "toxic", "text").mapInArrow(trained, "weights binary, bias double").collect()
+    if not models:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -3.0)
-    return train(flat(table["text"].combine_chunks()), table["toxic"].to_numpy())
+    return ToxicityModel(np.frombuffer(models[0].weights, np.float32), models[0].bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
