@@ -1,7 +1,7 @@
 """Every job of the library bound to a folder of Parquet tables, as ``job(spark, folder)``.
 
-The folder holds ``filing_raw``, ``index_archive``, ``index_lines``, ``run_requests`` and
-``roster_payloads`` as ``{name}.parquet``.  Each function reads what it needs, runs the job with
+The folder holds ``filing_raw``, ``index_archive``, ``index_lines``, ``run_requests``,
+``roster_payloads``, ``amendment_refs`` and ``index_downloads`` as ``{name}.parquet``.  Each function reads what it needs, runs the job with
 the defaults below and returns a DataFrame.  Jobs that write (loads, archives, quarantine and
 staging tables, streams) write to fresh folders under the session's shared root and return the
 written table read back.
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.operators import aggregates as A
-from filingdesk.operators import approx
+from filingdesk.operators import amendments, approx
 from filingdesk.operators import checks as C
 from filingdesk.operators import dedup as D
 from filingdesk.operators import parse as P
 from filingdesk.operators import roster
-from filingdesk.plans import gates, load, staging
-from filingdesk.schema import ARCHIVE_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REQUESTS_SCHEMA
+from filingdesk.plans import gates, load, refetch, staging
+from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
 from filingdesk.session import fresh_location, fresh_name
 from filingdesk.sources import archive
 from filingdesk.sources.archive import spread
@@ -188,6 +188,20 @@ def filer_day_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return A.filer_day_spikes(_staging(spark, folder))
 
 
+def _refs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "amendment_refs", REFS_SCHEMA)
+
+
+def amendment_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accession number with the family of filings and amendments it belongs to."""
+    return amendments.amendment_families(_refs(spark, folder))
+
+
+def amendment_chain_by_accession(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amendment on staging with the filings that the extended index says it amends."""
+    return amendments.amendment_chain_by_accession(_staging(spark, folder), _refs(spark, folder))
+
+
 # --- Checks ----------------------------------------------------------------------------------
 
 
@@ -421,6 +435,15 @@ def load_index(spark: SparkSession, folder: str) -> DataFrame:
     return scan_raw(spark, name)
 
 
+def refetch_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every download archived and its days loaded into a copy of the raw table; the table read back."""
+    name = _seeded_raw_table(spark, folder, "refetch_days")
+    base = fresh_location(spark, "refetch_days")
+    downloads = read_table(spark, folder, "index_downloads", DOWNLOADS_SCHEMA)
+    refetch.refetch_days(spark, downloads, f"{base}/archive", name, fresh_name("stg_filings"), LOAD_TIME, f"{base}/not_fetched")
+    return scan_raw(spark, name)
+
+
 def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines loaded into a copy of the raw table, replacing their days; the table read back."""
     name = _seeded_raw_table(spark, folder, "replace_partition")
@@ -515,6 +538,8 @@ DUCKDB_SQL: dict[str, str] = {
     "amendment_activity": A.amendment_activity_sql(_STAGING),
     "filer_day_spikes": A.filer_day_spikes_sql(_STAGING),
     "form_amendment_chain": A.form_amendment_chain_sql(_STAGING),
+    "amendment_families": amendments.AMENDMENT_FAMILIES_SQL,
+    "amendment_chain_by_accession": amendments.amendment_chain_by_accession_sql(_STAGING),
     "json_flatten": roster.json_flatten_sql(),
     "volume_forecast": A.volume_forecast_sql(),
     "archive_write": "SELECT archive_key, index_file_date, content FROM index_archive",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filingdesk.operators.parse import parse_lines
 from filingdesk.schema import RECORD_COLUMNS
-from filingdesk.sources.archive import day_lines
+from filingdesk.sources.archive import day_lines, read_index_files
 from filingdesk.sources.manifest import valid_requested_days
 from filingdesk.sources.tables import replace_days, scan_raw
 
@@ -55,6 +55,16 @@ def load_index(
     return replace_days(spark, table, archive_records(chosen, loaded_at), wanted)
 
 
+def load_idx_files(spark: SparkSession, table: str, path: str, loaded_at: dt.datetime | str | Column) -> set[str]:
+    """Load all ``.idx`` files under the folder ``path`` into the raw table, replacing their days.
+
+    A file's day is in its name or its folder's; files without one aren't loaded.  A day's files are one
+    index, in the order of their paths, and a day whose files hold no records, or no bytes, is cleared.
+    Returns the days that received rows.
+    """
+    return load_index(spark, table, read_index_files(spark, path).where(F.col("index_file_date").isNotNull()), loaded_at)
+
+
 def load_lines(
     spark: SparkSession,
     table: str,

@@ -80,6 +80,19 @@ PAYLOADS_SCHEMA = T.StructType(
     ]
 )
 
+REFS_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ("accession", "amends_accession", "index_file_date")])
+
+DOWNLOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("download_id", T.LongType(), True),
+        T.StructField("archive_key", T.StringType(), True),
+        T.StructField("index_file_date", T.StringType(), True),
+        T.StructField("fetched_at", T.TimestampNTZType(), True),
+        T.StructField("status", T.IntegerType(), True),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 # Every check reports in this shape, so reports of different checks can be unioned.
 REPORT_SCHEMA = T.StructType(
     [

@@ -9,6 +9,8 @@ as several objects (segments), which together form that day's file in key order.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,7 +123,7 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Read an archive written by ``archive_write``; an absent archive reads as empty."""
     try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(location).select(ARCHIVE_COLUMNS)
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(location).where("archive_key is not null").select(ARCHIVE_COLUMNS)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -133,10 +135,12 @@ def archive_write(
 ) -> None:
     """Store payloads, one object per key; a key written again holds the bytes of the last write.
 
-    Only the days present in ``payloads`` are rewritten.  For those days, objects of other keys
-    are carried over from the existing archive; the merged rows are checkpointed before the
-    overwrite so the write never reads the folder it replaces.  A failed write raises and leaves
-    the earlier objects in place.
+    Only the days present in ``payloads`` are rewritten, and those that hold one of its keys under
+    another day, since a key has one object in the whole archive.  Objects of other keys of these days
+    are carried over; they alone are checkpointed before the overwrite, so that it never reads the folder
+    it replaces.  ``payloads`` may not be read from this archive.  A day that loses its last object keeps a
+    row without a key, because an overwrite leaves days without new rows as they are.  A failed write
+    raises and leaves the earlier objects in place.
     """
     new = payloads.select("archive_key", "index_file_date", "content", *(["archived_at"] if "archived_at" in payloads.columns else []))
     if "archived_at" not in new.columns or archived_at is not None:
@@ -144,12 +148,15 @@ def archive_write(
     latest = Window.partitionBy("archive_key").orderBy(F.col("archived_at").desc_nulls_last(), F.col("content").desc())
     new = new.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n").select(ARCHIVE_COLUMNS)
     old = read_archive(spark, location)
-    days = new.select("index_file_date").distinct()
-    # ``days`` has one row per payload day, bounded by the calendar.
-    kept = old.join(F.broadcast(days), "index_file_date", "left_semi").join(new.select("archive_key"), "archive_key", "left_anti")
-    merged = kept.select(ARCHIVE_COLUMNS).unionByName(new).checkpoint(eager=True)
+    keys = new.select("archive_key")
+    written = new.select("index_file_date").distinct()
+    left = old.join(keys, "archive_key", "left_semi").select("index_file_date").distinct().exceptAll(written).checkpoint()
+    # One row per day, bounded by the calendar.
+    days = F.broadcast(written.union(left))
+    kept = old.join(days, "index_file_date", "left_semi").join(keys, "archive_key", "left_anti").select(ARCHIVE_COLUMNS).checkpoint()
+    emptied = left.join(kept, "index_file_date", "left_anti").select(*[F.lit(None).cast(ARCHIVE_SCHEMA[c].dataType).alias(c) if c != "index_file_date" else c for c in ARCHIVE_COLUMNS])
     (
-        merged.write.mode("overwrite")
+        kept.unionByName(new).unionByName(emptied).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("index_file_date")
         .parquet(location)
@@ -165,8 +172,8 @@ def archive_presence(days: DataFrame, archive: DataFrame) -> DataFrame:
     return joined.select("index_file_date", (objects > 0).alias("archived"), objects.alias("objects"))
 
 
-# Day of a landed index file, taken from its name (``master.20240131.idx``).
-INDEX_FILE_DAY = r"([0-9]{8})\.idx$"
+# Day of an index file, from its name (``master.20240131.idx``) or its folder (``20240131/000001.idx``).
+INDEX_FILE_DAY = r"([0-9]{8})(?:/[^/]*)?\.idx$"
 
 
 def read_index_files(spark: SparkSession, path: str, day_pattern: str = INDEX_FILE_DAY) -> DataFrame:
@@ -174,8 +181,9 @@ def read_index_files(spark: SparkSession, path: str, day_pattern: str = INDEX_FI
 
     Uses the ``binaryFile`` source, so bytes arrive untouched (no byte-order mark stripping, no
     line handling) and go through the same lenient decoding and splitting as archived objects.
-    The day comes from the file name; it is NULL when the name carries none.  A zero-byte file
-    yields no row from this source, so only the archive can tell an empty day from a missing one.
+    The day comes from the path; it is NULL when the path carries none.  This source gives no row for
+    a file of zero bytes, so the listing of the files, one short name each, adds those: an empty day
+    is told apart from a missing one.
     """
     files = (
         spark.read.format("binaryFile")
@@ -183,8 +191,13 @@ def read_index_files(spark: SparkSession, path: str, day_pattern: str = INDEX_FI
         .option("recursiveFileLookup", "true")
         .load(path)
     )
+    # Spark lists names as escaped addresses, and local ones with more slashes than in ``path``.
+    names = [(re.sub("^file:/+", "file:/", unquote(name)),) for name in files.inputFiles()]
+    found = files.select("path", "content", "modificationTime")
+    listed = spark.createDataFrame(names, "path string").join(files.select("path"), "path", "left_anti")
+    empty = listed.select("path", F.lit(b"").alias("content"), F.lit(None).cast("timestamp").alias("modificationTime"))
     day = F.regexp_extract("path", day_pattern, 1)
-    return files.select(
+    return found.unionByName(empty).select(
         F.col("path").alias("archive_key"),
         F.when(day != "", day).alias("index_file_date"),
         "content",

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["filing_raw", "index_archive", "index_lines", "run_requests", "roster_payloads"]
+TABLES = ["filing_raw", "index_archive", "index_lines", "run_requests", "roster_payloads", "amendment_refs", "index_downloads"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
