@@ -19,15 +19,16 @@ from filingdesk.operators import aggregates as A
 from filingdesk.operators import amendments, approx
 from filingdesk.operators import checks as C
 from filingdesk.operators import dedup as D
+from filingdesk.operators import marts as facts
 from filingdesk.operators import parse as P
-from filingdesk.operators import roster
-from filingdesk.plans import gates, load, refetch, staging
+from filingdesk.operators import roster, versions
+from filingdesk.plans import gates, load, marts, refetch, repair, staging
 from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
 from filingdesk.session import fresh_location, fresh_name
 from filingdesk.sources import archive
 from filingdesk.sources.archive import spread
 from filingdesk.sources import manifest as M
-from filingdesk.sources.tables import append_raw, create_raw_table, read_raw, read_table, scan_raw
+from filingdesk.sources.tables import append_raw, create_raw_table, read_raw, read_table, register_raw_files, scan_raw
 from filingdesk.streaming import jobs
 
 # Clock used by the checks that compare load times with "now".
@@ -101,7 +102,7 @@ def low_volume_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day filing forecast per form type from the last twenty index days."""
+    """Next-day filing forecast per form type from all index days, recent ones first."""
     return A.volume_forecast(read_raw(spark, folder))
 
 
@@ -124,8 +125,11 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging: the latest row of each filename, seven columns."""
-    return _staging(spark, folder)
+    """Staging: the latest row of each filename, seven columns, published as a view over the raw table."""
+    raw, view = fresh_name("filing_raw"), fresh_name("stg_filings")
+    register_raw_files(spark, raw, f"{folder}/filing_raw.parquet")
+    staging.publish_staging_view(spark, raw, view, temporary=False)
+    return spark.table(view)
 
 
 def staging_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +144,7 @@ def staging_changes_between(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing's versions over loads with validity intervals."""
-    return D.filing_versions(read_raw(spark, folder))
+    return versions.filing_versions(read_raw(spark, folder))
 
 
 def daily_form_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +367,12 @@ def index_scan(spark: SparkSession, folder: str) -> DataFrame:
     return archive.index_scan(_archive(spark, folder))
 
 
+def recover_piped_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived filings whose company name holds pipes, with all their fields put right."""
+    lines = archive.index_scan(_archive(spark, folder))
+    return P.recover_piped_names(lines, ["archive_key", "line_no", "index_file_date"])
+
+
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Size, encoding, lines, records, headers and rejects of every archived object."""
 
@@ -444,6 +454,18 @@ def refetch_days(spark: SparkSession, folder: str) -> DataFrame:
     return scan_raw(spark, name)
 
 
+def repair_double_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Days loaded more than once repaired in a copy of the raw table; the table read back."""
+    name = _seeded_raw_table(spark, folder, "repair")
+    repair.repair_double_loads(spark, name, fresh_location(spark, "double_loads"))
+    return scan_raw(spark, name)
+
+
+def build_filing_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing facts and filers published in a schema of marts; the facts read back."""
+    return marts.build_filing_mart(spark, _staging(spark, folder), "marts", fresh_location(spark, "marts"))
+
+
 def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines loaded into a copy of the raw table, replacing their days; the table read back."""
     name = _seeded_raw_table(spark, folder, "replace_partition")
@@ -488,11 +510,9 @@ def verify_post_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging published as a named view over a raw table, read through the view."""
-    raw_view = fresh_name("filing_raw")
-    read_raw(spark, folder).createOrReplaceTempView(raw_view)
+    """Staging published as a lasting view over a raw table of the catalog, read through the view."""
     view = fresh_name("stg_filings")
-    staging.publish_staging_view(spark, raw_view, view)
+    staging.publish_staging_view(spark, _seeded_raw_table(spark, folder, "filing_raw"), view, temporary=False)
     return spark.table(view)
 
 
@@ -527,7 +547,7 @@ DUCKDB_SQL: dict[str, str] = {
     "latest_per_key": D.LATEST_PER_KEY_SQL,
     "build_staging": D.STAGING_SQL,
     "staging_as_of": D.staging_as_of_sql(AS_OF),
-    "filing_versions": D.FILING_VERSIONS_SQL,
+    "filing_versions": versions.FILING_VERSIONS_SQL,
     "staging_changes_between": D.staging_changes_between_sql(AS_OF, NOW),
     "daily_form_activity": A.daily_form_activity_sql(_STAGING),
     "form_activity_rollup": A.form_activity_rollup_sql(_STAGING),
@@ -540,6 +560,8 @@ DUCKDB_SQL: dict[str, str] = {
     "form_amendment_chain": A.form_amendment_chain_sql(_STAGING),
     "amendment_families": amendments.AMENDMENT_FAMILIES_SQL,
     "amendment_chain_by_accession": amendments.amendment_chain_by_accession_sql(_STAGING),
+    "repair_double_loads": repair.REPAIRED_SQL,
+    "build_filing_mart": facts.filing_facts_sql(_STAGING),
     "json_flatten": roster.json_flatten_sql(),
     "volume_forecast": A.volume_forecast_sql(),
     "archive_write": "SELECT archive_key, index_file_date, content FROM index_archive",

@@ -135,28 +135,28 @@ def low_volume_dates(raw: DataFrame, threshold: int = LOW_VOLUME_ROWS) -> DataFr
     return partition_count(raw).where(F.col("n") < threshold)
 
 
-def volume_forecast(raw: DataFrame, window_days: int = 20, band: float = 3.0) -> DataFrame:
-    """Forecast the next index day's filings per form type from the last ``window_days`` days.
+def volume_forecast(raw: DataFrame, half_life: float = 10.0, band: float = 3.0) -> DataFrame:
+    """Forecast the next index day's filings per form type from all index days, recent ones first.
 
-    The basis is the last ``window_days`` real index days of the whole table; a form type absent
-    on one of them counts 0 there.  ``forecast`` is the mean over those days and ``low``/``high``
-    the mean minus and plus ``band`` standard deviations (low floored at 0).  ``last_count`` and
-    ``last_z`` tell how unusual the latest day was.  The next day is the next weekday.
+    A day counts half as much as the one ``half_life`` index days after it; a form type absent on a day
+    counts 0 there.  ``forecast`` is the weighted mean and ``low``/``high`` the mean minus and plus ``band``
+    standard deviations (low floored at 0).  ``last_count`` and ``last_z`` tell how unusual the latest day
+    was.  The next day is the next weekday.
     """
     dated = raw.select("form_type", real_day("index_file_date").alias("d")).where(F.col("d").isNotNull())
-    recent = dated.select("d").distinct().orderBy(F.col("d").desc()).limit(window_days)
-    basis_days = recent.select(F.count(F.lit(1))).scalar()
-    last_day = recent.select(F.max("d")).scalar()
-    # At most ``window_days`` rows: a bounded broadcast.
-    counts = dated.join(F.broadcast(recent), "d").groupBy("form_type", "d").agg(F.count(F.lit(1)).alias("c"))
-    per_form = counts.groupBy("form_type").agg(
-        F.sum("c").alias("total"),
-        F.sum(F.col("c") * F.col("c")).alias("squares"),
+    counts = dated.groupBy("form_type", "d").agg(F.count(F.lit(1)).alias("c"))
+    # One row for each day.
+    age = F.row_number().over(Window.orderBy(F.col("d").desc())) - 1
+    days = counts.select("d").distinct().withColumn("w", F.pow(F.lit(0.5), age / half_life))
+    basis_days, basis, last_day = days.select(F.count(F.lit(1))).scalar(), days.select(F.sum("w")).scalar(), days.select(F.max("d")).scalar()
+    per_form = counts.join(F.broadcast(days), "d").groupBy("form_type").agg(
+        F.sum(F.col("w") * F.col("c")).alias("total"),
+        F.sum(F.col("w") * F.col("c") * F.col("c")).alias("squares"),
         F.max("d").alias("seen_last"),
         F.max_by("c", "d").alias("c_last"),
     )
-    joined = per_form.withColumns({"basis_days": basis_days, "last_day": last_day})
-    n = F.col("basis_days").cast("double")
+    joined = per_form.withColumns({"basis_days": basis_days, "basis": basis, "last_day": last_day})
+    n = F.col("basis")
     mean = F.col("total") / n
     std = F.sqrt(F.greatest(F.col("squares") / n - mean * mean, F.lit(0.0)))
     last_count = F.when(F.col("seen_last") == F.col("last_day"), F.col("c_last")).otherwise(F.lit(0)).cast("long")
@@ -408,17 +408,17 @@ FROM a ASOF LEFT JOIN o ON a.cik = o.cik AND a.base_form = o.base_form AND a.d >
 """
 
 
-def volume_forecast_sql(window_days: int = 20, band: float = 3.0) -> str:
+def volume_forecast_sql(half_life: float = 10.0, band: float = 3.0) -> str:
     real = _REAL_DAY.format(c="index_file_date")
     return f"""
 WITH dated AS (SELECT form_type, {real} AS d FROM filing_raw),
-recent AS (SELECT DISTINCT d FROM dated WHERE d IS NOT NULL ORDER BY d DESC LIMIT {window_days}),
-basis AS (SELECT count(*) AS basis_days, max(d) AS last_day FROM recent),
-c AS (SELECT form_type, d, count(*) AS c FROM dated WHERE d IN (SELECT d FROM recent) GROUP BY ALL),
-f AS (SELECT form_type, sum(c) AS total, sum(c * c) AS squares, max(d) AS seen_last, arg_max(c, d) AS c_last FROM c GROUP BY form_type),
+c AS (SELECT form_type, d, count(*) AS c FROM dated WHERE d IS NOT NULL GROUP BY ALL),
+days AS (SELECT d, 0.5::DOUBLE ^ ((row_number() OVER (ORDER BY d DESC) - 1) / {half_life}::DOUBLE) AS w FROM (SELECT DISTINCT d FROM c)),
+basis AS (SELECT count(*) AS basis_days, sum(w) AS basis, max(d) AS last_day FROM days),
+f AS (SELECT form_type, sum(w * c) AS total, sum(w * c * c) AS squares, max(d) AS seen_last, arg_max(c, d) AS c_last FROM c JOIN days USING (d) GROUP BY form_type),
 s AS (
-  SELECT f.*, basis_days, last_day, total / basis_days::DOUBLE AS mean,
-         sqrt(greatest(squares / basis_days::DOUBLE - (total / basis_days::DOUBLE) ^ 2, 0.0)) AS std,
+  SELECT f.*, basis_days, last_day, total / basis AS mean,
+         sqrt(greatest(squares / basis - (total / basis) ^ 2, 0.0)) AS std,
          CAST(CASE WHEN seen_last = last_day THEN c_last ELSE 0 END AS BIGINT) AS last_count
   FROM f, basis)
 SELECT form_type,

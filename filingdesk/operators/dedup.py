@@ -1,4 +1,4 @@
-"""Latest row per filing, staging, and filing history.
+"""Latest row per filing, and staging.
 
 Staging keeps, for every ``filename``, the row of the most recent load: greatest ``loaded_at``,
 then ``index_file_date``, then ``line_no`` (NULL lowest), with the record fields settling exact
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.functions.clock import ntz
-from filingdesk.schema import FILING_COLUMNS, LATEST_ORDER, RAW_COLUMNS
+from filingdesk.schema import FILING_COLUMNS, LATEST_ORDER
 
 
 def latest_order(order: list[str] = LATEST_ORDER) -> list[Column]:
@@ -49,92 +49,6 @@ def staging_as_of(raw: DataFrame, as_of: dt.datetime | str | Column) -> DataFram
     return build_staging(raw.where(F.col("loaded_at").isNotNull() & (F.col("loaded_at") <= cut)))
 
 
-# A filename with more distinct rows than this is numbered by the distributed route below rather
-# than inside one window task; at most HOT_KEYS such filenames are routed that way.
-HOT_KEY_ROWS = 1_000_000
-HOT_KEYS = 100
-_TRACKED = 10_000
-
-
-def _versions_by_window(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("filename").orderBy(*[F.col(c).asc_nulls_first() for c in LATEST_ORDER])
-    return rows.select(
-        *RAW_COLUMNS,
-        F.row_number().over(w).cast("long").alias("version"),
-        F.lead("loaded_at").over(w).alias("valid_to"),
-        F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
-    )
-
-
-def _versions_by_global_order(rows: DataFrame) -> DataFrame:
-    """Number versions of a few very large filename groups without gathering any group.
-
-    Rows are range-partitioned on (filename, order), so one group may span many tasks, and
-    checkpointed so partition contents stay fixed.  Each row's global position is its partition's
-    offset (from per-partition counts, one small row per partition) plus its place in the
-    partition; version is the position minus the group's first position, and the next version is
-    found by joining on (filename, position + 1), which spreads a large group evenly.
-    """
-    order = [F.col(c).asc_nulls_first() for c in ["filename", *LATEST_ORDER]]
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = ranged.select(*RAW_COLUMNS, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
-    placed = placed.checkpoint(eager=True)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    indexed = placed.join(F.broadcast(offsets), "_part").select(
-        *RAW_COLUMNS, (F.col("_offset") + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)).alias("_pos")
-    )
-    firsts = indexed.groupBy("filename").agg(F.min("_pos").alias("_first"))
-    nxt = indexed.select("filename", (F.col("_pos") - 1).alias("_pos"), F.col("loaded_at").alias("valid_to"), F.lit(True).alias("_has_next"))
-    joined = indexed.join(F.broadcast(firsts), "filename").join(nxt, ["filename", "_pos"], "left")
-    return joined.select(
-        *RAW_COLUMNS,
-        (F.col("_pos") - F.col("_first") + 1).alias("version"),
-        "valid_to",
-        F.col("_has_next").isNull().alias("is_current"),
-    )
-
-
-def hot_filenames(rows: DataFrame, min_rows: int = HOT_KEY_ROWS, keys: int = HOT_KEYS) -> DataFrame:
-    """Filenames with at least ``min_rows`` rows, found with a frequent-items sketch (at most
-    ``keys`` of them).  The sketch only routes work: a missed or extra key is still exact."""
-    top = rows.agg(F.expr(f"approx_top_k(filename, {keys}, {_TRACKED})").alias("top"))
-    return top.select(F.inline("top")).toDF("filename", "n").where(F.col("n") >= min_rows).select("filename")
-
-
-def filing_versions(raw: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Each filing's listed versions in load order, with validity intervals and the current flag.
-
-    Identical rows count once.  ``valid_to`` is the next version's load time.  Ordinary filenames
-    are numbered in one window per filename; the few with more than ``hot_rows`` rows (such as
-    a date that shifted rows carry in place of a filename) are numbered by a global order instead.
-    """
-    named = raw.where(F.col("filename").isNotNull()).select(RAW_COLUMNS)
-    distinct = named.dropDuplicates()
-    # Sketching the raw rows avoids computing the deduplication twice; raw counts are never below
-    # distinct counts, so every large group is still found (and routing never changes results).
-    hot = [r[0] for r in hot_filenames(named, hot_rows).collect()]
-    if hot:
-        spread = distinct.where(F.col("filename").isin(hot))
-        versions = _versions_by_window(distinct.where(~F.col("filename").isin(hot))).unionByName(_versions_by_global_order(spread))
-    else:
-        versions = _versions_by_window(distinct)
-    return versions.select(
-        "filename",
-        F.col("version").cast("int").alias("version"),
-        "cik",
-        "company_name",
-        "form_type",
-        "date_filed",
-        "loaded_at",
-        "index_file_date",
-        "line_no",
-        "valid_to",
-        "is_current",
-    )
-
-
 def staging_changes_between(raw: DataFrame, before: dt.datetime | str | Column, after: dt.datetime | str | Column) -> DataFrame:
     """Filings whose staging row differs between two moments: 'added', 'removed' or 'changed'.
 
@@ -179,22 +93,6 @@ STAGING_PROJECTION_SQL = """
 SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date FROM filing_raw
 """
 
-FILING_VERSIONS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM filing_raw WHERE filename IS NOT NULL),
-v AS (
-  SELECT *, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_to,
-         lead(1) OVER w IS NULL AS is_current
-  FROM d
-  WINDOW w AS (PARTITION BY filename ORDER BY loaded_at NULLS FIRST, index_file_date NULLS FIRST,
-               line_no NULLS FIRST, cik NULLS FIRST, company_name NULLS FIRST,
-               form_type NULLS FIRST, date_filed NULLS FIRST)
-)
-SELECT filename, CAST(version AS INTEGER) AS version, cik, company_name, form_type, date_filed,
-       loaded_at, index_file_date, line_no, valid_to, is_current
-FROM v
-"""
-
-
 def staging_as_of_sql(as_of: str) -> str:
     return f"""
 SELECT cik, company_name, form_type, date_filed, filename, loaded_at, index_file_date

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingdesk.functions.clock import ntz
-from filingdesk.functions.text import count_pipes, field, is_header, is_record, pipe_parts, unicode_trim
+from filingdesk.functions.rules import FILENAME_PREFIX
+from filingdesk.functions.text import PIPE, count_pipes, field, is_header, is_record, pipe_parts, unicode_trim
 from filingdesk.schema import RAW_COLUMNS, RECORD_COLUMNS
 
 _PARTS = "_parts"
@@ -69,6 +70,22 @@ def parse_lines(lines: DataFrame, loaded_at: dt.datetime | str | Column, line: s
     return stamp_lineage(records(lines, line), loaded_at)
 
 
+def recover_piped_names(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The filings of lines whose company name holds pipes, which shift the later fields.
+
+    The path of a filing is known by its beginning.  It is searched from the fifth field on, and the form
+    and filing date are the two fields before it; what is left between them and the first field is the
+    name.  Lines whose path is the fifth field are in order and give no row, as do headers.
+    """
+    raw = F.split("line", PIPE, -1)
+    found = lines.where((count_pipes("line") > 4) & F.contains("line", F.lit(FILENAME_PREFIX))).withColumn(_PARTS, raw)
+    paths = F.transform(F.slice(_PARTS, F.lit(5), F.size(_PARTS)), lambda x: unicode_trim(x).startswith(FILENAME_PREFIX))
+    found = found.withColumn("_at", F.array_position(paths, True).cast("int") + 4).where((F.col("_at") > 5) & ~is_header(F.col(_PARTS)))
+    before = lambda n: unicode_trim(F.get(_PARTS, F.col("_at") - 1 - n))
+    name = unicode_trim(F.array_join(F.slice(_PARTS, F.lit(2), F.col("_at") - 4), "|"))
+    return found.select(*keep, unicode_trim(F.get(_PARTS, F.lit(0))).alias("cik"), name.alias("company_name"), before(2).alias("form_type"), before(1).alias("date_filed"), before(0).alias("filename"))
+
+
 def reject_reason(line: str | Column = "line") -> Column:
     """Why a line yields no record: 'no_pipe', 'short', 'header', or NULL for a record."""
     c = F.col(line) if isinstance(line, str) else line

@@ -29,22 +29,22 @@ DEFAULT_PEOPLE = [
 ]
 DEFAULT_GREETING = "Hello! :)"
 
-ROSTER_SCHEMA = "struct<number:int, people:array<struct<craft:string, name:string>>>"
-
-
 def _default_people() -> Column:
     return F.array(*[F.struct(F.lit(c).alias("craft"), F.lit(n).alias("name")) for c, n in DEFAULT_PEOPLE])
 
 
-def usable(status: Column, body: Column, parsed: Column) -> Column:
-    keys = F.json_object_keys(body)
-    return F.coalesce(
-        (status < 400)
-        & F.array_contains(keys, "number")
-        & F.array_contains(keys, "people")
-        & parsed["people"].isNotNull(),
-        F.lit(False),
-    )
+def whole_object(body: Column) -> Column:
+    """The text of the one JSON value that ``body`` is; NULL if it is none or other text follows."""
+    # A parser stops after the first value.  With another one behind it in a list, both must be read.
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1)) == "0"), F.get(both, F.lit(0)))
+
+
+def listed_people(roster: Column) -> Column:
+    """Craft and name of each element of ``people``, NULL for elements that are no objects."""
+    people = F.from_json(roster, "struct<people: array<variant>>")["people"]
+    text = lambda x, path: F.try_variant_get(x, path, "string")
+    return F.transform(people, lambda x: F.struct(text(x, "$.craft").alias("craft"), text(x, "$.name").alias("name")))
 
 
 def json_flatten(payloads: DataFrame) -> DataFrame:
@@ -53,12 +53,13 @@ def json_flatten(payloads: DataFrame) -> DataFrame:
     ``number`` is taken as given, even when it differs from the list's length.  An empty list
     gives no rows.  ``is_default`` marks rows of the fallback roster.
     """
-    parsed = F.from_json(F.col("body"), ROSTER_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = usable(F.col("status"), F.col("body"), F.col("_parsed"))
-    with_roster = payloads.withColumn("_parsed", parsed).select(
+    has_number = F.array_contains(F.json_object_keys("_roster"), "number")
+    ok = F.coalesce((F.col("status") < 400) & has_number & F.col("_listed").isNotNull(), F.lit(False))
+    read = payloads.withColumn("_roster", whole_object(F.col("body"))).withColumn("_listed", listed_people(F.col("_roster")))
+    with_roster = read.select(
         "payload_id",
-        F.when(ok, F.get_json_object("body", "$.number").try_cast("int")).otherwise(F.lit(DEFAULT_NUMBER)).alias("number"),
-        F.when(ok, F.col("_parsed.people")).otherwise(_default_people()).alias("_people"),
+        F.when(ok, F.get_json_object("_roster", "$.number").try_cast("int")).otherwise(F.lit(DEFAULT_NUMBER)).alias("number"),
+        F.when(ok, F.col("_listed")).otherwise(_default_people()).alias("_people"),
         (~ok).alias("is_default"),
     )
     return with_roster.select(

@@ -80,6 +80,14 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
                 raise
 
 
+def register_raw_files(spark: SparkSession, name: str, location: str) -> None:
+    """Name Parquet files of raw rows, as an earlier load left them, as a table, without copying them."""
+    if "'" in location:
+        raise ValueError("location must not contain quotes")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA)
+    spark.sql(f"CREATE TABLE {checked_name(name)} ({fields}) USING parquet LOCATION '{location}'")
+
+
 def scan_raw(spark: SparkSession, name: str) -> DataFrame:
     """Scan the raw table by name, columns in their published order."""
     return spark.table(checked_name(name)).select(RAW_COLUMNS)

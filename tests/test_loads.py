@@ -106,14 +106,30 @@ def test_staging_ignores_row_order(spark, data_dir):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
-def test_versions_of_large_groups_match_the_window_route(spark, data_dir):
-    from filingdesk.operators.dedup import filing_versions, hot_filenames
-
-    raw = spark.read.parquet(f"{data_dir}/odd/filing_raw.parquet")
-    assert hot_filenames(raw.where(F.col("filename").isNotNull()), 3).count() > 0
-    plain = filing_versions(raw)
-    spread = filing_versions(raw, hot_rows=3)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
+def test_versions_of_a_filename_in_many_tasks(spark, data_dir):
+    """Half of the rows have one filename, some are repeated, and tasks hold a handful of rows each."""
+    from filingdesk.operators.versions import FILING_VERSIONS_SQL, filing_versions
+    from filingdesk.schema import RAW_COLUMNS
+    from tests.oracle import duck, rows_of_spark, rows_of_sql
+
+    raw = spark.read.parquet(f"{data_dir}/odd/filing_raw.parquet").select(RAW_COLUMNS)
+    raw = raw.withColumn("filename", F.when(F.crc32(F.col("company_name").cast("binary")) % 2 == 0, "one").otherwise(F.col("filename")))
+    raw = raw.union(raw.limit(60)).checkpoint()
+    con = duck(f"{data_dir}/odd")
+    con.register("rows", raw.toArrow())
+    con.execute("CREATE OR REPLACE TEMP VIEW filing_raw AS SELECT * FROM rows")
+    want = rows_of_sql(con, FILING_VERSIONS_SQL)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, rows_a_batch in (("1", "7"), ("90", "10000"), ("40", "3")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_a_batch)
+            assert rows_of_spark(filing_versions(raw)) == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
 
 
 def test_table_persists_across_registrations(spark):

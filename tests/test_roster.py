@@ -36,6 +36,11 @@ PAYLOADS = [
     (8, 200, '{"number": 0, "people": []}'),
     (9, 200, '{"number": 9, "people": [{"craft": null, "name": "N\\u00e9e", "extra": 1}]}'),
     (10, 200, '{\n  "number": 1,\n  "people": [\n    {"name": "Pretty", "craft": "P"}\n  ]\n}'),
+    (12, 200, '{"number": 2, "people": [{"craft": "A", "name": "Ann"}, 5, null, "x", "{\\"name\\": \\"no\\"}", [1]]}'),
+    (13, 200, '{"number": 1, "people": []} junk'),
+    (14, 200, '{"number": 1, "people": []}] , ['),
+    (15, 200, '{"number": 1, "people": []}, {"a": 1}'),
+    (16, 200, ' [{"number": 1, "people": []}] '),
     (11, 404, '{"number": 1, "people": [{"craft": "A", "name": "X"}]}'),
 ]
 
