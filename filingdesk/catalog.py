@@ -23,7 +23,7 @@ from filingdesk.operators import marts as facts
 from filingdesk.operators import parse as P
 from filingdesk.operators import roster, versions
 from filingdesk.plans import gates, load, marts, refetch, repair, staging
-from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
+from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
 from filingdesk.session import fresh_location, fresh_name
 from filingdesk.sources import archive
 from filingdesk.sources.archive import spread
@@ -645,17 +645,18 @@ def _run(queries) -> None:
 
 
 def stream_load_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines streamed into a raw table (rejects to a quarantine sink); the table read back."""
-    base = fresh_location(spark, "stream_load")
-    _run(jobs.stream_load_lines(_lines_stream(spark, folder), f"{base}/raw", f"{base}/rejects", f"{base}/_checkpoints", available_now=True))
-    # The declared schema keeps the partition column a string (discovery would make it a number).
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{base}/raw").select(RAW_COLUMNS)
+    """Landed lines streamed into a new raw table (rejects to a quarantine sink); the table read back."""
+    base, name = fresh_location(spark, "stream_load"), fresh_name("stream_load")
+    create_raw_table(spark, name, f"{base}/raw")
+    _run(jobs.stream_load_lines(_lines_stream(spark, folder), name, f"{base}/rejects", f"{base}/_checkpoints", available_now=True))
+    return scan_raw(spark, name)
 
 
 def stream_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Staging kept current from the raw table read as a stream; the table read back."""
     base = fresh_location(spark, "stream_staging")
-    staging.materialize_staging(spark, read_raw(spark, folder).limit(0), f"{base}/staging")
+    raw = read_raw(spark, folder)
+    staging.materialize_staging(spark, raw.limit(0), f"{base}/staging", staging.buckets_for(raw.count()))
     _run(jobs.stream_staging_upsert(_raw_stream(spark, folder), f"{base}/staging", f"{base}/_checkpoints", available_now=True))
     return staging.read_staging_table(spark, f"{base}/staging")
 

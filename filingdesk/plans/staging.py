@@ -8,10 +8,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from filingdesk.operators.checks import with_reasons
-from filingdesk.operators.dedup import LATEST_ORDER_SQL
-from filingdesk.schema import FILING_COLUMNS, RAW_SCHEMA
+from filingdesk.operators.dedup import LATEST_ORDER_SQL, latest_per_key
+from filingdesk.schema import FILING_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from filingdesk.session import fresh_name
 from filingdesk.sources.tables import checked_name
 
 
@@ -57,71 +59,102 @@ def read_clean(spark: SparkSession, location: str) -> DataFrame:
 
 
 # --- Materialised staging kept by upserts ---------------------------------------------------
+#
+# Rows lie in buckets by a hash of their filename.  A merge writes the buckets it touches to a new folder and
+# then adds one file to the log, which says where each bucket lies now.  Until that file is there, readers
+# see the table as it was, and nothing that they read is ever replaced.
 
-# Staging rows are spread over this many hash buckets of ``filename``; a merge rewrites only the
-# buckets its batch touches.
-STAGING_BUCKETS = 64
+# A bucket of so many rows takes about 100 MB.
+BUCKET_ROWS = 1_000_000
+LOG_SCHEMA = "version long, buckets int, bucket int, folder string"
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int")
+def buckets_for(rows: int) -> int:
+    """How many buckets a staging table of so many rows should have."""
+    return rows // BUCKET_ROWS + 1
 
 
-def _latest_raw(rows: DataFrame) -> DataFrame:
-    from filingdesk.operators.dedup import latest_per_key
-    from filingdesk.schema import RAW_COLUMNS
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
 
-    return latest_per_key(rows.select(RAW_COLUMNS))
 
+def _log(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{location}/log")
 
-def _latest_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Latest row per filename, laid out so that each bucket is written by one task.
 
-    Rows are first reduced per filename (the partial limit before that shuffle cuts a hot key
-    down), then shuffled by bucket; the second window needs no further exchange because the
-    bucket determines the filename's partition.
-    """
-    from filingdesk.operators.dedup import latest_per_key
+def stored_buckets(spark: SparkSession, location: str) -> int:
+    """The number of buckets that the table was made with."""
+    return _log(spark, location).agg(F.max("buckets")).first()[0]
+
 
-    return latest_per_key(_latest_raw(rows).withColumn("bucket", _bucket(buckets)).repartition("bucket"), ["bucket", "filename"])
+def _commit(spark: SparkSession, rows: DataFrame, location: str, buckets: int, version: int, touched: list[int]) -> None:
+    """Write buckets, one task for each, then log them in one file."""
+    folder = fresh_name(f"rows-{version}")
+    latest = latest_per_key(rows.repartition("bucket"), ["bucket", "filename"])
+    latest.write.partitionBy("bucket").parquet(f"{location}/{folder}")
+    entries = [(version, buckets, b, folder) for b in touched] or [(version, buckets, None, None)]
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location}/log")
 
 
-def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buckets: int = STAGING_BUCKETS) -> None:
-    """Write staging (with ``line_no``, needed to order later merges) partitioned by bucket, to a
-    new location (an existing one is never replaced)."""
-    _latest_by_bucket(raw, buckets).write.mode("errorifexists").partitionBy("bucket").parquet(location)
+def _touched(rows: DataFrame) -> list[int]:
+    """The buckets of these rows; one small row for each reaches the driver."""
+    return sorted(r[0] for r in rows.select("bucket").distinct().collect())
 
 
-def _stored(spark: SparkSession, location: str) -> DataFrame:
-    from pyspark.sql import types as T
+def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buckets: int | None = None) -> None:
+    """Write staging (with ``line_no``, needed to order later merges) as a table at a new location.
+
+    ``buckets`` follows from the number of rows unless given; a table that starts small and will grow
+    should be given more.  It is stored with the table.
+    """
+    buckets = buckets or buckets_for(raw.count())
+    rows = _with_bucket(latest_per_key(raw.select(RAW_COLUMNS)), buckets)
+    if _exists(spark, location):
+        raise FileExistsError(f"there is a staging table at {location}")
+    _commit(spark, rows, location, buckets, 0, _touched(_with_bucket(raw, buckets)))
 
 
-    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType(), True)])
-    return spark.read.schema(schema).parquet(location)
+def _exists(spark: SparkSession, location: str) -> bool:
+    try:
+        return bool(_log(spark, location).take(1))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+
+
+def _stored(spark: SparkSession, location: str, buckets: list[int] | None = None) -> DataFrame:
+    """The newest rows of all buckets or of some."""
+    newest = _log(spark, location).where("bucket is not null").groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
+    if buckets is not None:
+        newest = newest.where(F.col("bucket").isin(buckets))
+    # One path for each bucket.
+    paths = [f"{location}/{r.folder}/bucket={r.bucket}" for r in newest.collect()]
+    return spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
+    """The staging table as the last finished merge left it."""
     return _stored(spark, location).select(*FILING_COLUMNS)
 
 
-def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buckets: int = STAGING_BUCKETS) -> int:
+def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buckets: int | None = None) -> int:
     """Upsert a batch of raw rows into the materialised staging table.
 
-    Per filename, a batch row replaces the stored row only when it is greater in the staging
-    order, so merging the same batch again changes nothing and late rows with a smaller key
-    never win.  Only the buckets the batch touches are read and rewritten (dynamic partition
-    overwrite); the merged rows are checkpointed first so the write never reads the folder it
-    replaces.  The number of buckets should grow with the table (about 1 GB per bucket), since a
-    merge rewrites whole buckets.  Returns the number of buckets rewritten.
+    Per filename, a batch row replaces the stored row only when it is greater in the staging order, so
+    merging the same batch again changes nothing and late rows with a smaller key never win.  The batch
+    is reduced to one row per filename first; then stored rows of the buckets it touches are shuffled
+    and written once.  There may be one merge at a time.  ``buckets``, if given, must be the number that the
+    table was made with.  Returns the number of buckets rewritten.
     """
-    from filingdesk.schema import RAW_COLUMNS
-
-    touched = sorted(r[0] for r in batch.select(_bucket(buckets).alias("b")).distinct().collect())
+    known = _log(spark, location).agg(F.max("buckets").alias("buckets"), F.max("version").alias("version")).first()
+    if buckets not in (None, known.buckets):
+        raise ValueError(f"the staging table has {known.buckets} buckets, not {buckets}")
+    touched = _touched(_with_bucket(batch, known.buckets))
     if not touched:
         return 0
-    stored = _stored(spark, location).where(F.col("bucket").isin(touched)).select(*RAW_COLUMNS)
-    merged = _latest_by_bucket(stored.unionByName(_latest_raw(batch)), buckets).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location)
+    rows = _stored(spark, location, touched).select(RAW_COLUMNS).unionByName(latest_per_key(batch.select(RAW_COLUMNS)))
+    _commit(spark, _with_bucket(rows, known.buckets), location, known.buckets, known.version + 1, touched)
     return len(touched)
 
 

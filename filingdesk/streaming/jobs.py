@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from filingdesk.functions import rules as R
+from filingdesk.functions.clock import ntz
 from filingdesk.operators.parse import parse_lines, parse_rejects
-from filingdesk.plans.staging import STAGING_BUCKETS, merge_into_staging
+from filingdesk.plans.staging import merge_into_staging
+from filingdesk.sources.tables import append_raw, scan_raw
 
 
 def batch_time_utc() -> Column:
@@ -24,26 +27,47 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _load_once(table: str, batches: str):
+    """Append a micro-batch of lines to the raw table ``table``, also when it is run again after a stop.
+
+    The load time of a batch is written under ``batches`` before its rows.  All its rows carry it and no
+    others do, so a batch that is run again first looks for them in the table.
+    """
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        spark, record = lines.sparkSession, f"{batches}/batch={batch_id}"
+        try:
+            stamp = spark.read.schema("loaded_at timestamp_ntz").parquet(record).first()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            stamp = None
+        if stamp is None:
+            spark.range(1).select(batch_time_utc().alias("loaded_at")).write.mode("append").parquet(record)
+            stamp = spark.read.schema("loaded_at timestamp_ntz").parquet(record).first()
+        elif scan_raw(spark, table).where(F.col("loaded_at") == F.lit(stamp.loaded_at)).take(1):
+            return
+        append_raw(parse_lines(lines, ntz(stamp.loaded_at)), table)
+
+    return load
+
+
 def stream_load_lines(
     lines: DataFrame,
-    raw_location: str,
+    table: str,
     rejects_location: str,
     checkpoint_root: str,
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Parse landed lines into the raw table as they arrive; dropped lines go to a quarantine sink.
+    """Parse landed lines into the raw table ``table`` of the catalog as they arrive; dropped lines go to a
+    quarantine sink.
 
-    Both sinks are file sinks with their own checkpoints: a restart neither loses nor repeats a
-    line.  Records are appended partitioned by ``index_file_date``, stamped with the batch time.
+    Rows that the table already holds stay.  Each query has its own checkpoint, and a restart neither
+    loses nor repeats a line.  Records are stamped with the time of their batch.
     """
-    records = parse_lines(lines, batch_time_utc())
     loads = _trigger(
-        records.writeStream.format("parquet")
-        .option("path", raw_location)
-        .option("checkpointLocation", f"{checkpoint_root}/records")
-        .partitionBy("index_file_date")
-        .outputMode("append"),
+        lines.writeStream.foreachBatch(_load_once(table, f"{checkpoint_root}/batches")).option("checkpointLocation", f"{checkpoint_root}/records"),
         available_now,
         interval,
     ).start()
@@ -62,7 +86,6 @@ def stream_staging_upsert(
     raw: DataFrame,
     staging_location: str,
     checkpoint_root: str,
-    buckets: int = STAGING_BUCKETS,
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -73,7 +96,7 @@ def stream_staging_upsert(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_staging(batch.sparkSession, batch, staging_location, buckets)
+        merge_into_staging(batch.sparkSession, batch, staging_location)
 
     writer = raw.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint_root}/staging")
     return _trigger(writer, available_now, interval).start()

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from filingdesk import catalog
 from filingdesk.operators.dedup import build_staging
 from filingdesk.plans import staging
-from filingdesk.schema import LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from filingdesk.session import fresh_location
+from filingdesk.plans.load import load_lines
+from filingdesk.schema import LINES_SCHEMA, RAW_SCHEMA
+from filingdesk.session import fresh_location, fresh_name
+from filingdesk.sources.tables import create_raw_table, scan_raw
 from filingdesk.streaming import jobs
 
 
@@ -43,8 +46,24 @@ def test_merge_equals_full_staging_and_is_idempotent(spark, data_dir):
     once = rows(staging.read_staging_table(spark, location))
     assert once == rows(build_staging(raw))
     staging.merge_into_staging(spark, later, location, buckets=8)
-    staging.merge_into_staging(spark, raw.where(F.col("loaded_at") <= cut), location, buckets=8)
+    staging.merge_into_staging(spark, raw.where(F.col("loaded_at") <= cut), location)
     assert rows(staging.read_staging_table(spark, location)) == once
+    with pytest.raises(ValueError, match="8 buckets, not 4"):
+        staging.merge_into_staging(spark, later, location, buckets=4)
+    with pytest.raises(FileExistsError):
+        staging.materialize_staging(spark, raw, location)
+
+
+def test_a_failed_merge_leaves_the_staging_table_as_it_was(spark, data_dir):
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/odd/filing_raw.parquet")
+    location = fresh_location(spark, "failed_merge")
+    staging.materialize_staging(spark, raw, location, buckets=3)
+    before = rows(staging.read_staging_table(spark, location))
+    # Column values that fail while they are written, as those of a broken source would.
+    broken = raw.withColumn("company_name", F.when(F.col("line_no") % 7 == 3, F.raise_error(F.lit("made-up failure"))).otherwise("new"))
+    with pytest.raises(Exception, match="made-up failure"):
+        staging.merge_into_staging(spark, broken.withColumn("loaded_at", F.lit("2050-01-01 00:00:00").cast("timestamp_ntz")), location)
+    assert rows(staging.read_staging_table(spark, location)) == before
 
 
 def _land(spark, folder, name, data):
@@ -56,23 +75,40 @@ def test_stream_load_restart_neither_loses_nor_repeats(spark, scratch):
     os.makedirs(landing)
     lines = [("f1", "20240102", i, f"{i}|A{i}|4|20240102|edgar/data/{i}.txt") for i in range(5)] + [("f1", "20240102", 9, "header-less junk")]
     _land(spark, landing, "part1", lines[:3])
-    base = fresh_location(spark, "stream_test")
+    base, table = fresh_location(spark, "stream_test"), fresh_name("stream_test")
+    create_raw_table(spark, table, f"{base}/raw")
+    load_lines(spark, table, spark.createDataFrame([("20240102", 77, "7|There before|4|d|f")], "index_file_date string, line_no long, line string"), "2024-01-01 00:00:00")
 
     def run():
         stream = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(landing)
-        for q in jobs.stream_load_lines(stream, f"{base}/raw", f"{base}/rejects", f"{base}/ck", available_now=True):
+        for q in jobs.stream_load_lines(stream, table, f"{base}/rejects", f"{base}/ck", available_now=True):
             q.awaitTermination()
 
     run()
     _land(spark, landing, "part2", lines[3:])
     run()
     run()
-    got = spark.read.parquet(f"{base}/raw").select(RAW_COLUMNS)
-    assert sorted(r["line_no"] for r in got.collect()) == [0, 1, 2, 3, 4]
+    got = scan_raw(spark, table)
+    assert sorted(r["line_no"] for r in got.collect()) == [0, 1, 2, 3, 4, 77]
     assert all(r["loaded_at"] is not None for r in got.collect())
     assert [r["reason"] for r in spark.read.parquet(f"{base}/rejects").collect()] == ["no_pipe"]
 
 
+def test_a_batch_that_is_run_again_adds_nothing(spark):
+    table, batches = fresh_name("again"), fresh_location(spark, "again_batches")
+    create_raw_table(spark, table, fresh_location(spark, "again"))
+    lines = lambda n: spark.createDataFrame([("f", "20240102", n, f"{n}|A|4|d|f{n}"), ("f", "20240102", 50, "junk")], LINES_SCHEMA)
+    load = jobs._load_once(table, batches)
+    for batch_id in (0, 0, 1, 0, 1):
+        load(lines(batch_id), batch_id)
+    assert sorted(r.line_no for r in scan_raw(spark, table).collect()) == [0, 1]
+    # Stopped between the record of the batch and its rows: they are added when it is run again.
+    spark.range(1).select(jobs.batch_time_utc().alias("loaded_at")).write.parquet(f"{batches}/batch=2")
+    load(lines(2), 2)
+    load(lines(2), 2)
+    assert sorted(r.line_no for r in scan_raw(spark, table).collect()) == [0, 1, 2]
+
+
 def test_stream_counts_survive_restart(spark, scratch, data_dir):
     src = os.path.join(scratch, "raw_stream")
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/sf0.001/filing_raw.parquet")
@@ -122,16 +158,17 @@ def test_stream_load_time_is_utc_in_any_session_zone(spark, scratch):
     landing = os.path.join(scratch, "landing_tz")
     os.makedirs(landing)
     _land(spark, landing, "part1", [("f1", "20240102", 0, "1|A|4|20240102|edgar/data/1.txt")])
-    base = fresh_location(spark, "stream_tz")
+    base, table = fresh_location(spark, "stream_tz"), fresh_name("stream_tz")
+    create_raw_table(spark, table, f"{base}/raw")
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         before = utc_now()
         stream = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
-        for q in jobs.stream_load_lines(stream, f"{base}/raw", f"{base}/rejects", f"{base}/ck", available_now=True):
+        for q in jobs.stream_load_lines(stream, table, f"{base}/rejects", f"{base}/ck", available_now=True):
             q.awaitTermination()
         after = utc_now()
-        stamp = spark.read.schema(RAW_SCHEMA).parquet(f"{base}/raw").collect()[0]["loaded_at"]
+        stamp = scan_raw(spark, table).collect()[0]["loaded_at"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before - dt.timedelta(seconds=1) <= stamp <= after + dt.timedelta(seconds=1)
