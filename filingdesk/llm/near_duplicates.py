@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingdesk.llm.components import connected_components
+from filingdesk.llm.components import connected_components, settled
 from filingdesk.llm.textarrays import BASE, Texts, flat, mixed, shingles, sliced
 
 #: Two sets of similarity 0.8 share no band once in 20,000 times.
@@ -156,18 +156,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         stars = members.join(leader, "band").where("root <> other").select("a", F.col("set_id").alias("b")).distinct()
         stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").withColumn("different", _different("x", "y")).where(F.col("different") <= MOST_DIFFERENT)
         nearest = stars.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b")
-        nearest = nearest.checkpoint()
-        links = links.union(confirmed(nearest, sets_of(nearest.selectExpr("a set_id").union(nearest.select("b"))))).checkpoint()
+        nearest = settled(nearest)
+        links = settled(links.union(confirmed(nearest, sets_of(nearest.selectExpr("a set_id").union(nearest.select("b"))))))
         roots = connected_components(links)
 
-    members = apart(roots).checkpoint()
+    members = settled(apart(roots))
     full = sets_of(members).checkpoint()
     whole = full.select("set_id", "parity", F.size("found").alias("n")).dropDuplicates(["set_id"])
     rest = members.join(bits, "set_id").join(whole, "set_id")
     x, y = rest.toDF(*(f"{c}_x" for c in rest.columns)), rest.toDF(*(f"{c}_y" for c in rest.columns))
     near = (F.col("band_x") == F.col("band_y")) & (F.col("root_x") < F.col("root_y")) & (_different("bits_x", "bits_y") <= MOST_DIFFERENT)
     near &= (100 + percent) * _different("parity_x", "parity_y", WHOLE_BITS) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
-    pairs = x.join(y, near).selectExpr("set_id_x a", "set_id_y b").distinct().checkpoint()
+    pairs = settled(x.join(y, near).selectExpr("set_id_x a", "set_id_y b").distinct())
     roots = connected_components(links.union(confirmed(pairs, full)))
 
     known = nodes.select("set_id", "doc_id").join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
