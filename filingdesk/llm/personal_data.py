@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -46,15 +47,18 @@ BEFORE = 40
 SURE = 0.9
 
 
-def located(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (start, end, found), in characters from 0."""
+def located(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> Column:
+    """The wanted matches of a pattern as (start, end, found), in characters from 0.
+
+    The list is copied for each match that it takes, so the many that aren't wanted are left out at once."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,found:string>>) as spans)")
 
     def step(state: Column, pair: Column) -> Column:
         start = state.at + F.length(pair["0"])
         end = start + F.length(pair["1"])
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("found")))).alias("spans"))
+        longer = F.concat(state.spans, F.array(F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("found"))))
+        return F.struct(end.alias("at"), F.when(wanted(pair["1"]), longer).otherwise(state.spans).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("0"), found.alias("1"))
     return F.aggregate(pairs, empty, step, lambda state: state.spans)
@@ -85,18 +89,23 @@ def only_valid(kind: str) -> Column:
     return F.filter(kind, lambda x: valid(kind, x.found))
 
 
+def likely(kind: str, found: Column) -> Column:
+    """Whether a match can count at all: card numbers also with a wrong check digit."""
+    return F.length(digits(found)).between(12, 19) if kind == "card" else valid(kind, found)
+
+
 def _spans(kind: str, text: Column, pattern: str, needed: str) -> Column:
     none = F.expr("cast(array() as array<struct<start:int,end:int,found:string>>)")
-    return F.when(F.contains(text, F.lit(needed)) & text.rlike(pattern), located(text, pattern)).otherwise(none)
+    return F.when(F.contains(text, F.lit(needed)) & text.rlike(pattern), located(text, pattern, lambda x: likely(kind, x))).otherwise(none)
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """doc_id and ``finds``: kind, start, end, whether strict, and the votes and shape of each find."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     text = F.col("text")
-    rows = rows.select("doc_id", "text", *[_spans(k, text, STRICT[k], NEEDED[k]).alias(k) for k in KINDS], *[_spans(k, text, p, "").alias(f"loose_{k}") for k, p in LOOSE.items()])
+    rows = rows.select("doc_id", "text", *[_spans(k, text, STRICT[k], NEEDED[k]).alias(k) for k in KINDS], *[_spans("", text, p, "").alias(f"loose_{k}") for k, p in LOOSE.items()])
     # Card numbers with a wrong check digit are loose finds.
-    shaped = F.filter("card", lambda x: F.length(digits(x.found)).between(13, 19) & ~valid("card", x.found) & digits(x.found).rlike(KNOWN_ISSUER))
+    shaped = F.filter("card", lambda x: F.length(digits(x.found)).between(13, 19) & ~valid("card", x.found))
     rows = rows.withColumn("loose_card", shaped)
     for kind in KINDS:
         rows = rows.withColumn(kind, only_valid(kind))
