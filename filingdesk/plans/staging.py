@@ -64,14 +64,14 @@ def read_clean(spark: SparkSession, location: str) -> DataFrame:
 # then adds one file to the log, which says where each bucket lies now.  Until that file is there, readers
 # see the table as it was, and nothing that they read is ever replaced.
 
-# A bucket of so many rows takes about 100 MB.
-BUCKET_ROWS = 1_000_000
+# A bucket of so many rows takes about 100 MB; small tables have some buckets too, which are written side by side.
+BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
 LOG_SCHEMA = "version long, buckets int, bucket int, folder string"
 
 
 def buckets_for(rows: int) -> int:
     """How many buckets a staging table of so many rows should have."""
-    return rows // BUCKET_ROWS + 1
+    return rows // BUCKET_ROWS + LEAST_BUCKETS
 
 
 def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
