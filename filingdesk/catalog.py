@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingdesk.operators import aggregates as A
-from filingdesk.operators import amendments, approx
+from filingdesk.operators import amendments, approx, documents, histories
 from filingdesk.operators import checks as C
 from filingdesk.operators import dedup as D
 from filingdesk.operators import marts as facts
 from filingdesk.operators import parse as P
 from filingdesk.operators import roster, versions
-from filingdesk.plans import gates, load, marts, refetch, repair, staging
+from filingdesk.plans import gates, load, marts, refetch, release, repair, staging
 from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
 from filingdesk.session import fresh_location, fresh_name
 from filingdesk.sources import archive
@@ -466,6 +466,22 @@ def build_filing_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.build_filing_mart(spark, _staging(spark, folder), "marts", fresh_location(spark, "marts"))
 
 
+def filer_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filer's history on staging, written as JSON documents of up to 1000 filings and read back."""
+    return release.release_filer_histories(spark, _staging(spark, folder), fresh_location(spark, "histories"))
+
+
+def release_index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging written as one plain index file per day; the written list of their sizes and checksums."""
+    released = release.release_index_files(spark, _staging(spark, folder), fresh_location(spark, "release"))
+    return released.select("index_file_date", "rows", "bytes", "sha256")
+
+
+def document_download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Address and second of request of every filing's document, ten in each second."""
+    return documents.document_download_plan(read_raw(spark, folder))
+
+
 def replace_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines loaded into a copy of the raw table, replacing their days; the table read back."""
     name = _seeded_raw_table(spark, folder, "replace_partition")
@@ -562,6 +578,9 @@ DUCKDB_SQL: dict[str, str] = {
     "amendment_chain_by_accession": amendments.amendment_chain_by_accession_sql(_STAGING),
     "repair_double_loads": repair.REPAIRED_SQL,
     "build_filing_mart": facts.filing_facts_sql(_STAGING),
+    "filer_histories": histories.filer_histories_sql(_STAGING),
+    "release_index_files": release.release_index_files_sql(_STAGING),
+    "document_download_plan": documents.DOCUMENT_DOWNLOAD_PLAN_SQL,
     "json_flatten": roster.json_flatten_sql(),
     "volume_forecast": A.volume_forecast_sql(),
     "archive_write": "SELECT archive_key, index_file_date, content FROM index_archive",

@@ -13,11 +13,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingdesk.functions.clock import ntz
 from filingdesk.operators.parse import parse_lines
 from filingdesk.schema import RECORD_COLUMNS
 from filingdesk.sources.archive import day_lines, read_index_files
+from filingdesk.sources.bulk import read_bulk_history
 from filingdesk.sources.manifest import valid_requested_days
-from filingdesk.sources.tables import replace_days, scan_raw
+from filingdesk.sources.tables import append_raw, replace_days, scan_raw
 
 
 class MissingIndex(RuntimeError):
@@ -65,6 +67,20 @@ def load_idx_files(spark: SparkSession, table: str, path: str, loaded_at: dt.dat
     return load_index(spark, table, read_index_files(spark, path).where(F.col("index_file_date").isNotNull()), loaded_at)
 
 
+def load_bulk_history(spark: SparkSession, table: str, path: str, loaded_at: dt.datetime | str | Column) -> None:
+    """Add the filings of the bulk archive's ZIP files under ``path`` that the raw table ``table`` doesn't have.
+
+    A filing is there if any row has its filename; rows already in the table stay as they are.  A filing that
+    the documents list in several ways gives a row for each.  New rows have no line number.  Loading the same files
+    again adds nothing.
+    """
+    listed = read_bulk_history(spark, path).distinct()
+    held = scan_raw(spark, table).select(F.col("filename").alias("held")).distinct()
+    missing = listed.join(held, F.col("filename").eqNullSafe(F.col("held")), "left_anti")
+    stamp = loaded_at if isinstance(loaded_at, Column) else ntz(loaded_at)
+    append_raw(missing.select("*", stamp.alias("loaded_at"), F.lit(None).cast("long").alias("line_no")).checkpoint(), table)
+
+
 def load_lines(
     spark: SparkSession,
     table: str,

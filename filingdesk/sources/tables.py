@@ -43,7 +43,7 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _check_day(day: str) -> str:
+def checked_day(day: str) -> str:
     if not isinstance(day, str) or not _DAY.match(day):
         raise ValueError(f"not a usable index day: {day!r}")
     return day
@@ -97,9 +97,10 @@ def append_raw(df: DataFrame, name: str) -> None:
     """Append rows to the raw table (used to seed it from an existing copy).
 
     Rows are range-partitioned by (day, line) first, so each task writes a few neighbouring days
-    in line order, and a very large day is split over several tasks instead of one.
+    in line order, and a very large day is split over several tasks instead of one.  Filenames split a
+    day without line numbers.
     """
-    laid_out = df.select(TABLE_ORDER).repartitionByRange("index_file_date", "line_no")
+    laid_out = df.select(TABLE_ORDER).repartitionByRange("index_file_date", "line_no", "filename")
     laid_out.write.insertInto(checked_name(name), overwrite=False)
 
 
@@ -112,7 +113,7 @@ def replace_days(spark: SparkSession, name: str, rows: DataFrame, days: Iterable
     without new rows alone.  Returns the days that received rows.
     """
     checked_name(name)
-    wanted = sorted({_check_day(d) for d in days})
+    wanted = sorted({checked_day(d) for d in days})
     if not wanted:
         return set()
     written = Observation(f"written_{name.replace('.', '_')}")
