@@ -3,7 +3,8 @@
 The strings of ``LENGTH`` bytes in a text are dealt out by the smallest 24-byte hash inside each, its
 anchor: equal strings have equal anchors, wherever they lie.  Strings next to each other that share an
 anchor are one fragment.  Documents are held in chunks of a few megabytes, and each chunk first tells
-the buckets only its anchors; fragments whose anchor occurs in one document alone go no further.
+only its anchors, to the buckets that they belong to; fragments whose anchor occurs in one document alone
+go no further.
 
 A bucket gets all fragments of its anchors, equal ones once from each chunk.  Where an anchor has
 several different fragments, they are put into a run-length Burrows-Wheeler index.  Its runs carry what a
@@ -221,6 +222,19 @@ def _binary(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.tobytes() for v in values], pa.binary())
 
 
+def anchors(table: pa.Table, buckets: int) -> pa.Table:
+    """For each bucket that a chunk has anchors for: their hashes, and which of them have many fragments."""
+    chunk = Chunk(table, contents=False)
+    keys, count = np.unique(chunk.key, return_counts=True)
+    place = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
+    short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    many = np.flatnonzero(count >= SOME)
+    edges = np.searchsorted(many, place)
+    filled = np.flatnonzero(np.diff(place))
+    counts = [np.stack([many[edges[b] : edges[b + 1]] - place[b], count[many[edges[b] : edges[b + 1]]]]) for b in filled]
+    return pa.table({"bucket": filled, "chunk": np.full(len(filled), table["chunk"][0].as_py()), "keys": _binary([short[place[b] : place[b + 1]] for b in filled]), "counts": _binary(counts)})
+
+
 def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """What is left of each row of ``docs`` (doc_id, text) without passages of earlier documents.
 
@@ -234,16 +248,6 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     chunks, buckets = total // CHUNK_BYTES + 1, total // (2 * CHUNK_BYTES) + 1
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
 
-    def anchors(table: pa.Table) -> pa.Table:
-        chunk = Chunk(table, contents=False)
-        keys, count = np.unique(chunk.key, return_counts=True)
-        place = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
-        short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        many = np.flatnonzero(count >= SOME)
-        edges = np.searchsorted(many, place)
-        counts = [np.stack([many[c:d] - a, count[many[c:d]]]) for a, c, d in zip(place, edges, edges[1:], strict=False)]
-        return pa.table({"bucket": np.arange(buckets), "chunk": np.full(buckets, table["chunk"][0].as_py()), "keys": _binary([short[a:b] for a, b in zip(place, place[1:], strict=False)]), "counts": _binary(counts)})
-
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
         keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
@@ -262,7 +266,8 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         crowded = np.empty(len(keys), bool)
         crowded[order] = (np.bincount(group, count[order]) >= CROWD)[group]
         marks = [_binary([np.packbits(m) if m.any() else m[:0] for m in np.split(x, split[:-1])]) for x in (several, crowded)]
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "several": marks[0], "crowded": marks[1]})
+        marked = pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "several": marks[0], "crowded": marks[1]})
+        return marked.filter(pa.array([x.any() for x in np.split(several | crowded, split[:-1])]))
 
     def candidates(table: pa.Table, seen: pa.Table) -> pa.Table:
         if not len(table):
@@ -287,11 +292,12 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         columns = [(chunk.key, single), (chunk.content, single), (chunk.doc, doc), (chunk.size + LENGTH - 1, none), (chunk.offset, none), (chunk.start, none)]
         key, content, doc, size, offset, start = (np.concatenate([c[sent], more]) for c, more in columns)
         order = np.argsort(key, kind="stable")
-        edges = np.searchsorted(bucket_of(key[order], buckets), np.arange(buckets + 1))
-        groups = [order[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        bucket = bucket_of(key[order], buckets)
+        filled, begin = np.unique(bucket, return_index=True)
+        groups = np.split(order, begin[1:]) if len(order) else []
         columns = [[c[g] for g in groups] for c in (key, content, doc, size.astype(np.uint8), offset.astype(np.uint8))]
         columns.append([_cut(chunk.texts.data, start[g], size[g]) for g in groups])
-        return pa.table([pa.array(np.arange(buckets)), pa.array(np.full(buckets, table["chunk"][0].as_py())), *map(_binary, columns)], schema=schema_sent)
+        return pa.table([pa.array(filled), pa.array(np.full(len(filled), table["chunk"][0].as_py())), *map(_binary, columns)], schema=schema_sent)
 
     def matched(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in table[name]]
@@ -314,7 +320,8 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
         found[size == 0] |= SINGLE
         split = np.cumsum([len(p) for p in parts])[:-1]
         some = [(c[f != 0], f[f != 0]) for c, f in zip(np.split(content, split), np.split(found, split), strict=True)]
-        return pa.table({"chunk": table["chunk"], "content": _binary([c for c, _ in some]), "bits": _binary([f.astype(np.uint32) for _, f in some])})
+        marks = pa.table({"chunk": table["chunk"], "content": _binary([c for c, _ in some]), "bits": _binary([f.astype(np.uint32) for _, f in some])})
+        return marks.filter(pa.array([len(c) > 0 for c, _ in some]))
 
     def cleaned(table: pa.Table, marks: pa.Table) -> pa.Table:
         if not len(table):
@@ -361,7 +368,7 @@ def remove_repeated(docs: DataFrame, with_text: bool = True) -> DataFrame:
     schema_sent = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("key", "content", "doc", "size", "offset", "data"))])
     schema_out = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), *[("kept", pa.string())] * with_text])
     by_chunk = rows.groupBy("chunk")
-    seen = by_chunk.applyInArrow(anchors, "bucket long, chunk long, keys binary, counts binary").groupBy("bucket").applyInArrow(repeated, "chunk long, bucket long, several binary, crowded binary")
+    seen = by_chunk.applyInArrow(lambda table: anchors(table, buckets), "bucket long, chunk long, keys binary, counts binary").groupBy("bucket").applyInArrow(repeated, "chunk long, bucket long, several binary, crowded binary")
     sent = by_chunk.cogroup(seen.groupBy("chunk")).applyInArrow(candidates, "bucket long, chunk long, key binary, content binary, doc binary, size binary, offset binary, data binary")
     marks = sent.groupBy("bucket").applyInArrow(matched, "chunk long, content binary, bits binary")
     return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(cleaned, SCHEMA + ", kept string" * with_text)
