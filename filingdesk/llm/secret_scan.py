@@ -47,6 +47,8 @@ RULES = (
     SecretRule("private_key", "-----BEGIN [A-Z]", b"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
 )
 BASE_KINDS = 3
+#: Bytes that the automaton reads one after the other.
+PIECE = 1024
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -148,20 +150,41 @@ class Automaton:
         back = (small[np.arange(len(small)) != self.hit] == 0).all(axis=0)
         self.resets = back[self.class_of]
 
+    def _read(self, codes: np.ndarray, start: np.ndarray, size: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The state after each of many pieces of the text, all read side by side from their given states."""
+        order = np.argsort(-size)
+        place, size, now = start[order], size[order], state[order]
+        active = len(size) - np.searchsorted(size[::-1], np.arange(size[0] if len(size) else 0), "right")
+        for step, n in enumerate(active):
+            now[:n] = self.table[now[:n] + codes[place[:n] + step]]
+        state[order] = now
+        return state
+
     def stretches(self, texts: Texts) -> list[tuple[int, int]]:
-        """Stretches of the texts in which a pattern occurs, in order."""
+        """Stretches of the texts in which a pattern occurs, in order.
+
+        Long ones are read in pieces side by side, at first each from the start state.  Where the piece before
+        ends in another state, a piece is read again from that one.  What is accepted from the start state is
+        accepted from every state, so pieces with a hit need no second reading.
+        """
         data = texts.data
         start = np.union1d(texts.at[:-1], np.flatnonzero(self.resets[data]) + 1)
         start = start[start < len(data)]
         size = np.diff(start, append=len(data))
-        order = np.argsort(-size)
-        place, size = start[order], size[order]
-        codes, state = self.class_of[data], np.zeros(len(place), np.int32)
-        active = len(size) - np.searchsorted(size[::-1], np.arange(size[0] if len(size) else 0), "right")
-        for step, n in enumerate(active):
-            state[:n] = self.table[state[:n] + codes[place[:n] + step]]
-        hits = order[state == self.hit * self.classes]
-        return [(int(start[k]), int(start[k + 1]) if k + 1 < len(start) else len(data)) for k in np.sort(hits)]
+        pieces = -(-size // PIECE)
+        owner = np.repeat(np.arange(len(start)), pieces)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        place = start[owner] + nth * PIECE
+        length, codes, hit = np.minimum(size[owner] - nth * PIECE, PIECE), self.class_of[data], self.hit * self.classes
+        entry, end = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32)
+        todo = np.arange(len(owner))
+        while len(todo):
+            end[todo] = self._read(codes, place[todo], length[todo], entry[todo])
+            before = np.where((nth == 0) | (np.roll(end, 1) == hit), 0, np.roll(end, 1))
+            todo = np.flatnonzero((before != entry) & (end != hit))
+            entry[todo] = before[todo]
+        hits = np.unique(owner[end == hit])
+        return [(int(start[k]), int(start[k] + size[k])) for k in hits]
 
 
 @cache
