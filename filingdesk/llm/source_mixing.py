@@ -6,26 +6,31 @@ block that is due first runs.  This fair schedule keeps every source within one
 any time, however many sources there are and however long the mix is.  A source that has run out leaves
 its slots to the others.
 
-The schedule knows only the sizes of the sources and is made in one place, a few numbers for each block.
+Weights are rounded to whole slots of a cycle, and the schedule of one cycle serves all of them: its length
+depends on the number of sources and the smallest weight, not on the amount of text.  Rows find their slots by joins.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import inf
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
 #: Rows that one task of the numbering takes, whatever source they are of.
 PART_ROWS = 20_000
+#: A cycle has at least the first number of slots, and up to the second if the smallest weight needs them.
+CYCLE, LONGEST_CYCLE = 1 << 16, 1 << 20
+#: Slots that a cycle has for each source on average, and for the smallest weight, if it can.
+SLOTS_EACH = 16
+#: Facts on so many sources at most are sent to every task; those on more are joined by a shuffle.
+FEW_SOURCES = 4096
 COLUMNS = ("block", "release_slot", "due_slot", "slot")
 LAST_SLOT = (1 << 63) - 1
 
@@ -62,6 +67,17 @@ def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[
     return dict(zip(names, rows, strict=True))
 
 
+def cycle_shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """Slots of each source in one cycle: within one of its weight's part, and at least one."""
+    exact = {s: Fraction(w) for s, w in sorted(weights.items()) if 0 < w < inf}
+    if not exact:
+        return {}
+    whole = sum(exact.values())
+    slots = max(CYCLE, min(LONGEST_CYCLE, int(SLOTS_EACH * whole / min(exact.values()))), SLOTS_EACH * len(exact))
+    ends = [round(slots * end / whole) for end in accumulate(exact.values(), initial=Fraction(0))]
+    return {s: max(1, end - start) for s, (start, end) in zip(exact, pairwise(ends), strict=True)}
+
+
 def named(source: str) -> Column:
     """A name of the source that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
@@ -80,32 +96,27 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     own = [c for c in docs.columns if c not in COLUMNS]
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     rows = docs.select(F.struct(*own).alias("row"), named("source").alias("name"), F.xxhash64("doc_id").alias("key"), chars.alias("chars"))
-    parts = rows.groupBy(F.col("name").alias("of")).agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    # Hash ranges of a source are numbered side by side; then each is moved behind those before it.
-    rows = rows.join(F.broadcast(parts), F.col("name") == F.col("of")).withColumn("part", F.pmod(F.shiftrightunsigned("key", 16), F.col("parts")))
-    sizes = sorted(map(tuple, rows.groupBy("name", "part").agg(F.sum("chars")).collect()))
-    total, ahead = Counter(), []
-    for name, _, size in sizes:
-        ahead.append(total[name])
-        total[name] += size
-    if weights is None:
-        sized = spark.createDataFrame(list(total.items()), "source string, chars long")
-        weights = target_weights(sized, evenness)
-    else:
-        weights = weights.select(named("source").alias("source"), "weight")
-    given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double")).collect()
-    slots = fair_slots(dict(map(tuple, given)), {name: size // block_chars + 1 for name, size in total.items()})
-
-    # Each range gets the slots of its own blocks.
-    none = np.empty((0, 3), np.int64)
-    cut = [slots.get(name, none)[done // block_chars : (done + size) // block_chars + 1] for (name, _, size), done in zip(sizes, ahead, strict=True)]
-    lists = [pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, cut))], pa.int32()), np.concatenate([none, *cut])[:, k]) for k in range(3)]
-    columns = [pa.array([s[0] for s in sizes], pa.string()), pa.array([s[1] for s in sizes], pa.int64()), pa.array(ahead, pa.int64()), *lists]
-    placed = spark.createDataFrame(pa.table(columns, names=["name", "part", "ahead", *COLUMNS[1:]]))
+    sources = rows.groupBy("name").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"), F.sum("chars").alias("chars")).checkpoint()
+    few = sources.count() <= FEW_SOURCES
+    to_tasks = lambda facts: F.broadcast(facts) if few else facts
 
+    sized = sources.select(F.col("name").alias("source"), "chars")
+    weights = target_weights(sized, evenness) if weights is None else weights.select(named("source").alias("source"), "weight")
+    given = weights.where("weight > 0").join(sized, "source", "left_semi").groupBy("source").agg(F.sum("weight").cast("double"))
+    shares = cycle_shares(dict(map(tuple, given.collect())))
+    slots = fair_slots(shares, shares)
+    cycle = spark.createDataFrame([(s, *found.T.tolist()) for s, found in slots.items()], "name string, " + ", ".join(f"{c} array<long>" for c in COLUMNS[1:]))
+
+    # Hash ranges of a source are numbered side by side; then each is moved behind those before it.
+    rows = rows.join(to_tasks(sources.select("name", "parts")), "name").withColumn("part", F.pmod(F.shiftrightunsigned("key", 16), F.col("parts"))).drop("parts")
+    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("name", "part").agg(F.sum("chars").alias("size"))
+    ranges = ranges.select("name", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("ahead"))
     within = Window.partitionBy("name", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0))).join(placed, ["name", "part"], "left")
-    block = F.floor((F.col("done") + F.col("ahead")) / block_chars)
-    turn = (block - F.floor(F.col("ahead") / block_chars)).cast("int")
-    mixed = rows.select("row.*", block.alias("block"), *[F.get(c, turn).alias(c) for c in COLUMNS[1:]], "key")
+    rows = rows.withColumn("done", F.coalesce(F.sum("chars").over(within), F.lit(0))).join(ranges, ["name", "part"])
+    rows = rows.withColumn("block", F.floor((F.col("done") + F.col("ahead")) / block_chars)).join(to_tasks(cycle), "name", "left")
+
+    share = F.size("slot")
+    turn, earlier = (F.col("block") % share).cast("int"), F.floor(F.col("block") / share) * sum(shares.values())
+    mixed = rows.select("row.*", "block", *[(F.get(c, turn) + earlier).alias(c) for c in COLUMNS[1:]], "key")
     return mixed.repartitionByRange(F.col("slot").asc_nulls_last(), F.col("key")).sortWithinPartitions(F.col("slot").asc_nulls_last(), "key").drop("key")

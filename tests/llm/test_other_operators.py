@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from filingdesk.llm.embedding_groups import embedding_groups
 from filingdesk.llm.packing import pack_documents
-from filingdesk.llm.source_mixing import fair_slots, mix_sources
+from filingdesk.llm.source_mixing import cycle_shares, fair_slots, mix_sources
 from filingdesk.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from filingdesk.llm.url_filter import filter_urls
 
@@ -54,6 +54,24 @@ def test_every_source_stays_within_one_block_of_its_weight(weights):
         assert all(abs(seen[s] - (slot + 1) * w / whole) < 1 for s, w in weights.items())
 
 
+def test_one_cycle_serves_a_mix_of_any_length(spark):
+    weights = {"=a": 0.7, "=b": 0.2, "=c": 0.1}
+    shares = cycle_shares(weights)
+    assert all(abs(shares[s] / sum(shares.values()) - w) < 1e-4 for s, w in weights.items())
+    slots = np.sort(np.concatenate([rows[:, 2] for rows in fair_slots(shares, shares).values()]))
+    assert (slots == np.arange(sum(shares.values()))).all()
+    assert cycle_shares({"=a": 1.0, "=b": 1e-12, "=c": float("inf")})["=b"] == 1 and cycle_shares({}) == {}
+
+    # 200,000 blocks of one character, three cycles long.
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'x' AS text", "CASE WHEN id % 10 < 7 THEN 'a' WHEN id % 10 < 9 THEN 'b' ELSE 'c' END AS source")
+    target = spark.createDataFrame([(s[1:], w) for s, w in weights.items()], "source string, weight double")
+    mixed = mix_sources(docs, target, block_chars=1).select("source", "slot").toPandas()
+    assert mixed["slot"].is_unique and len(mixed) == 200_000
+    place = np.arange(1, 200_001)
+    for s, w in weights.items():
+        assert np.abs((mixed["source"] == s[1:]).cumsum() - place * w).max() < 4
+
+
 def test_mixing_many_sources_follows_their_sizes(spark):
     rows = [(k, "x" * 100, "large" if k % 3 == 0 else f"small{k % 900}") for k in range(3600)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=100).collect()
