@@ -22,10 +22,10 @@ from filingdesk.operators import dedup as D
 from filingdesk.operators import marts as facts
 from filingdesk.operators import parse as P
 from filingdesk.operators import roster, versions
-from filingdesk.plans import gates, load, marts, refetch, release, repair, staging
+from filingdesk.plans import daily_run, gates, load, marts, refetch, release, repair, staging
 from filingdesk.schema import ARCHIVE_SCHEMA, DOWNLOADS_SCHEMA, LINES_SCHEMA, PAYLOADS_SCHEMA, RAW_SCHEMA, REFS_SCHEMA, REQUESTS_SCHEMA
 from filingdesk.session import fresh_location, fresh_name
-from filingdesk.sources import archive
+from filingdesk.sources import archive, fetch
 from filingdesk.sources.archive import spread
 from filingdesk.sources import manifest as M
 from filingdesk.sources.tables import append_raw, create_raw_table, read_raw, read_table, register_raw_files, scan_raw
@@ -445,12 +445,52 @@ def load_index(spark: SparkSession, folder: str) -> DataFrame:
     return scan_raw(spark, name)
 
 
+def _downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "index_downloads", DOWNLOADS_SCHEMA)
+
+
+def _logged_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid requested day, answered as the log of downloads has it."""
+    valid = M.index_manifest(_requests(spark, folder)).where(F.col("error").isNull())
+    return fetch.with_logged_answers(valid, _downloads(spark, folder))
+
+
+def fetch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """What fetching every requested object brings: its size and digest, or the error; attempts and seconds of waiting."""
+    found = fetch.fetch_manifest(_logged_manifest(spark, folder))
+    size = F.length("content").cast("long").alias("bytes")
+    return found.select("index_file_date", "url", "archive_key", size, F.sha2("content", 256).alias("sha256"), "attempts", "waited_s", "error")
+
+
+def fetch_to_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested days fetched into a new archive; the archive read back."""
+    location = fresh_location(spark, "archive")
+    daily_run.fetch_to_archive(spark, _logged_manifest(spark, folder), location, fetched_at=NOW)
+    return archive.read_archive(spark, location)
+
+
+def fetch_retry_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested days that the archive lacks, fetched in up to five rounds of one attempt for each object."""
+    location = fresh_location(spark, "archive")
+    archive.archive_write(spark, _archive(spark, folder), location)
+    return daily_run.fetch_retry_rounds(spark, _logged_manifest(spark, folder), location, rounds=5, round_pause_s=0, fetched_at=NOW, attempts=1)
+
+
+def daily_index_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run over the requested days that the log has whole, into a copy of the raw table; its steps."""
+    downloads = _downloads(spark, folder)
+    requested = M.valid_requested_days(_requests(spark, folder)).join(downloads, "index_file_date", "left_semi")
+    # One row for each day reaches the driver.
+    days = [r[0] for r in requested.join(refetch.not_fetched(downloads), "index_file_date", "left_anti").distinct().collect()]
+    table, location = _seeded_raw_table(spark, folder, "daily_run"), fresh_location(spark, "archive")
+    return daily_run.daily_index_run(spark, days, location, table, fresh_name("stg_filings"), loaded_at=LOAD_TIME, now=NOW, downloads=downloads)
+
+
 def refetch_days(spark: SparkSession, folder: str) -> DataFrame:
     """Every download archived and its days loaded into a copy of the raw table; the table read back."""
     name = _seeded_raw_table(spark, folder, "refetch_days")
     base = fresh_location(spark, "refetch_days")
-    downloads = read_table(spark, folder, "index_downloads", DOWNLOADS_SCHEMA)
-    refetch.refetch_days(spark, downloads, f"{base}/archive", name, fresh_name("stg_filings"), LOAD_TIME, f"{base}/not_fetched")
+    refetch.refetch_days(spark, _downloads(spark, folder), f"{base}/archive", name, fresh_name("stg_filings"), LOAD_TIME, f"{base}/not_fetched")
     return scan_raw(spark, name)
 
 

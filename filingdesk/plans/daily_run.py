@@ -22,13 +22,20 @@ from filingdesk.plans import gates
 from filingdesk.plans.load import MissingIndex, load_index
 from filingdesk.plans.staging import publish_staging_view
 from filingdesk.sources.archive import archive_write, read_archive
-from filingdesk.sources.fetch import ATTEMPTS, Transport, fetch_manifest, http_transport
+from filingdesk.sources.fetch import ATTEMPTS, Transport, fetch_manifest, http_transport, with_logged_answers
 from filingdesk.sources.manifest import index_manifest
 from filingdesk.sources.tables import scan_raw
 
 FETCH_REPORT = "index_file_date string, archive_key string, attempts int, error string, bytes long, waited_s double"
 
 
+def not_archived(manifest: DataFrame, archive: DataFrame) -> DataFrame:
+    """The manifest's objects that the archive lacks.  Days that it holds under other keys aren't missing."""
+    held = archive.select("archive_key", "index_file_date")
+    elsewhere = held.join(manifest, "archive_key", "left_anti").select("index_file_date").distinct()
+    return manifest.join(held, "archive_key", "left_anti").join(elsewhere, "index_file_date", "left_anti")
+
+
 def fetch_to_archive(
     spark: SparkSession,
     manifest: DataFrame,
@@ -39,14 +46,14 @@ def fetch_to_archive(
     sleep: Callable[[float], None] = time.sleep,
     attempts: int = ATTEMPTS,
 ) -> DataFrame:
-    """Download the valid manifest days (those not yet archived, by default) and archive every
-    success, one object per day.  Returns one report row per day tried, failures included.
+    """Download the valid manifest rows (those not yet archived, by default) and archive every
+    success, one object per row.  Returns one report row per object tried, failures included.
 
     The fetch result is checkpointed once, so no later action repeats a request.
     """
     todo = manifest.where(F.col("error").isNull())
     if skip_archived:
-        todo = todo.join(read_archive(spark, archive_location).select("index_file_date").distinct(), "index_file_date", "left_anti")
+        todo = not_archived(todo, read_archive(spark, archive_location))
     fetched = fetch_manifest(todo, transport, sleep=sleep, attempts=attempts).checkpoint(eager=True)
     stamp = as_naive_utc(fetched_at) if fetched_at is not None else utc_now()
     ok = fetched.where(F.col("error").isNull()).select("archive_key", "index_file_date", "content")
@@ -66,34 +73,39 @@ def fetch_retry_rounds(
     round_pause_s: float = 60.0,
     sleep: Callable[[float], None] = time.sleep,
     fetched_at: dt.datetime | str | None = None,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
-    """Fetch rounds over the days still missing from the archive until all are archived or the
-    rounds are spent.  One row per valid day: archived or not, rounds tried, attempts made and
-    the last error."""
-    valid = manifest.where(F.col("error").isNull()).select("index_file_date").distinct()
+    """Fetch rounds over the objects still missing from the archive until all are archived or the
+    rounds are spent.  One row per valid day: archived (all its objects are) or not, rounds tried,
+    attempts made and the last round's error."""
+    valid = manifest.where(F.col("error").isNull())
     reports: list[DataFrame] = []
     for round_no in range(1, rounds + 1):
-        report = fetch_to_archive(spark, manifest, archive_location, transport, fetched_at, True, sleep)
+        report = fetch_to_archive(spark, valid, archive_location, transport, fetched_at, True, sleep, attempts)
         reports.append(report.withColumn("round", F.lit(round_no)))
         if not report.where(F.col("error").isNotNull()).limit(1).count():
             break
+        if "answers" in valid.columns:  # those of this round are used up
+            valid = valid.withColumn("answers", F.slice("answers", attempts + 1, attempts * rounds))
         if round_no < rounds:
             sleep(round_pause_s)
     tried = reports[0]
     for r in reports[1:]:
         tried = tried.unionByName(r)
     per_day = tried.groupBy("index_file_date").agg(
-        F.count(F.lit(1)).cast("int").alias("rounds"),
+        F.max("round").alias("rounds"),
         F.sum("attempts").cast("int").alias("attempts"),
-        F.max_by("error", "round").alias("last_error"),
+        F.max_by("error", F.struct("round", F.col("error").isNotNull())).alias("last_error"),
     )
-    held = read_archive(spark, archive_location).select("index_file_date").distinct().withColumn("archived", F.lit(True))
+    missing = not_archived(valid, read_archive(spark, archive_location)).select("index_file_date", F.lit(False).alias("archived")).distinct()
     return (
-        valid.join(per_day, "index_file_date", "left")
-        .join(held, "index_file_date", "left")
+        valid.select("index_file_date")
+        .distinct()
+        .join(per_day, "index_file_date", "left")
+        .join(missing, "index_file_date", "left")
         .select(
             "index_file_date",
-            F.coalesce("archived", F.lit(False)).alias("archived"),
+            F.coalesce("archived", F.lit(True)).alias("archived"),
             F.coalesce("rounds", F.lit(0)).alias("rounds"),
             F.coalesce("attempts", F.lit(0)).alias("attempts"),
             "last_error",
@@ -115,11 +127,13 @@ def daily_index_run(
     now: dt.datetime | str | None = None,
     sleep: Callable[[float], None] = time.sleep,
     skip_archived: bool = False,
+    downloads: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole chain for ``days``; returns the step log (step, name, status, detail).
 
     Days are downloaded again on every run, so that corrected files replace earlier ones;
-    ``skip_archived`` leaves out those that the archive holds.
+    ``skip_archived`` leaves out those that the archive holds.  With a log of earlier ``downloads`` the
+    days are fetched from it, see ``with_logged_answers``.
     Invalid days raise ``ValueError`` before any download.  A failed gate marks its step
     'fail' and the remaining steps 'skipped'.
     """
@@ -140,8 +154,10 @@ def daily_index_run(
             log.append((len(log) + 1, name_left, "skipped", ""))
         return spark.createDataFrame(log, STEP_SCHEMA)
 
-    fetched = fetch_to_archive(spark, manifest, archive_location, transport, clock, skip_archived, sleep).collect()
-    failed = [r["index_file_date"] for r in fetched if r["error"] is not None]
+    if downloads is not None:
+        manifest = with_logged_answers(manifest, downloads)
+    fetched = fetch_to_archive(spark, manifest, archive_location, transport, clock, skip_archived, sleep).drop("waited_s").collect()
+    failed = sorted({r["index_file_date"] for r in fetched if r["error"] is not None})
     if failed:
         return finish("fail", "fetch", f"not downloaded: {', '.join(failed)}")
     log.append((2, "fetch", "pass", f"{len(fetched)} downloaded"))

@@ -7,7 +7,8 @@ fails comes back with its error instead of failing the job, so the successes can
 
 The transport is injected: ``transport(url, headers, timeout) -> bytes`` raises on any failure.
 ``http_transport`` uses the standard library; ``MirrorTransport`` serves files from a folder laid
-out like the website, for air-gapped runs and tests.  Because a lazy plan would repeat the
+out like the website, for air-gapped runs and tests.  A log of earlier downloads can answer too, see
+``with_logged_answers``: so a day is fetched again as it went then, or under another retry policy.  Because a lazy plan would repeat the
 requests on every action or task retry, callers checkpoint the result once and read only that.
 """
 
@@ -15,11 +16,12 @@ from __future__ import annotations
 
 import os
 import time
+import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingdesk.sources.manifest import BASE_URL
@@ -37,6 +39,7 @@ FETCH_PARTITIONS = 2
 FETCH_SCHEMA = (
     "index_file_date string, url string, archive_key string, content binary, attempts int, error string, waited_s double"
 )
+FETCH_COLUMNS = [column.split()[0] for column in FETCH_SCHEMA.split(", ")]
 
 Transport = Callable[[str, dict, float], bytes]
 
@@ -68,6 +71,43 @@ class MirrorTransport:
             return f.read()
 
 
+class LoggedAnswers:
+    """Answer one object's requests by its logged answers (status, content) in turn, then by none."""
+
+    def __init__(self, answers: Iterable | None):
+        self.left = iter(() if answers is None else answers)
+
+    def __call__(self, url: str, headers: dict, timeout: float) -> bytes:
+        answer = next(self.left, None)
+        if answer is None or answer["status"] is None:
+            raise TimeoutError("no answer")
+        if answer["status"] >= 400 or answer["content"] is None:
+            raise urllib.error.HTTPError(url, answer["status"], "as logged", None, None)
+        return answer["content"]
+
+
+def with_logged_answers(manifest: DataFrame, downloads: DataFrame, most: int = ATTEMPTS) -> DataFrame:
+    """The manifest with a column ``answers``, from which ``fetch_manifest`` then takes every answer.
+
+    ``downloads`` has a row for every earlier attempt (download_id, archive_key, index_file_date, fetched_at,
+    status, content).  A day that was published as several objects gets a row for each.  ``most`` is the
+    number of requests that will be made for an object; later answers are never asked for.  Days without
+    logged attempts get no answers, so that fetching them fails.
+    """
+    turn = F.row_number().over(Window.partitionBy("archive_key").orderBy("fetched_at", "download_id"))
+    asked = downloads.withColumn("turn", turn).where(F.col("turn") <= most)
+    answers = F.array_sort(F.collect_list(F.struct("turn", "status", "content")))
+    objects = asked.groupBy(F.col("archive_key").alias("object")).agg(F.max("index_file_date").alias("index_file_date"), answers.alias("answers"))
+    site = F.regexp_replace("url", "[^/]*$", "")
+    return manifest.join(objects, "index_file_date", "left").select(
+        "index_file_date",
+        F.when(F.col("object").isNull(), F.col("url")).otherwise(F.concat(site, F.substring_index("object", "/", -2))).alias("url"),
+        F.coalesce("object", "archive_key").alias("archive_key"),
+        "error",
+        "answers",
+    )
+
+
 def fetch_one(
     url: str,
     transport: Transport,
@@ -102,23 +142,22 @@ def fetch_manifest(
     timeout: float = TIMEOUT_S,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Fetch every manifest row with a URL; one output row per input row, payload or error."""
+    """Fetch every manifest row with a URL; one output row per input row, payload or error.
+
+    Rows are returned one by one, so that a task holds one new payload at a time.  If the manifest has
+    logged answers, no request is sent and no pause is waited for, though ``waited_s`` still counts them.
+    """
     headers = {"User-Agent": user_agent}
+    replayed = "answers" in manifest.columns
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [fetch_one(u, transport, headers, timeout, attempts, sleep) for u in batch["url"]]
-            yield pd.DataFrame(
-                {
-                    "index_file_date": batch["index_file_date"],
-                    "url": batch["url"],
-                    "archive_key": batch["archive_key"],
-                    "content": [r[0] for r in results],
-                    "attempts": pd.Series([r[1] for r in results], dtype="int32"),
-                    "error": [r[2] for r in results],
-                    "waited_s": [r[3] for r in results],
-                }
-            )
-
-    rows = manifest.where(F.col("url").isNotNull()).select("index_file_date", "url", "archive_key")
+            for row in batch.itertuples(index=False):
+                if replayed:
+                    found = fetch_one(row.url, LoggedAnswers(row.answers), headers, timeout, attempts, lambda _: None)
+                else:
+                    found = fetch_one(row.url, transport, headers, timeout, attempts, sleep)
+                yield pd.DataFrame([(row.index_file_date, row.url, row.archive_key, *found)], columns=FETCH_COLUMNS).astype({"attempts": "int32"})
+
+    rows = manifest.where(F.col("url").isNotNull()).select("index_file_date", "url", "archive_key", *(["answers"] if replayed else []))
     return rows.repartition(partitions).mapInPandas(fetch_batches, FETCH_SCHEMA)
