@@ -680,11 +680,16 @@ def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
     return staging.read_staging_table(spark, location)
 
 
+# A micro-batch takes files of up to so many bytes in all, so small files share one.  Each batch has fixed costs:
+# state is stored, results are written, keys are sampled.
+STREAM_BATCH = 1 << 30
+
+
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table as a stream of its files; a pattern finds both a single file and a folder of parts."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", STREAM_BATCH)
         .parquet(f"{folder}/filing_raw.parque[t]")
     )
 

@@ -28,6 +28,19 @@ def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
     assert rows(catalog.stream_form_counts(spark, scratch)) == rows(catalog.form_type_counts(spark, scratch))
 
 
+@pytest.mark.parametrize(
+    ("table", "schema", "stream"),
+    [("filing_raw", RAW_SCHEMA, catalog._raw_stream)],
+)
+def test_small_files_share_a_micro_batch(spark, scratch, table, schema, stream):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    spark.range(20).repartition(5).select(*columns).write.parquet(f"{scratch}/{table}.parquet")
+    sizes = []
+    writer = stream(spark, scratch).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [20]
+
+
 def test_a_clean_table_has_an_empty_quarantine(spark, data_dir):
     location = fresh_location(spark, "clean_split")
     nothing = build_staging(spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/sf0.001/filing_raw.parquet").limit(0))
