@@ -30,7 +30,7 @@ def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
 
 @pytest.mark.parametrize(
     ("table", "schema", "stream"),
-    [("filing_raw", RAW_SCHEMA, catalog._raw_stream)],
+    [("filing_raw", RAW_SCHEMA, catalog._raw_stream), ("index_lines", LINES_SCHEMA, catalog._lines_stream)],
 )
 def test_small_files_share_a_micro_batch(spark, scratch, table, schema, stream):
     columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
