@@ -60,13 +60,17 @@ def read_clean(spark: SparkSession, location: str) -> DataFrame:
 
 # --- Materialised staging kept by upserts ---------------------------------------------------
 #
-# Rows lie in buckets by a hash of their filename.  A merge writes the buckets it touches to a new folder and
-# then adds one file to the log, which says where each bucket lies now.  Until that file is there, readers
-# see the table as it was, and nothing that they read is ever replaced.
+# Rows lie in buckets by a hash of their filename.  A merge writes its own rows to a new folder, beside those
+# that the buckets have already, and then adds one file to the log, which says in which folders each bucket
+# lies now.  Readers take the latest row of each filename.  Until that file is there, they see the table as
+# it was, and nothing that they read is ever replaced.
 
 # A bucket of so many rows takes about 100 MB; small tables have some buckets too, which are written side by side.
 BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
-LOG_SCHEMA = "version long, buckets int, bucket int, folder string"
+# A bucket that lies in so many folders is written anew, in one, by the next merge.
+MOST_FOLDERS = 16
+# ``whole``: the folder stands for all that the bucket had before.
+LOG_SCHEMA = "version long, buckets int, bucket int, folder string, whole boolean"
 
 
 def buckets_for(rows: int) -> int:
@@ -74,10 +78,6 @@ def buckets_for(rows: int) -> int:
     return rows // BUCKET_ROWS + LEAST_BUCKETS
 
 
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
-
-
 def _log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{location}/log")
 
@@ -87,18 +87,20 @@ def stored_buckets(spark: SparkSession, location: str) -> int:
     return _log(spark, location).agg(F.max("buckets")).first()[0]
 
 
-def _commit(spark: SparkSession, rows: DataFrame, location: str, buckets: int, version: int, touched: list[int]) -> None:
-    """Write buckets, one task for each, then log them in one file."""
-    folder = fresh_name(f"rows-{version}")
-    latest = latest_per_key(rows.repartition("bucket"), ["bucket", "filename"])
-    latest.write.partitionBy("bucket").parquet(f"{location}/{folder}")
-    entries = [(version, buckets, b, folder) for b in touched] or [(version, buckets, None, None)]
-    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location}/log")
-
+def _commit(spark: SparkSession, latest: DataFrame, location: str, buckets: int, version: int, whole: set[int]) -> int:
+    """Write rows, one task for each bucket, then log their buckets in one file; returns how many there are.
 
-def _touched(rows: DataFrame) -> list[int]:
-    """The buckets of these rows; one small row for each reaches the driver."""
-    return sorted(r[0] for r in rows.select("bucket").distinct().collect())
+    ``whole`` are the buckets of which these are all rows.
+    """
+    folder = fresh_name(f"rows-{version}")
+    rows = latest.withColumn("bucket", F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
+    rows.repartitionById(buckets, "bucket").write.partitionBy("bucket").parquet(f"{location}/{folder}")
+    # One small row for each bucket reaches the driver.
+    written = [r[0] for r in spark.read.schema("bucket int").parquet(f"{location}/{folder}").distinct().collect()]
+    if written or version == 0:
+        entries = [(version, buckets, b, folder, b in whole) for b in sorted(written)] or [(version, buckets, None, None, None)]
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location}/log")
+    return len(written)
 
 
 def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buckets: int | None = None) -> None:
@@ -108,10 +110,9 @@ def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buck
     should be given more.  It is stored with the table.
     """
     buckets = buckets or buckets_for(raw.count())
-    rows = _with_bucket(latest_per_key(raw.select(RAW_COLUMNS)), buckets)
     if _exists(spark, location):
         raise FileExistsError(f"there is a staging table at {location}")
-    _commit(spark, rows, location, buckets, 0, _touched(_with_bucket(raw, buckets)))
+    _commit(spark, latest_per_key(raw.select(RAW_COLUMNS)), location, buckets, 0, set(range(buckets)))
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -123,19 +124,28 @@ def _exists(spark: SparkSession, location: str) -> bool:
         return False
 
 
-def _stored(spark: SparkSession, location: str, buckets: list[int] | None = None) -> DataFrame:
-    """The newest rows of all buckets or of some."""
-    newest = _log(spark, location).where("bucket is not null").groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
-    if buckets is not None:
-        newest = newest.where(F.col("bucket").isin(buckets))
-    # One path for each bucket.
-    paths = [f"{location}/{r.folder}/bucket={r.bucket}" for r in newest.collect()]
+def _folders(spark: SparkSession, location: str) -> dict[int, list[str]]:
+    """The folders in which each bucket lies now; one small row for each of them reaches the driver."""
+    # Logs written before merges could add folders have no ``whole``: each of their folders stands for its bucket.
+    log = _log(spark, location).where("bucket is not null").withColumn("whole", F.coalesce("whole", F.lit(True)))
+    start = log.where("whole").groupBy("bucket").agg(F.max("version").alias("start"))
+    current = log.join(start, "bucket", "left").where("start is null or version >= start")
+    lists = current.groupBy("bucket").agg(F.collect_list("folder").alias("folders"))
+    return {r.bucket: [f"{location}/{f}/bucket={r.bucket}" for f in r.folders] for r in lists.collect()}
+
+
+def _stored(spark: SparkSession, folders: dict[int, list[str]]) -> DataFrame:
+    """All rows of these buckets, replaced ones included."""
+    paths = [path for of_bucket in folders.values() for path in of_bucket]
     return spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
     """The staging table as the last finished merge left it."""
-    return _stored(spark, location).select(*FILING_COLUMNS)
+    folders = _folders(spark, location)
+    rows = _stored(spark, folders)
+    merged = any(len(of_bucket) > 1 for of_bucket in folders.values())
+    return (latest_per_key(rows) if merged else rows).select(*FILING_COLUMNS)
 
 
 def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buckets: int | None = None) -> int:
@@ -143,19 +153,19 @@ def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buc
 
     Per filename, a batch row replaces the stored row only when it is greater in the staging order, so
     merging the same batch again changes nothing and late rows with a smaller key never win.  The batch
-    is reduced to one row per filename first; then stored rows of the buckets it touches are shuffled
-    and written once.  There may be one merge at a time.  ``buckets``, if given, must be the number that the
-    table was made with.  Returns the number of buckets rewritten.
+    is reduced to one row per filename and written beside the stored rows, so that a merge takes time by
+    the size of its batch; only buckets that lie in ``MOST_FOLDERS`` folders are read and written anew.
+    There may be one merge at a time.  ``buckets``, if given, must be the number that the table was made
+    with.  Returns the number of buckets written.
     """
     known = _log(spark, location).agg(F.max("buckets").alias("buckets"), F.max("version").alias("version")).first()
     if buckets not in (None, known.buckets):
         raise ValueError(f"the staging table has {known.buckets} buckets, not {buckets}")
-    touched = _touched(_with_bucket(batch, known.buckets))
-    if not touched:
-        return 0
-    rows = _stored(spark, location, touched).select(RAW_COLUMNS).unionByName(latest_per_key(batch.select(RAW_COLUMNS)))
-    _commit(spark, _with_bucket(rows, known.buckets), location, known.buckets, known.version + 1, touched)
-    return len(touched)
+    full = {b: paths for b, paths in _folders(spark, location).items() if len(paths) >= MOST_FOLDERS}
+    rows = batch.select(RAW_COLUMNS)
+    if full:
+        rows = rows.unionByName(_stored(spark, full).select(RAW_COLUMNS))
+    return _commit(spark, latest_per_key(rows), location, known.buckets, known.version + 1, set(full))
 
 
 def month_batches(raw: DataFrame) -> list[DataFrame]:

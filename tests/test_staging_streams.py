@@ -67,6 +67,32 @@ def test_merge_equals_full_staging_and_is_idempotent(spark, data_dir):
         staging.materialize_staging(spark, raw, location)
 
 
+def test_a_merge_writes_only_its_own_rows_until_a_bucket_lies_in_many_folders(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MOST_FOLDERS", 3)
+    location = fresh_location(spark, "small_merges")
+    # Filings 0 to 99, then five batches, each of which replaces one of them and adds another.
+    raw = spark.range(100).select(F.lit(0).alias("load"), "id")
+    later = [spark.createDataFrame([(k, k), (k, 100 + k)], "load int, id long") for k in range(1, 6)]
+
+    def filings(df):
+        stamp = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.col("load"))
+        known = {"filename": F.col("id").cast("string"), "loaded_at": stamp, "line_no": F.col("id")}
+        return df.select(*[known.get(f.name, F.lit("x")).alias(f.name) for f in RAW_SCHEMA])
+
+    staging.materialize_staging(spark, filings(raw), location, buckets=1)
+    written = []
+    for batch in later:
+        before = set(os.listdir(location))
+        assert staging.merge_into_staging(spark, filings(batch), location) == 1
+        (new,) = set(os.listdir(location)) - before
+        written.append(spark.read.parquet(f"{location}/{new}").count())
+    assert written == [2, 2, 103, 2, 2]
+    everything = filings(raw)
+    for batch in later:
+        everything = everything.unionByName(filings(batch))
+    assert rows(staging.read_staging_table(spark, location)) == rows(build_staging(everything))
+
+
 def test_a_failed_merge_leaves_the_staging_table_as_it_was(spark, data_dir):
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/odd/filing_raw.parquet")
     location = fresh_location(spark, "failed_merge")
