@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from filingdesk.sources.tables import TABLE_ORDER, checked_day, checked_name
 
 TARGET_BYTES = 128 << 20
+# Days of up to so many bytes in all are written by one task.
+TASK_BYTES = 4 << 20
 
 
 def raw_table_files(spark: SparkSession, table: str) -> DataFrame:
@@ -20,15 +22,23 @@ def raw_table_files(spark: SparkSession, table: str) -> DataFrame:
 def _rewrite(spark: SparkSession, table: str, days: list[Row], folder: str, target: int) -> None:
     """Write these days to the new folder in fewer files, then let the table find each day there."""
     # A little above the target, because larger files compress better and may end up fewer than planned.
-    plan = [(day.index_file_date, k, 1 + day.bytes * 9 // (target * 10)) for k, day in enumerate(days)]
-    places = F.broadcast(spark.createDataFrame(plan, "index_file_date string, place int, files long"))
+    plan, task, held = [], 0, 0
+    for k, day in enumerate(days):
+        files = 1 + day.bytes * 9 // (target * 10)
+        # Small days share a task; every other file is sorted and written by a task of its own.
+        if held and held + day.bytes > TASK_BYTES:
+            task, held = task + 1, 0
+        plan.append((day.index_file_date, k, files, task))
+        task, held = task + files - 1, held + day.bytes
+    places = F.broadcast(spark.createDataFrame(plan, "index_file_date string, place int, files long, task long"))
     rows = spark.table(table).select("*", F.col("_metadata.row_index").alias("nth")).where(F.col("index_file_date").isin([d.index_file_date for d in days]))
-    dealt = rows.join(places, "index_file_date").repartition("place", F.pmod("nth", "files")).sortWithinPartitions("place", "line_no")
+    dealt = rows.join(places, "index_file_date").withColumn("task", (F.col("task") + F.pmod("nth", "files")).cast("int"))
+    dealt = dealt.repartitionById(task + 1, "task").sortWithinPartitions("place", "line_no")
     dealt.select(*TABLE_ORDER[:-1], "place").write.partitionBy("place").option("maxRecordsPerFile", 0).parquet(folder)
     written = {r.place: r["count"] for r in spark.read.parquet(folder).groupBy("place").count().collect()}
     if written != {k: day.rows for k, day in enumerate(days)}:
         raise RuntimeError(f"{table} changed while its days were merged; it keeps its files")
-    for day, place, _ in plan:
+    for day, place, *_ in plan:
         spark.sql(f"ALTER TABLE {table} PARTITION (index_file_date = '{day}') SET LOCATION '{folder}/place={place}'")
 
 

@@ -10,10 +10,12 @@ import zipfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingdesk.operators.dedup import build_staging
 from filingdesk.operators.documents import document_download_plan
 from filingdesk.operators.histories import filer_histories
+from filingdesk.plans import compaction
 from filingdesk.plans.compaction import compact_raw_table, raw_table_files
 from filingdesk.plans.load import load_bulk_history, load_lines
 from filingdesk.plans.release import release_filer_histories, release_index_files
@@ -103,6 +105,21 @@ def test_merged_days_keep_their_rows_and_take_later_loads(spark, data_dir, targe
     assert scan_raw(spark, table).where("index_file_date = '20240214'").count() == 1
 
 
+def test_each_large_day_is_merged_by_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(compaction, "TASK_BYTES", 0)
+    table = fresh_name("many_days")
+    create_raw_table(spark, table, fresh_location(spark, "many_days"))
+    day = F.concat(F.lit("202401"), F.lpad((F.col("id") % 20).cast("string"), 2, "0"))
+    known = {"index_file_date": day, "line_no": F.col("id")}
+    made = spark.range(200).select(*[known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_SCHEMA])
+    for _ in range(2):
+        made.select(TABLE_ORDER).coalesce(1).write.insertInto(table)
+    location = fresh_location(spark, "compact")
+    assert len(compact_raw_table(spark, table, location)) == 20
+    files = glob.glob(f"{location}/0/place=*/*.parquet")
+    assert len(files) == len({os.path.basename(f).split("-")[1] for f in files}) == 20
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, data_dir):
     table = scattered(spark, f"{data_dir}/odd")
     before, location = rows(scan_raw(spark, table)), fresh_location(spark, "compact")
