@@ -69,6 +69,8 @@ def read_clean(spark: SparkSession, location: str) -> DataFrame:
 BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
 # A bucket that lies in so many folders is written anew, in one, by the next merge.
 MOST_FOLDERS = 16
+# A filename with so many rows in one merge is reduced before rows are dealt to buckets, so that no bucket gets them all.
+FREQUENT_ROWS = 100_000
 # ``whole``: the folder stands for all that the bucket had before.
 LOG_SCHEMA = "version long, buckets int, bucket int, folder string, whole boolean"
 
@@ -87,14 +89,32 @@ def stored_buckets(spark: SparkSession, location: str) -> int:
     return _log(spark, location).agg(F.max("buckets")).first()[0]
 
 
-def _commit(spark: SparkSession, latest: DataFrame, location: str, buckets: int, version: int, whole: set[int]) -> int:
-    """Write rows, one task for each bucket, then log their buckets in one file; returns how many there are.
+def _frequent(rows: DataFrame) -> list[int]:
+    """Hashes of the filenames with very many rows, a missing filename included; a thousand at most reach the driver."""
+    top = rows.select(F.xxhash64("filename").alias("name")).agg(F.expr("approx_top_k(name, 1000, 10000)")).first()[0]
+    return [name for name, count in top or [] if count >= FREQUENT_ROWS]
+
+
+def _latest_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """The latest row of each filename with its bucket, one task for each bucket.
+
+    Rows are shuffled once, unsorted, and sorted in their bucket.
+    """
+    frequent = _frequent(rows)
+    if frequent:
+        often = F.xxhash64("filename").isin(frequent)
+        rows = rows.where(~often).unionByName(latest_per_key(rows.where(often)))
+    placed = rows.withColumn("bucket", F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
+    return latest_per_key(placed.repartitionById(buckets, "bucket"), ["bucket", "filename"])
+
+
+def _commit(spark: SparkSession, rows: DataFrame, location: str, buckets: int, version: int, whole: set[int]) -> int:
+    """Write the latest row of each filename, then log their buckets in one file; returns how many there are.
 
     ``whole`` are the buckets of which these are all rows.
     """
     folder = fresh_name(f"rows-{version}")
-    rows = latest.withColumn("bucket", F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
-    rows.repartitionById(buckets, "bucket").write.partitionBy("bucket").parquet(f"{location}/{folder}")
+    _latest_by_bucket(rows, buckets).write.partitionBy("bucket").parquet(f"{location}/{folder}")
     # One small row for each bucket reaches the driver.
     written = [r[0] for r in spark.read.schema("bucket int").parquet(f"{location}/{folder}").distinct().collect()]
     if written or version == 0:
@@ -112,7 +132,7 @@ def materialize_staging(spark: SparkSession, raw: DataFrame, location: str, buck
     buckets = buckets or buckets_for(raw.count())
     if _exists(spark, location):
         raise FileExistsError(f"there is a staging table at {location}")
-    _commit(spark, latest_per_key(raw.select(RAW_COLUMNS)), location, buckets, 0, set(range(buckets)))
+    _commit(spark, raw.select(RAW_COLUMNS), location, buckets, 0, set(range(buckets)))
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -144,8 +164,10 @@ def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
     """The staging table as the last finished merge left it."""
     folders = _folders(spark, location)
     rows = _stored(spark, folders)
-    merged = any(len(of_bucket) > 1 for of_bucket in folders.values())
-    return (latest_per_key(rows) if merged else rows).select(*FILING_COLUMNS)
+    if any(len(of_bucket) > 1 for of_bucket in folders.values()):
+        # A filename has one row in a folder at most, so there is little to reduce before the shuffle.
+        rows = latest_per_key(rows.repartition(rows.count() // (2 * BUCKET_ROWS) + LEAST_BUCKETS, "filename"))
+    return rows.select(*FILING_COLUMNS)
 
 
 def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buckets: int | None = None) -> int:
@@ -165,7 +187,7 @@ def merge_into_staging(spark: SparkSession, batch: DataFrame, location: str, buc
     rows = batch.select(RAW_COLUMNS)
     if full:
         rows = rows.unionByName(_stored(spark, full).select(RAW_COLUMNS))
-    return _commit(spark, latest_per_key(rows), location, known.buckets, known.version + 1, set(full))
+    return _commit(spark, rows, location, known.buckets, known.version + 1, set(full))
 
 
 def month_batches(raw: DataFrame) -> list[DataFrame]:

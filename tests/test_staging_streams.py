@@ -93,6 +93,32 @@ def test_a_merge_writes_only_its_own_rows_until_a_bucket_lies_in_many_folders(sp
     assert rows(staging.read_staging_table(spark, location)) == rows(build_staging(everything))
 
 
+def test_merges_and_their_reader_shuffle_rows_once_and_sort_them_afterwards(spark):
+    known = {"filename": F.col("id").cast("string")}
+    raw = spark.range(100).select(*[known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_SCHEMA])
+    location = fresh_location(spark, "one_shuffle")
+    staging.materialize_staging(spark, raw, location)
+    staging.merge_into_staging(spark, raw, location)
+    for df in (staging._latest_by_bucket(raw, 8), staging.read_staging_table(spark, location)):
+        # A plan names the last step first.
+        after, *before = df._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+        assert "Sort [" in after and len(before) == 1 and "Sort [" not in before[0]
+
+
+def test_filenames_with_very_many_rows_are_reduced_before_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(staging, "FREQUENT_ROWS", 50)
+    # 100 rows without a filename, 100 of one filing, and 100 filings with one row.
+    name = F.when(F.col("id") < 100, None).when(F.col("id") < 200, "often").otherwise(F.col("id").cast("string"))
+    stamp = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    known = {"filename": name, "loaded_at": stamp, "line_no": F.col("id")}
+    raw = spark.range(300).select(*[known.get(f.name, F.lit("x")).alias(f.name) for f in RAW_SCHEMA])
+    assert len(staging._frequent(raw)) == 2
+    location = fresh_location(spark, "frequent")
+    staging.materialize_staging(spark, raw, location, buckets=3)
+    stored = staging._stored(spark, staging._folders(spark, location))
+    assert sorted(r.line_no for r in stored.collect()) == [99, 199, *range(200, 300)]
+
+
 def test_a_failed_merge_leaves_the_staging_table_as_it_was(spark, data_dir):
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/odd/filing_raw.parquet")
     location = fresh_location(spark, "failed_merge")
